@@ -52,10 +52,14 @@ def clean(tokens: Column, min_len: int = 3) -> Column:
 
 
 def ngrams(tokens: Column, n: int) -> Column:
-    """Space-joined runs of ``n`` consecutive tokens; [] when there are fewer than ``n``."""
-    count = F.size(tokens) - n
-    grams = F.transform(F.sequence(F.lit(0), count),
-                        lambda i: F.array_join(F.slice(tokens, i + 1, n), " "))
+    """Space-joined runs of ``n`` consecutive tokens; [] when there are fewer than ``n``.
+
+    The ``n`` shifted slices are zipped, so each gram is built from its own
+    zipped element and the token array is not re-read per element.
+    """
+    count = F.greatest(F.size(tokens) - n + 1, F.lit(0))
+    shifted = [F.slice(tokens, k + 1, F.greatest(count, F.lit(1))).alias(f"t{k}") for k in range(n)]
+    grams = F.transform(F.arrays_zip(*shifted), lambda z: F.array_join(F.array(*[z[f"t{k}"] for k in range(n)]), " "))
     return F.when(F.size(tokens) >= n, grams).otherwise(F.array().cast("array<string>"))
 
 

@@ -13,7 +13,7 @@ def unique_works(works: DataFrame, *columns: str | Column) -> DataFrame:
     the leaves the caller needs, and the shuffle carries only those.
     """
     cols = [F.col("id")] + [F.col(c) if isinstance(c, str) else c for c in columns]
-    return works.select(*cols).dropDuplicates(["id"])
+    return spread(works.select(*cols)).dropDuplicates(["id"])
 
 
 def non_blank(col: Column) -> Column:
@@ -41,3 +41,17 @@ def ranked(df: DataFrame, order: list[Column], k: int, partition: list[str] | No
         return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
     top = df.orderBy(*order).limit(k)
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+
+
+def spread(df: DataFrame, key: str = "id") -> DataFrame:
+    """Hash-partition ``df`` by ``key`` when it has fewer partitions than the cluster has cores.
+
+    A small or unsplittable input (one Parquet row group) would otherwise
+    run per-row text work in a single task.  Partitioning by the record key
+    also satisfies a later de-duplication by that key, so it adds no second
+    shuffle.  Inputs that are already wide are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df

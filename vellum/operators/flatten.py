@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from vellum.operators.common import spread
+
 SEP = "; "
 
 
@@ -36,7 +38,7 @@ def contributor_name(c: Column) -> Column:
 def flatten_text(works: DataFrame) -> DataFrame:
     """Sixteen text columns per work; the nine derived columns are '' when missing."""
     notes = F.transform(F.col("notes"), lambda n: F.array_join(n["contents"], " "))
-    flat = works.select(
+    flat = spread(works).select(
         "id", "title", "description", "physicalDescription", "lettering", "referenceNumber", "edition",
         _or_empty(F.array_join(F.transform("contributors", contributor_name), SEP)).alias("contributor_names"),
         _or_empty(F.array_join("alternativeTitles", SEP)).alias("alternative_titles"),
@@ -55,7 +57,7 @@ def flatten_text_compact(works: DataFrame) -> DataFrame:
     """Thirteen columns; every note paragraph is its own entry; empty lists are NULL."""
     paragraphs = F.flatten(F.filter(F.transform(F.col("notes"), lambda n: n["contents"]), lambda c: c.isNotNull()))
     agents = F.transform(F.col("contributors"), lambda c: c["agent"]["label"])
-    flat = works.select(
+    flat = spread(works).select(
         "id", "title", "description", "physicalDescription", "referenceNumber", "lettering",
         _listed(F.col("alternativeTitles"), F.col("alternativeTitles")).alias("alternativeTitles"),
         _listed(F.col("notes"), paragraphs).alias("note_contents"),
@@ -73,7 +75,7 @@ def flatten_text_labelled(works: DataFrame) -> DataFrame:
     notes = F.transform(F.col("notes"), lambda n: F.concat(n["noteType"]["label"], F.lit(": "),
                                                            F.array_join(n["contents"], " ")))
     agents = F.transform(F.col("contributors"), lambda c: c["agent"]["label"])
-    flat = works.select(
+    flat = spread(works).select(
         "id", "title", "description", "physicalDescription", "lettering", "referenceNumber",
         _listed(F.col("alternativeTitles"), F.col("alternativeTitles")).alias("alternativeTitles"),
         _listed(F.col("notes"), notes).alias("notes"),

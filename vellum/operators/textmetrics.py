@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from vellum.functions.text import whitespace_words
-from vellum.operators.common import non_blank
+from vellum.operators.common import non_blank, spread
 
 # Prose fields of the flattened layout and their metric prefixes.
 PROSE_FIELDS = {"title": "title", "description": "description",
@@ -111,4 +111,5 @@ def field_overlap(works: DataFrame, pairs=(("title_desc", "title", "description"
     for name, a, b in pairs:
         sim, uniq = overlap(F.col(a), F.col(b))
         cols += [sim.alias(f"{name}_similarity"), uniq.alias(f"{name}_uniqueness")]
-    return works.select("id", *cols).dropDuplicates(["id"])
+    return spread(works.select("id", *{a for _, a, b in pairs} | {b for _, a, b in pairs})).select("id", *cols) \
+        .dropDuplicates(["id"])
