@@ -6,7 +6,7 @@ every load of every snapshot on exactly the same column types.
 
 from __future__ import annotations
 
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import ArrayType, DataType, StructType, _parse_datatype_string
 
 # Building blocks of the works record, as Spark DDL.
 REF = "struct<id:string,label:string,type:string>"
@@ -83,8 +83,8 @@ def works_ddl() -> str:
 
 
 def works_schema() -> StructType:
-    """The full nested works schema, every field nullable."""
-    return StructType([StructField(name, _parse_datatype_string(ddl), True) for name, ddl in WORKS_COLUMNS])
+    """The full nested works schema, every field nullable (needs an active session to parse)."""
+    return _parse_datatype_string(f"struct<{works_ddl()}>")
 
 
 MANIFEST_SCHEMA = "struct<sequences:array<struct<canvases:array<string>>>>"
