@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vellum.operators import harvest, manifests as M
+from vellum.operators import harvest as H, manifests as M
 from vellum.session import work_location
 from vellum.sources.tables import read_table
 
@@ -80,20 +80,20 @@ def record_json(spark: SparkSession, root: str) -> DataFrame:
     return M.record_json(read_table(spark, root, "works"), ids)
 
 
-def harvest(spark: SparkSession, urls: DataFrame, folder: str, fetcher=harvest.http_fetch, run: int = 1,
+def harvest(spark: SparkSession, urls: DataFrame, folder: str, fetcher=H.http_fetch, run: int = 1,
             attempts: int = 3, timeout: float = 10.0, pause: float = 1.0, partitions: int | None = None) -> DataFrame:
     """Fetch ``urls``, write one file per manifest under ``folder/files`` and the log under ``folder/log``.
 
     The fetched rows are written to the log once; files are written from the
     log, so no manifest is downloaded twice.  Returns the log as read back.
     """
-    fetched = harvest.fetch_manifests(urls, fetcher, attempts, timeout, pause, partitions)
+    fetched = H.fetch_manifests(urls, fetcher, attempts, timeout, pause, partitions)
     log = fetched.select(F.col("id").alias("work_id"), "item_id", "url", "filename", F.lit(run).alias("run"),
                          "status", "http_status", "attempts", "error", F.current_timestamp().alias("fetched_at"),
                          "body")
     log.write.mode("overwrite").parquet(f"{folder}/log")
     written = spark.read.parquet(f"{folder}/log")
-    harvest.write_manifest_files(written, f"{folder}/files").write.format("noop").mode("overwrite").save()
+    H.write_manifest_files(written, f"{folder}/files").write.format("noop").mode("overwrite").save()
     return written.drop("body")
 
 
@@ -101,3 +101,43 @@ def latest_failures(log: DataFrame) -> DataFrame:
     """``(id, item_id, url)`` of manifests whose latest attempt did not succeed."""
     state = M.fetch_state(log)
     return state.where(F.col("status") != "ok").select(F.col("work_id").alias("id"), "item_id", "url")
+
+
+def retry_failures(spark: SparkSession, log: DataFrame, files: DataFrame, folder: str, fetcher=H.http_fetch,
+                   run: int = 3, timeout: float = 15.0, pause: float = 1.0,
+                   partitions: int | None = None) -> DataFrame:
+    """Fetch again the manifests whose latest attempt failed or whose file is empty, with a longer timeout.
+
+    Returns ``(work_id, item_id, url, filename, status, http_status, attempts, recovered)``
+    for every manifest retried.
+    """
+    failed = latest_failures(log)
+    empty = (M.read_manifest_files(files).where(F.col("bytes") <= 2).select("filename")
+             .join(M.fetch_state(log).select(F.col("work_id").alias("id"), "item_id", "url", "filename"), "filename")
+             .select("id", "item_id", "url"))
+    todo = failed.unionByName(empty).distinct()
+    retried = harvest(spark, todo, folder, fetcher, run=run, timeout=timeout, pause=pause, partitions=partitions)
+    return retried.select("work_id", "item_id", "url", "filename", "status", "http_status", "attempts",
+                          (F.col("status") == "ok").alias("recovered"))
+
+
+def sample_estimate(spark: SparkSession, works: DataFrame, folder: str, fetcher=H.http_fetch,
+                    fraction: float = 0.01, pause: float = 1.0, partitions: int | None = None) -> DataFrame:
+    """Sample manifest URLs by key, harvest them, count canvases and extrapolate the catalogue's pages.
+
+    The sample keeps a URL when its MD5 hash falls below ``fraction``, so the
+    same URLs are chosen whatever the partitioning.  Returns one row:
+    ``(sampled, fetched, failed, unreadable, sampled_pages, estimated_pages)``.
+    """
+    from vellum.plans.records import keyed_sample
+
+    sampled = keyed_sample(M.manifest_urls(works), fraction, key="url")
+    harvest(spark, sampled, folder, fetcher, run=1, pause=pause, partitions=partitions)
+    bodies = spark.read.parquet(f"{folder}/log").select("status", M.canvas_count(F.col("body").cast("string"))
+                                                        .alias("pages"))
+    stats = bodies.agg(
+        F.count(F.lit(1)).alias("sampled"), F.count_if(F.col("status") == "ok").alias("fetched"),
+        F.count_if(F.col("status") != "ok").alias("failed"),
+        F.count_if((F.col("status") == "ok") & F.col("pages").isNull()).alias("unreadable"),
+        F.coalesce(F.sum("pages"), F.lit(0)).cast("bigint").alias("sampled_pages"))
+    return stats.withColumn("estimated_pages", F.col("sampled_pages") / F.lit(float(fraction)))

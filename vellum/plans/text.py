@@ -80,3 +80,11 @@ vocab AS (SELECT row_number() OVER (ORDER BY total_count DESC, term) AS rank, te
 SELECT CAST(rank AS INTEGER) AS rank, term, CAST(total_count AS BIGINT) AS total_count
 FROM vocab WHERE rank <= 50
 """
+
+
+def catalogue_term_report(spark: SparkSession, root: str) -> DataFrame:
+    """The whole term report job, writing its tables to this catalogue's work folder."""
+    from vellum.jobs.term_report import run
+    from vellum.session import work_location
+
+    return run(spark, root, work_location(spark, "catalogue_term_report", root))
