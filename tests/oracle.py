@@ -23,14 +23,20 @@ def run_duckdb(sql: str, root: str) -> pd.DataFrame:
 
 
 def _norm(value):
-    if value is None:
+    if value is None or value is pd.NA or value is pd.NaT:
         return None
-    if isinstance(value, float):
-        if math.isnan(value):
-            return None
-        return round(value, 6)
+    if isinstance(value, bool):
+        return value
+    if isinstance(value, (int, float)) or hasattr(value, "dtype") and getattr(value, "ndim", 1) == 0:
+        try:
+            f = float(value)
+        except (TypeError, ValueError):
+            return value
+        return None if math.isnan(f) else round(f, 6)
     if hasattr(value, "tolist"):
         value = value.tolist()
+    if isinstance(value, dict):
+        return tuple(sorted((k, _norm(v)) for k, v in value.items()))
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, pd.Timestamp):
@@ -39,8 +45,7 @@ def _norm(value):
 
 
 def rows(df: pd.DataFrame) -> list[tuple]:
-    out = [tuple(_norm(v) if not (isinstance(v, float) and math.isnan(v)) else None for v in rec)
-           for rec in df.itertuples(index=False, name=None)]
+    out = [tuple(_norm(v) for v in rec) for rec in df.itertuples(index=False, name=None)]
     return sorted(out, key=repr)
 
 
@@ -48,4 +53,8 @@ def assert_same(spark_df, sql: str, root: str) -> None:
     got = spark_df.toPandas()
     want = run_duckdb(sql, root)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    assert rows(got) == rows(want)
+    g, w = rows(got), rows(want)
+    if g != w:
+        only_g = [r for r in g if r not in set(w)][:3]
+        only_w = [r for r in w if r not in set(g)][:3]
+        raise AssertionError(f"{len(g)} rows vs {len(w)} expected; only in result: {only_g}; only expected: {only_w}")

@@ -141,3 +141,79 @@ def sample_estimate(spark: SparkSession, works: DataFrame, folder: str, fetcher=
         F.count_if((F.col("status") == "ok") & F.col("pages").isNull()).alias("unreadable"),
         F.coalesce(F.sum("pages"), F.lit(0)).cast("bigint").alias("sampled_pages"))
     return stats.withColumn("estimated_pages", F.col("sampled_pages") / F.lit(float(fraction)))
+
+
+# Reference SQL (DuckDB) for these queries, over views named as the catalogue tables.
+
+MANIFEST_LOCATIONS_CTE = """
+w AS (SELECT DISTINCT ON (id) * FROM works),
+it AS (SELECT id, unnest(items) AS item FROM w),
+lo AS (SELECT id, item.id AS item_id, unnest(item.locations) AS loc FROM it),
+m AS (SELECT id, item_id, loc.url AS url FROM lo WHERE contains(loc.url, '/presentation/'))
+"""
+
+FETCH_STATE_CTE = """
+l AS (SELECT DISTINCT * FROM fetch_log),
+n AS (SELECT work_id, item_id, url, count(DISTINCT log_id) AS log_rows FROM l GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY work_id, item_id, url
+                                   ORDER BY run DESC, fetched_at DESC, log_id DESC) AS rn FROM l),
+s AS (SELECT r.work_id, r.item_id, r.url, filename, run, status, http_status, attempts, fetched_at, log_rows
+      FROM r JOIN n USING (work_id, item_id, url) WHERE rn = 1)
+"""
+
+PAGES_CTE = """
+f AS (SELECT regexp_extract(path, '[^/]*$') AS filename, length, decode(content) AS body
+      FROM manifest_files WHERE suffix(path, '.json')),
+p AS (SELECT filename, regexp_extract(filename, '^(.*)_', 1) AS work_id,
+             regexp_replace(regexp_extract(filename, '_([^_]*)$', 1), '\\.json$', '') AS manifest_id,
+             CASE WHEN json_valid(body) AND json_type(body, '$.sequences[0].canvases') = 'ARRAY'
+                  THEN json_array_length(body, '$.sequences[0].canvases') END::BIGINT AS pages
+      FROM f)
+"""
+
+MANIFEST_URLS_SQL = f"WITH {MANIFEST_LOCATIONS_CTE} SELECT id, item_id, url FROM m"
+
+PENDING_MANIFESTS_SQL = f"""WITH {MANIFEST_LOCATIONS_CTE}
+SELECT id, item_id, url FROM m
+WHERE NOT EXISTS (SELECT 1 FROM fetch_log f WHERE f.work_id = m.id AND f.item_id = m.item_id AND f.url = m.url)"""
+
+URLS_PER_ITEM_SQL = f"""WITH {MANIFEST_LOCATIONS_CTE}
+SELECT id, item_id, count(url) AS url_count FROM m GROUP BY id, item_id"""
+
+FILTER_PRESENTATION_WORKS_SQL = f"""WITH {MANIFEST_LOCATIONS_CTE}
+SELECT id, title FROM w WHERE id IN (SELECT id FROM m)"""
+
+COUNT_PRESENTATION_SQL = f"""WITH {MANIFEST_LOCATIONS_CTE}
+SELECT count(DISTINCT id) AS works, count(*) AS locations, count(DISTINCT url) AS distinct_urls FROM m"""
+
+MANIFEST_FETCH_STATE_SQL = f"WITH {FETCH_STATE_CTE} SELECT * FROM s"
+
+AUDIT_MANIFESTS_SQL = f"""WITH {FETCH_STATE_CTE}
+SELECT count(*) AS total, count(*) FILTER (WHERE status <> 'ok') AS failed,
+       count(*) FILTER (WHERE status = 'not_found') AS not_found,
+       CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE status <> 'ok') / count(*) END::DOUBLE AS failure_pct
+FROM s"""
+
+AUDIT_MANIFEST_FILES_SQL = """
+SELECT count(*) AS total, count(*) FILTER (WHERE length <= 2) AS failed,
+       CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE length <= 2) / count(*) END::DOUBLE AS failure_pct
+FROM manifest_files WHERE suffix(path, '.json')"""
+
+RETRY_REPORT_SQL = """
+WITH l AS (SELECT DISTINCT * FROM fetch_log WHERE run = 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY work_id, item_id, url ORDER BY fetched_at DESC, log_id DESC) AS rn
+      FROM l)
+SELECT status, count(*) AS manifests FROM r WHERE rn = 1 GROUP BY status"""
+
+NOT_FOUND_REPORT_SQL = f"WITH {FETCH_STATE_CTE} SELECT DISTINCT filename, url FROM s WHERE status = 'not_found'"
+
+PAGE_COUNTS_SQL = f"WITH {PAGES_CTE} SELECT filename, work_id, manifest_id, pages FROM p"
+
+ESTIMATE_TOTAL_PAGES_SQL = f"""WITH {PAGES_CTE}
+SELECT count(*) AS files, count(*) FILTER (WHERE pages IS NULL) AS unreadable,
+       coalesce(sum(pages), 0)::BIGINT AS sampled_pages, coalesce(sum(pages), 0) / 0.01 AS estimated_pages FROM p"""
+
+PAGES_BY_WORK_TYPE_SQL = f"""WITH {PAGES_CTE}, w AS (SELECT DISTINCT id, workType.id AS work_type_id FROM works)
+SELECT work_type_id, count(*) AS files, count(*) FILTER (WHERE pages IS NULL) AS unreadable,
+       coalesce(sum(pages), 0)::BIGINT AS pages
+FROM p JOIN w ON p.work_id = w.id GROUP BY work_type_id"""

@@ -156,3 +156,128 @@ GROUP BY w.type
 def sql_query(spark: SparkSession, root: str, text: str = EXAMPLE_SQL, limit: int | None = None) -> DataFrame:
     register_catalogue(spark, root, ["works", "images", "fetch_log", "manifest_files"])
     return run_sql(spark, text, limit)
+
+
+# Reference SQL (DuckDB) for these queries, over views named as the catalogue tables.
+
+SQUARE_IMAGES_SQL = "SELECT * FROM images WHERE aspectRatio = 1.0"
+
+FILTER_TEXT_LENGTH_SQL = "SELECT DISTINCT id, description FROM works WHERE length(description) > 100"
+
+SAMPLE_WORKS_KEYED_SQL = """
+SELECT DISTINCT id, title, type FROM works
+WHERE ('0x' || substr(md5(id), 1, 8))::UBIGINT / 4294967296.0 < 0.01"""
+
+DISTINCT_VALUES_SQL = """
+SELECT DISTINCT 'type' AS path, type AS value FROM works WHERE type IS NOT NULL
+UNION SELECT DISTINCT 'availabilities.id', a.id FROM (SELECT unnest(availabilities) AS a FROM works) WHERE a.id IS NOT NULL
+UNION SELECT DISTINCT 'genres.label', g.label FROM (SELECT unnest(genres) AS g FROM works) WHERE g.label IS NOT NULL"""
+
+PREVIEW_ROWS_SQL = "SELECT DISTINCT id, title, type FROM works ORDER BY id LIMIT 10"
+
+TOP_K_LONGEST_DESCRIPTIONS_SQL = """
+WITH w AS (SELECT DISTINCT id, title, length(description)::INTEGER AS description_length
+           FROM works WHERE description IS NOT NULL)
+SELECT row_number() OVER (ORDER BY description_length DESC, id)::INTEGER AS rank, id, title, description_length
+FROM w ORDER BY rank LIMIT 20"""
+
+FLATTEN_TEXT_SQL = """
+WITH w AS (SELECT DISTINCT ON (id) * FROM works),
+j AS (SELECT *,
+  list_transform(contributors, lambda c: c.agent.label || ' (' || coalesce(c.roles[1].label, 'contributor') || ')') AS cn,
+  list_transform(notes, lambda n: array_to_string(list_filter(n.contents, lambda x: x IS NOT NULL), ' ')) AS nc
+  FROM w)
+SELECT id, title, description, physicalDescription, lettering, referenceNumber, edition,
+  coalesce(array_to_string(list_filter(cn, lambda x: x IS NOT NULL), '; '), '') AS contributor_names,
+  coalesce(array_to_string(list_filter(alternativeTitles, lambda x: x IS NOT NULL), '; '), '') AS alternative_titles,
+  coalesce(array_to_string(list_filter(list_transform(subjects, lambda s: s.label), lambda x: x IS NOT NULL), '; '), '') AS subject_labels,
+  coalesce(array_to_string(list_filter(list_transform(genres, lambda s: s.label), lambda x: x IS NOT NULL), '; '), '') AS genre_labels,
+  coalesce(array_to_string(list_filter(list_transform(languages, lambda s: s.label), lambda x: x IS NOT NULL), '; '), '') AS language_labels,
+  coalesce(array_to_string(list_filter(list_transform(production, lambda s: s.label), lambda x: x IS NOT NULL), '; '), '') AS production_info,
+  coalesce(array_to_string(list_filter(nc, lambda x: x IS NOT NULL), '; '), '') AS note_contents,
+  coalesce(workType.label, '') AS work_type,
+  coalesce(array_to_string(list_filter(list_transform(availabilities, lambda s: s.label), lambda x: x IS NOT NULL), '; '), '') AS availability_labels
+FROM j"""
+
+CONTRIBUTOR_ROWS_SQL = """
+WITH w AS (SELECT DISTINCT ON (id) * FROM works),
+e AS (SELECT id, unnest(range(len(contributors))) AS pos, unnest(contributors) AS c FROM w)
+SELECT id, pos::INTEGER AS pos, c.agent.id AS agent_id, c.agent.label AS agent_label, c.agent.type AS agent_type,
+       c.primary AS "primary", coalesce(len(c.roles), 0)::INTEGER AS role_count, c.roles[1].label AS first_role
+FROM e WHERE c IS NOT NULL"""
+
+NOTE_CONTENT_ROWS_SQL = """
+WITH w AS (SELECT DISTINCT ON (id) * FROM works),
+n AS (SELECT id, unnest(range(len(notes))) AS note_pos, unnest(notes) AS n FROM w),
+c AS (SELECT id, note_pos, n.noteType.id AS note_type_id, n.noteType.label AS note_type_label,
+             unnest(range(len(n.contents))) AS content_pos, unnest(n.contents) AS content FROM n WHERE n IS NOT NULL)
+SELECT id, note_pos::INTEGER AS note_pos, content_pos::INTEGER AS content_pos, note_type_id, note_type_label, content FROM c"""
+
+SUBJECT_CONCEPT_ROWS_SQL = """
+WITH w AS (SELECT DISTINCT ON (id) * FROM works),
+sx AS (SELECT id, unnest(range(len(subjects))) AS subject_pos, unnest(subjects) AS sub FROM w),
+c AS (SELECT id, subject_pos, sub.id AS subject_id, sub.label AS subject_label,
+             unnest(range(len(sub.concepts))) AS concept_pos, unnest(sub.concepts) AS con FROM sx WHERE sub IS NOT NULL)
+SELECT id, subject_pos::INTEGER AS subject_pos, concept_pos::INTEGER AS concept_pos, subject_id, subject_label,
+       con.id AS concept_id, con.label AS concept_label, con.type AS concept_type,
+       coalesce(len(con.identifiers), 0)::INTEGER AS identifier_count
+FROM c WHERE con IS NOT NULL"""
+
+UNNEST_ITEM_LOCATIONS_SQL = """
+WITH w AS (SELECT DISTINCT ON (id) * FROM works),
+i AS (SELECT id, unnest(range(len(items))) AS item_pos, unnest(items) AS it FROM w),
+l AS (SELECT id, item_pos, it.id AS item_id, unnest(range(len(it.locations))) AS location_pos,
+             unnest(it.locations) AS loc FROM i WHERE it IS NOT NULL)
+SELECT id, item_pos::INTEGER AS item_pos, location_pos::INTEGER AS location_pos, item_id, loc.url AS url,
+       loc.shelfmark AS shelfmark, loc.locationType.id AS location_type_id, loc.license.id AS license_id,
+       loc.accessConditions[1].status.id AS access_status_id
+FROM l WHERE loc IS NOT NULL"""
+
+RELATED_EDGES_SQL = """
+WITH w AS (SELECT DISTINCT ON (id) * FROM works),
+e AS (SELECT id, 'parts' AS relation, unnest(range(len(parts))) AS pos, unnest(parts) AS x FROM w
+      UNION ALL SELECT id, 'precededBy', unnest(range(len(precededBy))), unnest(precededBy) FROM w
+      UNION ALL SELECT id, 'succeededBy', unnest(range(len(succeededBy))), unnest(succeededBy) FROM w)
+SELECT id AS record_id, relation, pos::INTEGER AS pos, x.id AS target_id, x.referenceNumber AS reference_number,
+       x.title AS title, x.totalParts AS total_parts, x.totalDescendentParts AS total_descendent_parts
+FROM e WHERE x IS NOT NULL"""
+
+PATH_PREFIXES_CTE = """
+w AS (SELECT DISTINCT id, referenceNumber FROM works WHERE referenceNumber IS NOT NULL AND referenceNumber <> ''),
+s AS (SELECT id, string_split(referenceNumber, '/') AS parts FROM w),
+p AS (SELECT id, parts, unnest(range(1, len(parts) + 1)) AS level FROM s),
+q AS (SELECT id, level::INTEGER AS level, array_to_string(parts[1:level], '/') AS prefix FROM p)
+"""
+
+PATH_PREFIXES_SQL = f"WITH {PATH_PREFIXES_CTE} SELECT id, level, prefix FROM q"
+
+WORKS_PER_REFERENCE_PREFIX_SQL = f"""WITH {PATH_PREFIXES_CTE}
+SELECT level, prefix, count(DISTINCT id) AS works FROM q GROUP BY level, prefix"""
+
+TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in CATALOGUE_TABLES)
+
+
+def _ancestor_levels_sql(depth: int) -> str:
+    """DuckDB SQL unrolling ``depth`` levels of partOf, one SELECT per level."""
+    levels = ["l1 AS (SELECT id AS record_id, 1 AS depth, (p - 1)::VARCHAR AS path, NULL::VARCHAR AS parent_path, n "
+              "FROM (SELECT id, unnest(partOf) AS n, unnest(range(1, len(partOf) + 1)) AS p "
+              "FROM (SELECT DISTINCT ON (id) id, partOf FROM works)) WHERE n IS NOT NULL)"]
+    for d in range(2, depth + 1):
+        levels.append(
+            f"l{d} AS (SELECT record_id, {d} AS depth, parent || '.' || (p - 1)::VARCHAR AS path, parent AS parent_path, n "
+            f"FROM (SELECT record_id, path AS parent, unnest(n.partOf) AS n, unnest(range(1, len(n.partOf) + 1)) AS p "
+            f"FROM l{d - 1}) WHERE n IS NOT NULL)")
+    cols = ("record_id, depth::INTEGER AS depth, path, parent_path, n.id AS partof_id, "
+            "n.referenceNumber AS reference_number, n.title AS title, n.totalParts AS total_parts, "
+            "n.totalDescendentParts AS total_descendent_parts")
+    union = " UNION ALL ".join(f"SELECT {cols} FROM l{d}" for d in range(1, depth + 1))
+    return "WITH " + ",\n".join(levels) + f", a AS ({union})\n"
+
+
+ANCESTOR_ROWS_SQL = _ancestor_levels_sql(8) + "SELECT * FROM a"
+
+COLLECTION_DESCENDANT_COUNTS_SQL = _ancestor_levels_sql(8) + """
+SELECT partof_id AS collection_id, count(DISTINCT record_id) AS descendants,
+       count(DISTINCT record_id) FILTER (WHERE depth = 1) AS direct_children, max(depth)::INTEGER AS max_depth
+FROM a WHERE partof_id IS NOT NULL GROUP BY partof_id"""
