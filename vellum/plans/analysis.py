@@ -101,3 +101,46 @@ def top_contributors_per_work_type(spark: SparkSession, root: str, k: int = 5) -
 
 def approx_distinct_agents_per_work_type(spark: SparkSession, root: str) -> DataFrame:
     return C.approx_distinct_agents(works(spark, root))
+
+
+# Reference SQL (DuckDB) for these queries, over views named as the catalogue tables.
+
+_ORDER_LINES_CTE = """
+o AS (SELECT DISTINCT ON (order_id) * FROM customer_orders),
+i AS (SELECT customer.id AS cust_id, date_trunc('month', order_date) AS month, unnest(items) AS it
+      FROM o WHERE customer.id IS NOT NULL AND order_date IS NOT NULL),
+m AS (SELECT cust_id, month, sum(it.price::DECIMAL(18, 2) * it.quantity) AS total FROM i
+      WHERE it.price IS NOT NULL AND it.quantity IS NOT NULL GROUP BY ALL)
+"""
+
+MONTHLY_REVENUE_SQL = f"WITH {_ORDER_LINES_CTE} SELECT cust_id, month, total::DOUBLE AS total_rev FROM m"
+
+ABOVE_AVERAGE_MONTHS_SQL = f"""WITH {_ORDER_LINES_CTE},
+a AS (SELECT *, sum(total) OVER (PARTITION BY cust_id) AS s, count(*) OVER (PARTITION BY cust_id) AS n FROM m)
+SELECT cust_id, month, total::DOUBLE AS total_rev FROM a WHERE total * n > s"""
+
+TOP_CONTRIBUTORS_PER_WORK_TYPE_SQL = """
+WITH w AS (SELECT DISTINCT ON (id) * FROM works),
+x AS (SELECT workType.label AS work_type, unnest(contributors) AS con FROM w WHERE workType.label IS NOT NULL),
+n AS (SELECT work_type, con.agent.label AS agent_label, count(*) AS mentions FROM x
+      WHERE con.agent.label IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY work_type ORDER BY mentions DESC, agent_label) AS rank FROM n)
+SELECT work_type, rank::INTEGER AS rank, agent_label, mentions FROM r WHERE rank <= 5"""
+
+FILTER_BY_FACETS_SQL = """
+WITH w AS (SELECT DISTINCT ON (id) * FROM works),
+y AS (SELECT id, list_transform(list_filter(flatten(list_transform(coalesce(production, []),
+         lambda p: list_transform(coalesce(p.dates, []), lambda d: regexp_extract(d.label, '[0-9]{4}')))),
+         lambda s: s IS NOT NULL AND s <> ''), lambda s: s::INTEGER) AS years FROM w)
+SELECT w.id, w.title FROM w JOIN y USING (id)
+WHERE len(list_filter(list_transform(coalesce(availabilities, []), lambda a: a.id), lambda v: v IN ('online'))) > 0
+  AND len(list_filter(list_transform(coalesce(languages, []), lambda a: a.id), lambda v: v IN ('fre', 'ger'))) > 0
+  AND workType.id IN ('a', 'h', 'k')
+  AND len(list_filter(years, lambda v: v BETWEEN 1800 AND 1899)) > 0"""
+
+REFERENCE_CASES = {
+    "monthly_revenue": (monthly_revenue, MONTHLY_REVENUE_SQL),
+    "above_average_months": (above_average_months, ABOVE_AVERAGE_MONTHS_SQL),
+    "top_contributors_per_work_type": (top_contributors_per_work_type, TOP_CONTRIBUTORS_PER_WORK_TYPE_SQL),
+    "filter_by_facets": (filter_by_facets, FILTER_BY_FACETS_SQL),
+}

@@ -88,3 +88,59 @@ def catalogue_term_report(spark: SparkSession, root: str) -> DataFrame:
     from vellum.session import work_location
 
     return run(spark, root, work_location(spark, "catalogue_term_report", root))
+
+
+def _tokens_cte(field: str) -> str:
+    """DuckDB CTEs: ``tok(id, f)`` filtered words and ``cw(id, term)`` clean words of a field's documents."""
+    return f"""
+sw AS (SELECT list(word) AS l FROM stop_words WHERE word IS NOT NULL),
+docs AS (SELECT id, any_value({field}) AS text FROM works GROUP BY id),
+tok AS (SELECT id, list_filter(regexp_split_to_array(lower(text), '[^a-zA-Z0-9_]+'),
+                               lambda x: length(x) >= 2 AND NOT list_contains(sw.l, x)) AS f
+        FROM docs, sw WHERE text IS NOT NULL AND text <> ''),
+cw AS (SELECT id, unnest(f) AS term FROM tok),
+cl AS (SELECT id, term FROM cw WHERE length(term) >= 3 AND NOT regexp_full_match(term, '[0-9]+')),
+stats AS (SELECT term, count(*) AS total_count, count(DISTINCT id) AS doc_freq FROM cl GROUP BY term
+          HAVING count(DISTINCT id) >= 5),
+vocab AS (SELECT row_number() OVER (ORDER BY total_count DESC, term) AS rank, term, total_count, doc_freq FROM stats
+          QUALIFY rank <= 10000)
+"""
+
+
+TOP_TERMS_TITLE_SQL = f"""WITH {_tokens_cte('title')}
+SELECT rank::INTEGER AS rank, term, total_count::BIGINT AS total_count FROM vocab WHERE rank <= 50"""
+
+BUILD_VOCABULARY_SQL = f"""WITH {_tokens_cte('description')}
+SELECT rank::INTEGER AS rank, term, total_count::BIGINT AS total_count, doc_freq::BIGINT AS doc_freq FROM vocab"""
+
+DOC_TERM_COUNTS_SQL = f"""WITH {_tokens_cte('description')}
+SELECT id, term, count(*) AS count FROM cl WHERE term IN (SELECT term FROM vocab) GROUP BY id, term"""
+
+CLEAN_TOKENS_DESCRIPTION_SQL = f"""WITH {_tokens_cte('description')}
+SELECT id, f AS filtered_words,
+       list_filter(f, lambda x: length(x) >= 3 AND NOT regexp_full_match(x, '[0-9]+')) AS clean_words FROM tok"""
+
+
+def _grams(n: int) -> str:
+    return (f"CASE WHEN len(f) >= {n} THEN list_transform(range(1, len(f) - {n - 1} + 1), "
+            f"lambda i: array_to_string(f[i:i + {n - 1}], ' ')) ELSE [] END")
+
+
+NGRAMS_DESCRIPTION_SQL = f"""WITH {_tokens_cte('description')}
+SELECT id, {_grams(2)} AS bigrams, {_grams(3)} AS trigrams FROM tok"""
+
+TOP_NGRAMS_SQL = " UNION ALL ".join(
+    f"""SELECT * FROM (WITH {_tokens_cte(field)},
+g AS (SELECT unnest({_grams(n)}) AS ngram FROM tok),
+c AS (SELECT ngram, count(*) AS count FROM g GROUP BY ngram)
+SELECT '{field}' AS field, {n} AS n, row_number() OVER (ORDER BY count DESC, ngram)::INTEGER AS rank, ngram, count
+FROM c QUALIFY rank <= 40)""" for field in ("title", "description") for n in (2, 3))
+
+REFERENCE_CASES = {
+    "top_terms_title": (top_terms_title, TOP_TERMS_TITLE_SQL),
+    "build_vocabulary": (build_vocabulary, BUILD_VOCABULARY_SQL),
+    "doc_term_counts": (doc_term_counts, DOC_TERM_COUNTS_SQL),
+    "clean_tokens_description": (clean_tokens_description, CLEAN_TOKENS_DESCRIPTION_SQL),
+    "ngrams_description": (ngrams_description, NGRAMS_DESCRIPTION_SQL),
+    "top_ngrams": (top_ngrams, TOP_NGRAMS_SQL),
+}
