@@ -103,7 +103,7 @@ FIELD_OVERLAP_SQL = "WITH w AS (SELECT DISTINCT id, title, description, physical
                     ("title_phys", "title", "physicalDescription"))) + " FROM w"
 
 SUMMARIZE_METRICS_SQL = f"""WITH t AS ({TEXT_STATS_SQL}),
-u AS (UNPIVOT INCLUDE NULLS t ON COLUMNS(* EXCLUDE id) INTO NAME field VALUE value),
+u AS ({" UNION ALL ".join(f"SELECT '{c}' AS field, {c}::DOUBLE AS value FROM t" for c in TM.STATS_COLUMNS)}),
 q AS (SELECT field, count(value) AS count, avg(value::DOUBLE) AS mean, stddev_samp(value::DOUBLE) AS stddev,
              min(value)::DOUBLE AS min, quantile_cont(value::DOUBLE, [0.25, 0.5, 0.75]) AS q,
              max(value)::DOUBLE AS max FROM u GROUP BY field)
