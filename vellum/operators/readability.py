@@ -55,7 +55,9 @@ def scores(c: Column) -> list[Column]:
     cl = 5.88 * cpw - 29.6 * ypw - 15.8
     ari = 4.71 * cpw + 0.5 * wps - 21.43
     dc = 15.79 * dpw + 0.0496 * wps + F.when(dpw > 0.05, 3.6365).otherwise(0.0)
-    rounded = [F.floor(x + 0.5).cast("double") for x in (fk, smog, cl, ari)]
+    # Grades are rounded half up after trimming floating-point noise, so a grade of exactly
+    # 11.5 counts as 12 whatever order the arithmetic ran in.
+    rounded = [F.floor(F.round(x, 9) + 0.5).cast("double") for x in (fk, smog, cl, ari)]
     standard = F.when(W > 0, _mode_lowest(rounded))
     return [fre, fk, smog, cl, ari, dc, standard]
 
