@@ -5,12 +5,17 @@ Paths name fields from the top, joined by '.', with '[]' after each array
 top-level field, otherwise a non-NULL element of its innermost enclosing
 array within non-NULL parents; a NULL struct on the way makes the field
 NULL there.  Every path of the schema is expressed as one array expression,
-and all of them are emitted as ``(path, value)`` rows in a single pass over
-the records, so the scan count does not grow with the number of fields.
+the record and each array path are exploded once, with their positions as
+keys; every field below them reached through structs becomes a
+``(path, value)`` row, and one aggregation over the union gives every
+statistic.  Each branch reads only its own pruned columns, so together
+they read the table about once.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructType
 
@@ -45,26 +50,77 @@ def array_paths(schema: StructType):
             yield path, steps, dtype
 
 
-def _typed_occurrences(steps, leaf, out_type: str) -> Column:
-    """Array of ``leaf(value)`` over every occurrence of the path given by ``steps``."""
-    def build(rest, base):
-        if not rest:
-            return F.array(leaf(base))
-        if rest[0] == "[]":
-            inner = F.transform(F.filter(base, lambda e: e.isNotNull()), lambda e: build(rest[1:], e))
-            return F.coalesce(F.flatten(inner), F.array().cast(f"array<{out_type}>"))
-        return build(rest[1:], base[rest[0]])
-
-    return build(steps[1:], F.col(steps[0]))
+def containers(schema: StructType):
+    """``(path, steps, element type)`` of the record itself and of every array path.
+
+    A container's elements are the occurrences of the fields below it that
+    are reached through structs only.
+    """
+    yield "", (), schema
+    for path, steps, dtype in array_paths(schema):
+        yield path, steps + ("[]",), dtype.elementType
+
+
+def _struct_fields(dtype, prefix: str, col: Column):
+    """Yield ``(path, column, type)`` for every field below ``col`` reached through structs only."""
+    if not isinstance(dtype, StructType):
+        return
+    for f in dtype.fields:
+        sub = f"{prefix}.{f.name}" if prefix else f.name
+        yield sub, col[f.name] if col is not None else F.col(f.name), f.dataType
+        if isinstance(f.dataType, StructType):
+            yield from _struct_fields(f.dataType, sub, col[f.name] if col is not None else F.col(f.name))
+
+
+def _elements(df: DataFrame, steps: tuple) -> tuple[DataFrame, list[str]]:
+    """One row per non-NULL element of the container at ``steps`` (``_e``), keyed by id and positions."""
+    if not steps:
+        return df, ["id"]
+    cur = df.select("id", F.col(steps[0]).alias("_e"))
+    keys, n = ["id"], 0
+    for step in steps[1:]:
+        if step == "[]":
+            pos = f"_p{n}"
+            n += 1
+            cur = cur.select(*keys, F.posexplode("_e").alias(pos, "_e")).where(F.col("_e").isNotNull())
+            keys.append(pos)
+        else:
+            cur = cur.select(*keys, F.col("_e")[step].alias("_e"))
+    return cur, keys
+
+
+def _container_rows(df: DataFrame, tag: str, pick) -> DataFrame:
+    """Union over containers of ``pick(path, column, type)`` pairs, each container deduplicated on its keys."""
+    parts = []
+    for cpath, steps, etype in containers(df.schema):
+        rows, keys = _elements(df, steps)
+        base = None if not steps else F.col("_e")
+        prefix = f"{cpath}[]" if steps else ""
+        if steps and not isinstance(etype, StructType):
+            fields = [(prefix, F.col("_e"), etype)]
+        else:
+            fields = list(_struct_fields(etype, prefix, base))
+        pairs = [pick(path, col, dtype) for path, col, dtype in fields]
+        pairs = [p for p in pairs if p is not None]
+        if not pairs:
+            continue
+        narrow = rows.select(*keys, F.array(*pairs).alias("_pairs")).dropDuplicates(keys)
+        parts.append(narrow.select(F.inline("_pairs")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def path_values(df: DataFrame) -> DataFrame:
-    """``(path, value)`` for every occurrence of every leaf path, values as text (NULL kept)."""
-    parts = []
-    for path, steps, _ in leaf_paths(df.schema):
-        values = _typed_occurrences(steps, lambda v: v.cast("string"), "string")
-        parts.append(F.transform(values, _tag_value(path)))
-    return df.select(F.inline(F.concat(*parts)))
+    """``(path, value)`` for every occurrence of every leaf path, values as text (NULL kept).
+
+    Copies of a record are dropped per container on (id, positions), so
+    no shuffle ever carries whole records.
+    """
+    def pick(path, col, dtype):
+        if isinstance(dtype, (StructType, ArrayType)):
+            return None
+        return F.struct(F.lit(path).alias("path"), col.cast("string").alias("value"))
+
+    return _container_rows(df, "value", pick)
 
 
 def _leaf_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -107,27 +163,20 @@ def discover_enums(df: DataFrame, max_distinct: int = 20) -> DataFrame:
 
 def array_profile(df: DataFrame) -> DataFrame:
     """Per array path: NULL and empty occurrences, element total, min, mean and max size."""
-    parts, names = [], []
-    for path, steps, _ in array_paths(df.schema):
-        names.append(path)
-        sizes = _typed_occurrences(steps, lambda a: F.when(a.isNotNull(), F.size(a)), "int")
-        parts.append(F.transform(sizes, _tag(path)))
-    rows = df.select(F.inline(F.concat(*parts)))
+    def pick(path, col, dtype):
+        if not isinstance(dtype, ArrayType):
+            return None
+        return F.struct(F.lit(path).alias("path"), F.when(col.isNotNull(), F.size(col)).cast("int").alias("size"))
+
+    rows = _container_rows(df, "size", pick)
     stats = rows.groupBy("path").agg(
         F.count_if(F.col("size").isNull()).alias("nulls"), F.count_if(F.col("size") == 0).alias("empties"),
         F.coalesce(F.sum("size"), F.lit(0)).alias("elements"), F.min("size").alias("min_size"),
         F.avg("size").alias("mean_size"), F.max("size").alias("max_size"))
+    names = [p for p, _, _ in array_paths(df.schema)]
     listed = df.sparkSession.createDataFrame([(p,) for p in names], "path string")
     out = listed.join(stats, "path", "left")
     return out.select("path", F.coalesce("nulls", F.lit(0)).cast("bigint").alias("nulls"),
                       F.coalesce("empties", F.lit(0)).cast("bigint").alias("empties"),
                       F.coalesce("elements", F.lit(0)).cast("bigint").alias("elements"),
                       F.col("min_size").cast("int"), F.col("mean_size").cast("double"), F.col("max_size").cast("int"))
-
-
-def _tag_value(path: str):
-    return lambda v: F.struct(F.lit(path).alias("path"), v.alias("value"))
-
-
-def _tag(path: str):
-    return lambda v: F.struct(F.lit(path).alias("path"), v.alias("size"))

@@ -71,20 +71,16 @@ def lookup_identifiers(spark: SparkSession, root: str) -> DataFrame:
     return Q.lookup_identifiers(images, works(spark, root))
 
 
-def unique_records(spark: SparkSession, root: str) -> DataFrame:
-    return works(spark, root).dropDuplicates(["id"])
-
-
 def data_dictionary(spark: SparkSession, root: str) -> DataFrame:
-    return P.data_dictionary(unique_records(spark, root))
+    return P.data_dictionary(works(spark, root))
 
 
 def array_profile(spark: SparkSession, root: str) -> DataFrame:
-    return P.array_profile(unique_records(spark, root))
+    return P.array_profile(works(spark, root))
 
 
 def discover_enums(spark: SparkSession, root: str, max_distinct: int = 20) -> DataFrame:
-    return P.discover_enums(unique_records(spark, root), max_distinct)
+    return P.discover_enums(works(spark, root), max_distinct)
 
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
