@@ -134,26 +134,22 @@ def density_curve(long: DataFrame, points: int = 100, field: str = "field", valu
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson ``(a, b, r, n)`` for every ordered pair, NULLs dropped pair by pair, in one pass.
 
-    ``r`` is NULL for fewer than two complete rows or zero variance; no error
-    is raised for constant columns.
+    Each row is expanded into one ``(pair, x, y)`` entry per unordered pair
+    and aggregated per pair; the expansion never materialises, it streams
+    into map-side partial sums of a few rows per task.  ``r`` is NULL for
+    fewer than two complete rows or zero variance; constant columns raise
+    no error.
     """
-    cols = {c: F.col(c).cast("double") for c in columns}
-    aggs, pairs = [], []
-    for i, a in enumerate(columns):
-        for b in columns[i:]:
-            key = f"p{len(pairs)}"
-            pairs.append((a, b, key))
-            ya, yb = cols[a], cols[b]
-            sxy, sxx, syy = F.regr_sxy(ya, yb), F.regr_sxx(ya, yb), F.regr_syy(ya, yb)
-            r = F.try_divide(sxy, F.sqrt(sxx * syy))
-            r = F.when((F.regr_count(ya, yb) >= 2) & (sxx > 0) & (syy > 0), r)
-            aggs.append(F.struct(r.alias("r"), F.regr_count(ya, yb).alias("n")).alias(key))
-    wide = df.agg(*aggs)
-    structs = []
-    for a, b, key in pairs:
-        structs.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(key)["r"].alias("r"),
-                                F.col(key)["n"].alias("n")))
-        if a != b:
-            structs.append(F.struct(F.lit(b).alias("a"), F.lit(a).alias("b"), F.col(key)["r"].alias("r"),
-                                    F.col(key)["n"].alias("n")))
-    return wide.select(F.inline(F.array(*structs)))
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    entries = F.array(*[F.struct(F.lit(k).alias("k"), F.col(a).cast("double").alias("x"),
+                                 F.col(b).cast("double").alias("y")) for k, (a, b) in enumerate(pairs)])
+    rows = df.select(F.inline(entries)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = rows.groupBy("k").agg(F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"),
+                                  F.regr_syy("y", "x").alias("syy"), F.count(F.lit(1)).alias("n"))
+    r = F.when((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
+               F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))))
+    names = df.sparkSession.createDataFrame([(k, a, b) for k, (a, b) in enumerate(pairs)], "k int, a string, b string")
+    found = F.broadcast(names).join(stats, "k", "left")
+    one = found.select("a", "b", r.alias("r"), F.coalesce(F.col("n"), F.lit(0)).alias("n"))
+    mirrored = one.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "r", "n")
+    return one.unionByName(mirrored)

@@ -1,8 +1,9 @@
 """Apply snapshot files to the works table as they arrive, as a restartable stream.
 
-Each micro-batch is one arriving snapshot file.  Its valid lines replace or
-add records by id (the highest line number winning within the file) and
-its bad lines go to a quarantine folder.  The table is kept as versions,
+Each micro-batch takes the next arriving snapshot files.  Their valid
+lines replace or add records by id, the newest snapshot date winning, then
+the greater file, then the higher line number, exactly as in a batch
+merge, and their bad lines go to a quarantine folder.  The table is kept as versions,
 one folder per batch, each written completely before it counts: a batch
 replayed after a restart rebuilds its own version from the one before it,
 so no file is lost or applied twice.
@@ -42,12 +43,6 @@ def latest_version(spark: SparkSession, folder: str) -> str | None:
     return f"{folder}/v={done[-1]}" if done else None
 
 
-def newest_in_file(classified: DataFrame) -> DataFrame:
-    valid = classified.where(F.col("reason").isNull())
-    best = valid.groupBy("id").agg(F.max(F.struct("line_no", "file", "line")).alias("w"))
-    return best.select("id", "w.file", "w.line_no", "w.line")
-
-
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, works: DataFrame, folder: str) -> None:
     """Merge one batch of snapshot lines into the version before ``batch_id``."""
     classified = SN.classify_lines(batch)
@@ -60,7 +55,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, works: Dat
         current = works.dropDuplicates(["id"])
         provenance = current.select("id", F.lit("works").alias("origin"), F.lit(None).cast("string").alias("file"),
                                     F.lit(None).cast("bigint").alias("line_no"))
-    winners = newest_in_file(classified)
+    winners = SN.newest_lines(classified)
     replaced = winners.select("id")
     table = current.join(replaced, "id", "left_anti").unionByName(SN.parse_records(winners))
     prov = (provenance.join(replaced, "id", "left_anti")
@@ -71,13 +66,13 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, works: Dat
 
 
 def snapshot_stream(spark: SparkSession, landing: str, works: DataFrame, folder: str,
-                    once: bool = True) -> DataFrame:
+                    files_per_trigger: int = 8, once: bool = True) -> DataFrame:
     """Stream snapshot line files from ``landing`` into versioned works tables under ``folder``.
 
     Returns the provenance ``(id, origin, file, line_no)`` of the latest
     version; its ``works`` folder holds the records themselves.
     """
-    lines = spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+    lines = spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
     writer = (lines.writeStream.foreachBatch(lambda b, i: apply_batch(spark, b, i, works, folder))
               .option("checkpointLocation", f"{folder}/checkpoint"))
     query = writer.trigger(availableNow=True).start() if once else writer.start()
