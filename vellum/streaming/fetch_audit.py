@@ -8,6 +8,12 @@ FETCH_LOG_SCHEMA = ("log_id bigint, run int, work_id string, item_id string, url
                     "status string, http_status int, attempts int, error string, fetched_at timestamp")
 
 
+def utc_day(ts) -> F.Column:
+    """The UTC calendar day of an instant, whatever the session's time zone."""
+    wall_clock = ts.cast("timestamp_ntz")
+    return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), wall_clock))
+
+
 def daily_outcomes(log: DataFrame, dedupe_window_ids: int = 1_000_000) -> DataFrame:
     """``(run, day, rows, ok, not_found, failed)`` over a log stream read in ``log_id`` order.
 
@@ -19,7 +25,7 @@ def daily_outcomes(log: DataFrame, dedupe_window_ids: int = 1_000_000) -> DataFr
     ordered = log.withColumn("_order", F.timestamp_seconds("log_id")) \
         .withWatermark("_order", f"{dedupe_window_ids} seconds")
     unique = ordered.dropDuplicates(["log_id", "_order"])
-    day = F.to_date(F.from_utc_timestamp("fetched_at", "UTC"))
+    day = utc_day(F.col("fetched_at"))
     return unique.groupBy("run", day.alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("status") == "ok").alias("ok"),
