@@ -187,3 +187,15 @@ def test_field_overlap_example(spark):
     assert got["a"].title_desc_similarity == pytest.approx(0.4) and got["a"].title_desc_uniqueness == pytest.approx(0.5)
     assert got["a"].title_phys_similarity is None and got["b"].title_desc_similarity is None
     assert got["b"].title_phys_similarity == pytest.approx(1.0)
+
+
+def test_readability_join_path_matches_inline(spark, small):
+    works = read_table(spark, small, "works")
+    easy = read_table(spark, small, "easy_words")
+    inline = {r.id: r for r in R.readability_scores(works, easy).collect()}
+    texts = works.select("id", "description").where(F.length("description") > 100).dropDuplicates(["id"])
+    rows = R._join_difficult(texts, "description", easy)
+    joined = {r.id: r for r in rows.select("id", *[s.alias(n) for s, n in zip(R.scores(F.col("c")), R.SCORES)]).collect()}
+    assert set(joined) == set(inline)
+    for i in inline:
+        assert [joined[i][c] for c in R.SCORES] == pytest.approx([inline[i][c] for c in R.SCORES])

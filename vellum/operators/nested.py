@@ -255,8 +255,12 @@ def path_prefixes(works: DataFrame, column: str = "referenceNumber", sep: str =
 
 
 def works_per_prefix(prefixes: DataFrame) -> DataFrame:
-    """``(level, prefix, works)``: distinct works under each prefix."""
-    return prefixes.groupBy("level", "prefix").agg(F.count_distinct("id").alias("works"))
+    """``(level, prefix, works)``: distinct works under each prefix.
+
+    Prefix rows are already unique per (work, level), so a plain count with
+    map-side partial sums is exact, even for a top-level prefix over most works.
+    """
+    return prefixes.groupBy("level", "prefix").agg(F.count(F.lit(1)).alias("works"))
 
 
 def union_all(frames) -> DataFrame:

@@ -25,17 +25,29 @@ def syllables(word: Column) -> Column:
     return F.greatest(F.lit(1), groups - F.when(letters.endswith("e"), 1).otherwise(0))
 
 
-def counts(text: Column, easy: list[str]) -> Column:
-    words = F.filter(F.split(text, WHITESPACE), lambda w: F.regexp_like(w, F.lit(ALNUM)))
+def scored_words(text: Column) -> Column:
+    """Whitespace pieces of ``text`` holding a letter or digit."""
+    return F.filter(F.split(text, WHITESPACE), lambda w: F.regexp_like(w, F.lit(ALNUM)))
+
+
+def plain_word(w: Column) -> Column:
+    """A word lower-cased with everything but letters removed, as looked up in the easy-word list."""
+    return F.regexp_replace(F.lower(w), r"[^\p{L}]", "")
+
+
+def counts(text: Column, easy: list[str] | None) -> Column:
+    """W, S, Y, P, C and D of one text; with ``easy`` None, D is left NULL for a join to fill."""
+    words = scored_words(text)
     ys = F.transform(words, syllables)
-    plain = F.transform(words, lambda w: F.regexp_replace(F.lower(w), r"[^\p{L}]", ""))
+    plain = F.transform(words, plain_word)
     return F.struct(
         F.size(words).cast("double").alias("W"),
         F.greatest(F.lit(1), F.regexp_count(text, F.lit("[.!?]+"))).cast("double").alias("S"),
         F.aggregate(ys, F.lit(0), lambda a, y: a + y).cast("double").alias("Y"),
         F.size(F.filter(ys, lambda y: y >= 3)).cast("double").alias("P"),
         F.regexp_count(text, F.lit(ALNUM)).cast("double").alias("C"),
-        F.size(F.filter(plain, lambda w: ~w.isin(easy))).cast("double").alias("D"),
+        (F.size(F.filter(plain, lambda w: ~w.isin(easy))) if easy is not None else F.lit(None))
+        .cast("double").alias("D"),
     )
 
 
@@ -66,8 +78,19 @@ def readability_scores(works: DataFrame, easy_words: DataFrame, column: str = "d
                        min_chars: int = 100) -> DataFrame:
     """Seven scores per distinct work whose ``column`` is longer than ``min_chars``."""
     easy = word_list(easy_words)
-    if easy is None:
-        raise ValueError("easy-word list too large to inline; pass a smaller list")
-    c = counts(F.col(column), easy)
-    rows = spread(works.select("id", column)).where(F.length(column) > min_chars).select("id", c.alias("c"))
-    return rows.select("id", *[s.alias(n) for s, n in zip(scores(F.col("c")), SCORES)]).dropDuplicates(["id"])
+    texts = spread(works.select("id", column)).where(F.length(column) > min_chars).dropDuplicates(["id"])
+    if easy is not None:
+        rows = texts.select("id", counts(F.col(column), easy).alias("c"))
+    else:
+        rows = _join_difficult(texts, column, easy_words)
+    return rows.select("id", *[s.alias(n) for s, n in zip(scores(F.col("c")), SCORES)])
+
+
+def _join_difficult(texts: DataFrame, column: str, easy_words: DataFrame) -> DataFrame:
+    """Counts with D from an anti-join of the words to an easy-word list too large to inline."""
+    words = texts.select("id", F.explode(F.transform(scored_words(F.col(column)), plain_word)).alias("word"))
+    hard = (words.join(easy_words.select("word").distinct(), "word", "left_anti")
+            .groupBy("id").agg(F.count(F.lit(1)).cast("double").alias("D")))
+    base = texts.select("id", counts(F.col(column), None).alias("c"))
+    joined = base.join(hard, "id", "left")
+    return joined.select("id", F.col("c").withField("D", F.coalesce(F.col("D"), F.lit(0.0))).alias("c"))
