@@ -9,9 +9,10 @@ from vellum.operators.common import ranked
 
 def top_contributors_per_work_type(works: DataFrame, k: int = 5) -> DataFrame:
     """``(work_type, rank, agent_label, mentions)``: most frequent agent labels per work type."""
+    # Exploding the label array (not the contributor structs) lets the scan read one leaf.
     rows = (works.where(F.col("workType.label").isNotNull())
-            .select("id", F.col("workType.label").alias("work_type"), F.posexplode("contributors").alias("pos", "c"))
-            .select("id", "pos", "work_type", F.col("c.agent.label").alias("agent_label"))
+            .select("id", F.col("workType.label").alias("work_type"),
+                    F.posexplode("contributors.agent.label").alias("pos", "agent_label"))
             .where(F.col("agent_label").isNotNull())
             .dropDuplicates(["id", "pos"]))
     counts = rows.groupBy("work_type", "agent_label").agg(F.count(F.lit(1)).alias("mentions"))

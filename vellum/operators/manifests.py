@@ -18,8 +18,10 @@ def manifest_locations(works: DataFrame, marker: str = PRESENTATION) -> DataFram
     before copies of a work are dropped, so the deduplicating shuffle carries
     only the few matching locations, never whole records.
     """
-    items = works.select("id", F.posexplode("items").alias("item_pos", "item"))
-    locs = items.select("id", "item_pos", F.col("item.id").alias("item_id"),
+    # Zipping the item ids with the location lists lets the scan skip every other item field.
+    zipped = F.arrays_zip(F.col("items.id").alias("item_id"), F.col("items.locations").alias("locations"))
+    items = works.select("id", F.posexplode(zipped).alias("item_pos", "item"))
+    locs = items.select("id", "item_pos", F.col("item.item_id").alias("item_id"),
                         F.posexplode("item.locations").alias("location_pos", "loc"))
     found = (locs.where(F.col("loc.url").contains(marker))
              .select("id", "item_pos", "location_pos", "item_id", F.col("loc.url").alias("url")))

@@ -122,8 +122,11 @@ def normalize_tables(works: DataFrame, key: str = "id") -> dict[str, DataFrame]:
 
 def item_locations(works: DataFrame) -> DataFrame:
     """One row per item location with its item and position keys and the common scalar fields."""
-    items = works.select("id", F.posexplode("items").alias("item_pos", "item")).where(F.col("item").isNotNull())
-    locs = items.select("id", "item_pos", F.col("item.id").alias("item_id"),
+    # Item ids zipped with location lists: the scan skips every other item field.  A NULL
+    # item has NULL locations, so it still gives no row.
+    zipped = F.arrays_zip(F.col("items.id").alias("item_id"), F.col("items.locations").alias("locations"))
+    items = works.select("id", F.posexplode(zipped).alias("item_pos", "item"))
+    locs = items.select("id", "item_pos", F.col("item.item_id").alias("item_id"),
                         F.posexplode("item.locations").alias("location_pos", "loc")).where(F.col("loc").isNotNull())
     out = locs.select(
         "id", F.col("item_pos").cast("int"), F.col("location_pos").cast("int"), "item_id",

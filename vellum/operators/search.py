@@ -55,10 +55,9 @@ def text_values() -> Column:
 
 def search_documents(works: DataFrame) -> DataFrame:
     """One search document per work: filterable ids, facet values and searchable text."""
-    identifiers = F.concat(_list(F.col("identifiers.value")),
-                           _flat(F.transform(F.col("items"), lambda i: i["identifiers"]["value"])),
+    identifiers = F.concat(_list(F.col("identifiers.value")), _nested(F.col("items.identifiers"), "value"),
                            _list(F.col("images.id")))
-    licenses = _flat(F.transform(F.col("items"), lambda i: i["locations"]["license"]["id"]))
+    licenses = _nested(F.col("items.locations"), "license", "id")
     docs = spread(works).select(
         "id", F.col("workType.id").alias("work_type_id"),
         _clean_set(_list(F.col("availabilities.id"))).alias("availability_ids"),
@@ -74,6 +73,17 @@ def search_documents(works: DataFrame) -> DataFrame:
     return docs.dropDuplicates(["id"])
 
 
+def _nested(lists: Column, *fields: str) -> Column:
+    """A field of every element of a list of lists given by a dot path (``items.locations``).
+
+    The inner lists are flattened first, so the scan reads only the fields named here.
+    """
+    flat = _flat(lists)
+    for f in fields:
+        flat = flat[f]
+    return F.coalesce(flat, F.array())
+
+
 def _pairs(ids: Column, labels: Column) -> Column:
     return F.arrays_zip(ids.alias("id"), labels.alias("label"))
 
@@ -81,8 +91,8 @@ def _pairs(ids: Column, labels: Column) -> Column:
 def facet_values() -> Column:
     """``array<struct<facet, id, label>>`` of every facet value of a record."""
     years = F.transform(production_years(), lambda y: y.cast("string"))
-    lic_ids = _flat(F.transform(F.col("items"), lambda i: i["locations"]["license"]["id"]))
-    lic_labels = _flat(F.transform(F.col("items"), lambda i: i["locations"]["license"]["label"]))
+    lic_ids = _nested(F.col("items.locations"), "license", "id")
+    lic_labels = _nested(F.col("items.locations"), "license", "label")
     facets = {
         "availabilities": _pairs(_list(F.col("availabilities.id")), _list(F.col("availabilities.label"))),
         "contributors": _pairs(_list(F.col("contributors.agent.id")), _list(F.col("contributors.agent.label"))),
@@ -157,7 +167,7 @@ def lookup_identifiers(values: DataFrame, works: DataFrame) -> DataFrame:
     lookups = (values.select(F.col(values.columns[0]).alias("lookup_value")).where(F.col("lookup_value").isNotNull())
                .distinct().withColumn("k", normalized(F.col("lookup_value"))))
     kinds = {"work": F.col("identifiers.value"),
-             "item": _flat(F.transform(F.col("items"), lambda i: i["identifiers"]["value"])),
+             "item": _nested(F.col("items.identifiers"), "value"),
              "image": F.col("images.id")}
     keys = F.concat(*[F.transform(_list(v), _tag_kind(kind)) for kind, v in kinds.items()])
     side = (works.select(F.col("id").alias("work_id"), F.explode(keys).alias("e"))
