@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vellum.operators import flatten as FL, nested as N
+from vellum.operators import filters as FI, flatten as FL, nested as N
 from vellum.operators.common import ranked
 from vellum.session import table_name, work_location
 from vellum.sources import csv_export
@@ -23,15 +23,14 @@ def square_images(spark: SparkSession, root: str, ratio: float = 1.0) -> DataFra
 
 
 def filter_text_length(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
-    w = works(spark, root)
-    return w.where(F.length("description") > n).select("id", "description").dropDuplicates(["id"])
+    w = works(spark, root).select("id", "description")
+    return FI.filter_text_length(w, {"description": n}).dropDuplicates(["id"])
 
 
 def keyed_sample(df, fraction: float, key: str = "id"):
     """Rows whose key hashes below ``fraction``: the first 8 hex digits of MD5, read as an unsigned
     integer and divided by 2^32.  The choice depends only on the key, never on partitioning or run."""
-    h = F.conv(F.substring(F.md5(F.col(key).cast("string")), 1, 8), 16, 10).cast("bigint")
-    return df.where(h / F.lit(float(2 ** 32)) < F.lit(float(fraction)))
+    return FI.sample_rows(df, fraction, key=key)
 
 
 def sample_works_keyed(spark: SparkSession, root: str, fraction: float = 0.01) -> DataFrame:
@@ -40,10 +39,7 @@ def sample_works_keyed(spark: SparkSession, root: str, fraction: float = 0.01) -
 
 def distinct_values(spark: SparkSession, root: str) -> DataFrame:
     w = works(spark, root)
-    parts = [w.select(F.lit("type").alias("path"), F.col("type").alias("value")),
-             w.select(F.lit("availabilities.id").alias("path"), F.explode("availabilities.id").alias("value")),
-             w.select(F.lit("genres.label").alias("path"), F.explode("genres.label").alias("value"))]
-    return reduce(DataFrame.unionByName, parts).where(F.col("value").isNotNull()).distinct()
+    return reduce(DataFrame.unionByName, [FI.distinct_values(w, p) for p in ("type", "availabilities.id", "genres.label")])
 
 
 def preview_rows(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
