@@ -114,13 +114,11 @@ def normalize_tables(spark: SparkSession, root: str) -> DataFrame:
     """Write every table of the entity model as Parquet and return ``(table_name, path, rows, columns)``."""
     base = work_location(spark, "normalize_tables", root)
     tables = N.normalize_tables(works(spark, root))
-    summary = []
-    for name, df in tables.items():
-        path = f"{base}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        summary.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), F.lit(path).alias("path"), "rows",
-            F.lit(",".join(df.columns)).alias("columns")))
+    csv_export.run_concurrently([lambda n=name, d=df: d.write.mode("overwrite").parquet(f"{base}/{n}")
+                                 for name, df in tables.items()])
+    summary = [spark.read.parquet(f"{base}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(name).alias("table_name"), F.lit(f"{base}/{name}").alias("path"), "rows",
+        F.lit(",".join(df.columns)).alias("columns")) for name, df in tables.items()]
     return reduce(DataFrame.unionByName, summary)
 
 

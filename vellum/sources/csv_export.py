@@ -2,8 +2,19 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
+# Jobs submitted at once when writing many small tables; each still runs on the whole cluster.
+CONCURRENT_WRITES = 8
+
+
+def run_concurrently(actions, workers: int = CONCURRENT_WRITES) -> list:
+    """Run independent Spark actions from a few threads so small jobs overlap instead of queueing."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return [f.result() for f in [pool.submit(a) for a in actions]]
+
 
 def _finished(spark: SparkSession, folder: str) -> bool:
     """True when ``folder`` holds a committed Spark write (its ``_SUCCESS`` marker)."""
@@ -20,12 +31,11 @@ def export_tables_csv(spark: SparkSession, tables: dict[str, DataFrame], folder:
     export stopped part-way resumes where it stopped.  Returns
     ``(table_name, path, skipped)`` per table.
     """
-    done = []
-    for name, df in tables.items():
+    def export(name: str, df: DataFrame) -> tuple[str, str, bool]:
         path = f"{folder}/{name}"
         if _finished(spark, path):
-            done.append((name, path, True))
-            continue
+            return name, path, True
         df.write.mode("overwrite").option("header", True).csv(path)
-        done.append((name, path, False))
-    return done
+        return name, path, False
+
+    return run_concurrently([lambda n=name, d=df: export(n, d) for name, df in tables.items()])
