@@ -1,7 +1,6 @@
 """Worked examples and edge cases of the catalogue operators, on small rows built here."""
 
 import datetime
-import math
 import os
 
 import pytest

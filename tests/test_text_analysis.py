@@ -1,7 +1,6 @@
 """Text analysis checked against worked examples and against plain-Python versions of the same rules."""
 
 import math
-import os
 import re
 
 import pytest

@@ -89,7 +89,7 @@ def _elements(df: DataFrame, steps: tuple) -> tuple[DataFrame, list[str]]:
     return cur, keys
 
 
-def _container_rows(df: DataFrame, tag: str, pick) -> DataFrame:
+def _container_rows(df: DataFrame, pick) -> DataFrame:
     """Union over containers of ``pick(path, column, type)`` pairs, each container deduplicated on its keys."""
     parts = []
     for cpath, steps, etype in containers(df.schema):
@@ -120,7 +120,7 @@ def path_values(df: DataFrame) -> DataFrame:
             return None
         return F.struct(F.lit(path).alias("path"), col.cast("string").alias("value"))
 
-    return _container_rows(df, "value", pick)
+    return _container_rows(df, pick)
 
 
 def _leaf_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -168,7 +168,7 @@ def array_profile(df: DataFrame) -> DataFrame:
             return None
         return F.struct(F.lit(path).alias("path"), F.when(col.isNotNull(), F.size(col)).cast("int").alias("size"))
 
-    rows = _container_rows(df, "size", pick)
+    rows = _container_rows(df, pick)
     stats = rows.groupBy("path").agg(
         F.count_if(F.col("size").isNull()).alias("nulls"), F.count_if(F.col("size") == 0).alias("empties"),
         F.coalesce(F.sum("size"), F.lit(0)).alias("elements"), F.min("size").alias("min_size"),
