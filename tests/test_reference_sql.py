@@ -28,6 +28,8 @@ CASES = {
     "preview_rows": (records.preview_rows, records.PREVIEW_ROWS_SQL),
     "top_k_longest_descriptions": (records.top_k_longest_descriptions, records.TOP_K_LONGEST_DESCRIPTIONS_SQL),
     "flatten_text": (records.flatten_text, records.FLATTEN_TEXT_SQL),
+    "flatten_text_compact": (records.flatten_text_compact, records.FLATTEN_TEXT_COMPACT_SQL),
+    "flatten_text_labelled": (records.flatten_text_labelled, records.FLATTEN_TEXT_LABELLED_SQL),
     "contributor_rows": (records.contributor_rows, records.CONTRIBUTOR_ROWS_SQL),
     "note_content_rows": (records.note_content_rows, records.NOTE_CONTENT_ROWS_SQL),
     "subject_concept_rows": (records.subject_concept_rows, records.SUBJECT_CONCEPT_ROWS_SQL),

@@ -275,3 +275,38 @@ COLLECTION_DESCENDANT_COUNTS_SQL = _ancestor_levels_sql(8) + """
 SELECT partof_id AS collection_id, count(DISTINCT record_id) AS descendants,
        count(DISTINCT record_id) FILTER (WHERE depth = 1) AS direct_children, max(depth)::INTEGER AS max_depth
 FROM a WHERE partof_id IS NOT NULL GROUP BY partof_id"""
+
+
+def _joined_sql(values: str) -> str:
+    return f"array_to_string(list_filter({values}, lambda x: x IS NOT NULL), '; ')"
+
+
+def _listed_sql(lst: str, values: str) -> str:
+    return f"CASE WHEN len({lst}) > 0 THEN {_joined_sql(values)} END"
+
+
+FLATTEN_TEXT_COMPACT_SQL = f"""
+WITH w AS (SELECT DISTINCT ON (id) * FROM works)
+SELECT id, title, description, physicalDescription, referenceNumber, lettering,
+  {_listed_sql('alternativeTitles', 'alternativeTitles')} AS alternativeTitles,
+  {_listed_sql('notes', "flatten(list_filter(list_transform(notes, lambda n: n.contents), lambda c: c IS NOT NULL))")}
+    AS note_contents,
+  {_listed_sql('subjects', 'list_transform(subjects, lambda s: s.label)')} AS subject_labels,
+  {_listed_sql('genres', 'list_transform(genres, lambda s: s.label)')} AS genre_labels,
+  {_listed_sql('contributors', 'list_transform(contributors, lambda c: c.agent.label)')} AS contributor_labels,
+  workType.label AS work_type, type
+FROM w"""
+
+FLATTEN_TEXT_LABELLED_SQL = f"""
+WITH w AS (SELECT DISTINCT ON (id) * FROM works)
+SELECT id, title, description, physicalDescription, lettering, referenceNumber,
+  {_listed_sql('alternativeTitles', 'alternativeTitles')} AS alternativeTitles,
+  {_listed_sql('notes', "list_transform(notes, lambda n: n.noteType.label || ': ' || array_to_string(list_filter(n.contents, lambda x: x IS NOT NULL), ' '))")}
+    AS notes,
+  {_listed_sql('subjects', 'list_transform(subjects, lambda s: s.label)')} AS subjects,
+  {_listed_sql('genres', 'list_transform(genres, lambda s: s.label)')} AS genres,
+  {_listed_sql('contributors', 'list_transform(contributors, lambda c: c.agent.label)')} AS contributors,
+  {_listed_sql('languages', 'list_transform(languages, lambda s: s.label)')} AS languages,
+  {_listed_sql('production', 'list_transform(production, lambda s: s.label)')} AS production,
+  workType.label AS workType
+FROM w"""
