@@ -140,3 +140,67 @@ REFERENCE_CASES = {
     "top_contributors_per_work_type": (top_contributors_per_work_type, TOP_CONTRIBUTORS_PER_WORK_TYPE_SQL),
     "filter_by_facets": (filter_by_facets, FILTER_BY_FACETS_SQL),
 }
+
+_WS_CLASS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
+
+
+def _nn(lst: str) -> str:
+    return f"list_filter(coalesce({lst}, []), lambda x: x IS NOT NULL)"
+
+
+_YEARS_TEXT = ("list_transform(list_filter(flatten(list_transform(coalesce(production, []), lambda p: "
+               "coalesce(list_transform(p.dates, lambda d: regexp_extract(d.label, '[0-9]{4}')), []))), "
+               "lambda s: s IS NOT NULL AND s <> ''), lambda s: s::INTEGER::VARCHAR)")
+
+FACET_COUNTS_SQL = f"""
+WITH w AS (SELECT DISTINCT ON (id) * FROM works),
+f AS (
+  SELECT id, 'availabilities' AS facet, unnest(list_transform(coalesce(availabilities, []),
+         lambda a: {{'id': a.id, 'label': a.label}})) AS v FROM w
+  UNION ALL SELECT id, 'contributors', unnest(list_transform(coalesce(contributors, []),
+         lambda c: {{'id': c.agent.id, 'label': c.agent.label}})) FROM w
+  UNION ALL SELECT id, 'genres', unnest(list_transform(coalesce(genres, []), lambda g: {{'id': g.label, 'label': g.label}})) FROM w
+  UNION ALL SELECT id, 'licenses', unnest(flatten(list_transform(coalesce(items, []), lambda i: coalesce(
+         list_transform(i.locations, lambda l: {{'id': l.license.id, 'label': l.license.label}}), [])))) FROM w
+  UNION ALL SELECT id, 'languages', unnest(list_transform(coalesce(languages, []),
+         lambda a: {{'id': a.id, 'label': a.label}})) FROM w
+  UNION ALL SELECT id, 'production_years', unnest(list_transform({_YEARS_TEXT}, lambda y: {{'id': y, 'label': y}})) FROM w
+  UNION ALL SELECT id, 'subjects', unnest(list_transform(coalesce(subjects, []), lambda s: {{'id': s.id, 'label': s.label}})) FROM w
+  UNION ALL SELECT id, 'work_types', {{'id': workType.id, 'label': workType.label}} FROM w)
+SELECT facet, v.id AS id, v.label AS label, count(DISTINCT id) AS works FROM f WHERE v.id IS NOT NULL
+GROUP BY facet, v.id, v.label"""
+
+_TEXT_VALUES = ("list_concat([title], coalesce(alternativeTitles, []), [description], [physicalDescription], [edition], "
+                "[lettering], flatten(list_transform(coalesce(notes, []), lambda n: coalesce(n.contents, []))), "
+                "list_transform(coalesce(partOf, []), lambda p: p.title), "
+                "list_transform(coalesce(production, []), lambda p: p.label), "
+                "list_transform(coalesce(languages, []), lambda p: p.label), "
+                "list_transform(coalesce(contributors, []), lambda c: c.agent.label), "
+                "flatten(list_transform(coalesce(genres, []), lambda g: coalesce(list_transform(g.concepts, lambda c: c.label), []))), "
+                "flatten(list_transform(coalesce(subjects, []), lambda g: coalesce(list_transform(g.concepts, lambda c: c.label), []))))")
+
+MATCH_KEYWORDS_SQL = f"""
+WITH w AS (SELECT DISTINCT ON (id) * FROM works),
+t AS (SELECT id, list_filter(flatten(list_transform(list_filter({_TEXT_VALUES}, lambda v: v IS NOT NULL),
+          lambda v: regexp_split_to_array(lower(v), '[^a-zA-Z0-9]+'))), lambda x: x <> '') AS toks FROM w)
+SELECT id, len(list_filter(toks, lambda x: x IN ('cholera', 'hospital')))::BIGINT AS hits FROM t
+WHERE list_contains(toks, 'cholera') AND list_contains(toks, 'hospital')"""
+
+LOOKUP_IDENTIFIERS_SQL = f"""
+WITH w AS (SELECT DISTINCT ON (id) * FROM works),
+k AS (SELECT id, 'work' AS matched_on, unnest(list_transform(coalesce(identifiers, []), lambda i: i.value)) AS v FROM w
+      UNION ALL SELECT id, 'item', unnest(flatten(list_transform(coalesce(items, []),
+            lambda i: coalesce(list_transform(i.identifiers, lambda x: x.value), [])))) FROM w
+      UNION ALL SELECT id, 'image', unnest(list_transform(coalesce(images, []), lambda i: i.id)) FROM w),
+kk AS (SELECT DISTINCT id, matched_on,
+              lower(regexp_replace(v, '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g')) AS key FROM k WHERE v IS NOT NULL),
+l AS (SELECT DISTINCT source_identifier AS lookup_value,
+             lower(regexp_replace(source_identifier, '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g')) AS key
+      FROM images WHERE source_identifier IS NOT NULL)
+SELECT DISTINCT l.lookup_value, kk.id AS work_id, kk.matched_on FROM l JOIN kk USING (key)"""
+
+REFERENCE_CASES.update({
+    "facet_counts": (facet_counts, FACET_COUNTS_SQL),
+    "match_keywords": (match_keywords, MATCH_KEYWORDS_SQL),
+    "lookup_identifiers": (lookup_identifiers, LOOKUP_IDENTIFIERS_SQL),
+})
