@@ -204,3 +204,27 @@ REFERENCE_CASES.update({
     "match_keywords": (match_keywords, MATCH_KEYWORDS_SQL),
     "lookup_identifiers": (lookup_identifiers, LOOKUP_IDENTIFIERS_SQL),
 })
+
+
+def _sorted_set(values: str) -> str:
+    return f"list_sort(list_distinct(list_filter({values}, lambda x: x IS NOT NULL)))"
+
+
+SEARCH_DOCUMENTS_SQL = f"""
+WITH w AS (SELECT DISTINCT ON (id) * FROM works)
+SELECT id, workType.id AS work_type_id,
+  {_sorted_set("list_transform(coalesce(availabilities, []), lambda a: a.id)")} AS availability_ids,
+  {_sorted_set("list_transform(coalesce(languages, []), lambda a: a.id)")} AS language_ids,
+  {_sorted_set("list_transform(coalesce(genres, []), lambda a: a.label)")} AS genre_labels,
+  {_sorted_set("list_transform(coalesce(subjects, []), lambda a: a.label)")} AS subject_labels,
+  {_sorted_set("list_transform(coalesce(contributors, []), lambda a: a.agent.label)")} AS agent_labels,
+  {_sorted_set("flatten(list_transform(coalesce(items, []), lambda i: coalesce(list_transform(i.locations, lambda l: l.license.id), [])))")}
+    AS license_ids,
+  {_sorted_set("list_concat(list_transform(coalesce(identifiers, []), lambda i: i.value), flatten(list_transform(coalesce(items, []), lambda i: coalesce(list_transform(i.identifiers, lambda x: x.value), []))), list_transform(coalesce(images, []), lambda i: i.id))")}
+    AS identifiers,
+  list_sort(list_distinct(list_transform({_YEARS_TEXT}, lambda y: y::INTEGER))) AS production_years,
+  list_filter({_TEXT_VALUES}, lambda v: v IS NOT NULL AND regexp_matches(v, '[^\\t\\n\\x0B\\f\\r\\x{{85}}\\p{{Z}}]'))
+    AS text
+FROM w"""
+
+REFERENCE_CASES["search_documents"] = (search_documents, SEARCH_DOCUMENTS_SQL)
