@@ -76,7 +76,8 @@ def classify_lines(lines: DataFrame, schema: StructType | None = None) -> DataFr
     parsed value, evaluated only for lines that passed the first two tests.
     """
     schema = schema or works_schema()
-    trimmed = F.trim(F.col("line"))
+    # Trim every kind of white space, not only spaces as SQL trim does.
+    trimmed = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
     staged = lines.withColumn("_v", F.try_parse_json(trimmed))
     v = F.col("_v")
     is_object = (v.isNotNull() & F.try_variant_get(v, "$", "struct<_probe:variant>").isNotNull()
