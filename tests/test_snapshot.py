@@ -65,3 +65,44 @@ def test_white_space_around_a_line_is_ignored(spark):
                                   "file string, line_no bigint, line string")
     got = {r.line_no: r.reason for r in SN.classify_lines(lines).collect()}
     assert got == {1: None, 2: "not_json", 3: "not_json"}
+
+
+def test_upsert_stores_winning_records_and_keeps_the_rest(spark, small, tmp_path):
+    works = read_table(spark, small, "works")
+    lines = read_table(spark, small, "snapshot_lines")
+    prov = {r.id: r for r in ingest.upsert(spark, works, lines, str(tmp_path)).collect()}
+    stored = spark.read.parquet(str(tmp_path / "works"))
+    assert stored.schema.simpleString() == works.schema.simpleString()
+    rows = {r.id: r for r in stored.collect()}
+    assert set(rows) == set(prov) and len(rows) == stored.count()
+    originals = {r.id: r for r in works.dropDuplicates(["id"]).collect()}
+    by_line = {(r.file, r.line_no): r.line for r in lines.collect()}
+    for i, p in prov.items():
+        if p.origin == "works":
+            assert rows[i] == originals[i]
+        else:
+            record = json.loads(by_line[(p.file, p.line_no)].strip())
+            assert rows[i].id == record["id"] and rows[i].title == record.get("title")
+            assert rows[i].duration == record.get("duration")
+
+
+def test_record_json_round_trips(spark, small):
+    from vellum.plans import manifests
+
+    works = {r.id: r.asDict(recursive=True) for r in read_table(spark, small, "works").dropDuplicates(["id"]).collect()}
+    rows = manifests.record_json(spark, small).collect()
+    assert rows
+    for r in rows:
+        assert json.loads(r.json) == json.loads(json.dumps(works[r.id], default=str))
+
+
+def test_not_found_report_is_a_csv_with_header(spark, small):
+    from vellum.plans import manifests
+    from vellum.session import work_location
+
+    rows = manifests.not_found_report(spark, small).collect()
+    folder = work_location(spark, "not_found_report", small).replace("file:", "")
+    part = [f for f in os.listdir(folder) if f.startswith("part-")][0]
+    with open(os.path.join(folder, part)) as fh:
+        assert fh.readline().strip() == "filename,url"
+    assert len(rows) == len({(r.filename, r.url) for r in rows}) > 0
