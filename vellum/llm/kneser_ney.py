@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from vellum.llm import words as W
+from vellum.llm.frequency import frequent
 from vellum.llm.storage import saved
 
 
@@ -68,20 +69,9 @@ def count_grams(texts: DataFrame, order: int, fold_case: bool) -> DataFrame:
 
 
 def collect_grams(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted n-grams with their counts, leaving out the rarest if there are more than ``most``.
-
-    The cut-off is read from a histogram over eighths of powers of two, so at most
-    ``most`` rows reach the driver whatever the size of the corpus.
-    """
+    """Sorted n-grams with their counts, leaving out the rarest if there are more than ``most``."""
     counts = saved(counts, "grams")
-    size = F.floor(F.log2(F.col("n0") + F.col("n1")) * 8)
-    least, total = 0, 0
-    for size_class, n in sorted(counts.groupBy(size.alias("s")).count().collect(), reverse=True):
-        total += n
-        if total > most:
-            least = size_class + 1
-            break
-    table = counts.where(size >= least).toArrow()
+    table = counts.where(frequent(counts, F.col("n0") + F.col("n1"), most)).toArrow()
     keys, n0, n1 = (table.column(c).to_numpy() for c in ("gram", "n0", "n1"))
     order = np.argsort(keys)
     return keys[order], n0[order], n1[order]

@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from vellum.llm import line_dedup, mixing, packing, simhash, toxicity
+from vellum.llm import (bloom_lm, line_dedup, mixing, packing, perplexity, personal_data, secret_findings, simhash,
+                        syncmers, toxicity)
 from vellum.sources.tables import read_table
 
 TOXIC_FROM = 0.3
@@ -80,3 +81,46 @@ def tokenizer_file() -> str:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of at most 1024 tokens."""
     return packing.pack(documents_of(spark, root), tokenizer_file())
+
+
+def quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Measures of each document and whether it is kept."""
+    found = perplexity.assess(documents_of(spark, root))
+    return found.select("doc_id", *perplexity.MEASURES, "base_failed", "kept", "perplexity")
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """log10 probabilities of each document under a model of the documents outside the held-out fold."""
+    documents = documents_of(spark, root).select("doc_id", "text").withColumn("held_out", hashed_fold("doc_id", 7) == 2)
+    return bloom_lm.score(documents, documents.where(~F.col("held_out")))
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of each document and of an edited text of it, and how alike they are.
+
+    The edited text has its second half replaced by the beginning of the next document.
+    """
+    rows = syncmers.with_next(documents_of(spark, root).select("doc_id", "text"))
+    chars = F.char_length("text")
+    half = F.floor(chars / 2).cast("int")
+    edited = F.concat(F.left("text", chars - half), F.left("next_text", half))
+    rows = rows.withColumn("edited", edited).withColumn("edited_anchors", syncmers.anchors(F.col("edited")))
+    return rows.select(
+        "doc_id", chars.cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        syncmers.digest(F.col("anchors")).alias("fingerprint"), syncmers.digest(F.col("edited_anchors")).alias("edited_fingerprint"),
+        syncmers.likeness(F.col("anchors"), F.col("edited_anchors")).alias("near_edited"),
+        syncmers.likeness(F.col("anchors"), F.col("next_anchors")).alias("near_next"))
+
+
+def secret_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in all documents, with their places."""
+    return secret_findings.secrets(documents_of(spark, root).select("doc_id", "text"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in each document: counts, a digest of the patterns' spans, and all spans."""
+    documents = documents_of(spark, root).select("doc_id", "text")
+    tagger = personal_data.fit(personal_data.labelled_windows(documents))
+    found = documents.select("doc_id", personal_data.personal_data(documents, tagger).alias("f"))
+    return found.select("doc_id", *(f"f.n_{kind}" for kind in personal_data.KINDS),
+                        F.sha2(F.col("f.base").cast("binary"), 256).alias("base_sha256"), "f.spans")
