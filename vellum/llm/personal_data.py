@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -96,7 +97,7 @@ def reconcile(spans: list[tuple[int, int, int, bool, bool]]) -> list[Span]:
     found = sorted({(end, start, kind) for kind, own in joined.items() for start, end, _ in own})
     ends, best, taken = [e for e, _, _ in found], [0], []
     for i, (end, start, _) in enumerate(found):
-        before = int(np.searchsorted(ends[:i], start, "right"))
+        before = bisect_right(ends, start, 0, i)
         with_it = best[before] + end - start
         taken.append(before if with_it > best[-1] else -1)
         best.append(max(with_it, best[-1]))
@@ -144,16 +145,17 @@ def find(tagger: Tagger | None, texts: list[str]) -> list[tuple[list[Span], list
     A span of the tagger counts if it passes its kind's exact check, cuts no word or number in two and
     overlaps no span of the patterns.
     """
-    def whole(text: str, a: int, b: int) -> bool:
-        return not (text[a].isalnum() and text[a - 1:a].isalnum()) and not text[b:b + 1].isalnum()
-
     base = [patterns(text) for text in texts]
     added = tagged(tagger, texts) if tagger else [[] for _ in texts]
     out = []
     for text, own, more in zip(texts, base, added):
-        new = [(a, b, k) for a, b, k in more if valid(k, text[a:b]) and whole(text, a, b)
-               and not any(a < e and s < b for s, e, _ in own)]
-        out.append((own, sorted(own + new)))
+        starts, ends = [a for a, _, _ in own], sorted(b for _, b, _ in own)
+
+        def new(a: int, b: int, kind: int) -> bool:
+            cuts = text[a].isalnum() and text[a - 1:a].isalnum() or text[b:b + 1].isalnum()
+            return not cuts and bisect_left(starts, b) == bisect_right(ends, a) and valid(kind, text[a:b])
+
+        out.append((own, sorted(own + [span for span in more if new(*span)])))
     return out
 
 
