@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window, functions as F
 from tokenizers import Tokenizer
 
@@ -17,17 +20,36 @@ from vellum.llm.storage import saved
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+# How this kind of tokenizer cuts a text before it merges bytes.
+PIECES_OF_TEXT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def merge_ranks(definition: str) -> dict[bytes, int]:
+    """The vocabulary of a byte-level BPE tokenizer as bytes, whose ids are in the order of its merges.
+
+    The file writes printable bytes as themselves and the others as characters from U+0100 on.
+    """
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+    loaded = json.loads(definition)
+    added = {token["content"] for token in loaded["added_tokens"]}
+    return {bytes(byte_of[c] for c in token): i for token, i in loaded["model"]["vocab"].items() if token not in added}
+
+
 class WordwiseEncoder:
     """Token ids of whole texts, with each distinct word encoded once.
 
     A byte-level BPE tokenizer never merges across the place where white space begins, so a
-    text is encoded piece by piece, cut before single spaces, and the ids are joined.  Where
-    white space runs on, the cut would matter, and the text is encoded whole.
+    text is encoded piece by piece, cut before single spaces, and the ids are joined.  New
+    pieces go through the tokenizer's merges directly, which gives the same ids.  Where white
+    space runs on, the cut would matter, and the tokenizer reads the text whole.
     """
 
-    def __init__(self, definition: str, room: int = 400_000):
+    def __init__(self, definition: str, room: int = 600_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.merges = tiktoken.Encoding("pieces", pat_str=PIECES_OF_TEXT, mergeable_ranks=merge_ranks(definition), special_tokens={})
         self.room, self.known = room, {}
 
     def ids(self, text: str) -> bytes:
@@ -35,22 +57,16 @@ class WordwiseEncoder:
         pieces = text.split(" ")
         if any(not b or b[0].isspace() for b in pieces[1:]) and any(not a or a[-1].isspace() for a in pieces[:-1]) \
                 or text[-1:] == " ":
-            return self._encode(text)
-        pieces = [pieces[0], *(" " + p for p in pieces[1:])]
-        known = self.known
-        try:
-            return b"".join([known[p] for p in pieces])
-        except KeyError:
-            pass
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        known, out = self.known, [array("I", self.merges.encode_ordinary(pieces[0])).tobytes()]
         if len(known) > self.room:
             known.clear()
-        new = list({p for p in pieces if p not in known})
-        for piece, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[piece] = np.array(encoded.ids, "<u4").tobytes()
-        return b"".join([known[p] for p in pieces])
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        for piece in pieces[1:]:
+            ids = known.get(piece)
+            if ids is None:
+                ids = known[piece] = array("I", self.merges.encode_ordinary(" " + piece)).tobytes()
+            out.append(ids)
+        return b"".join(out)
 
 
 _encoders: dict[int, WordwiseEncoder] = {}
