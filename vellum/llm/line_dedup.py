@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from vellum.llm import words as W
-from vellum.llm.storage import saved
+from vellum.llm.storage import saved, small_side
 
 SEGMENTS = 256
 PROBES = 4
@@ -115,7 +115,7 @@ def repeated_lines(documents: DataFrame, min_documents: int = 10, min_chars: int
               .where(F.col("n") >= min_documents))
     drop = F.when(F.col("name") == F.col("first"), F.slice("at", 2, F.greatest(F.size("at") - 1, F.lit(0)))) \
         .otherwise(F.col("at")) if keep_first else F.col("at")
-    return (found.join(common, "key").groupBy("doc_key").agg(F.flatten(F.collect_list(drop)).alias("dropped"))
+    return (found.join(small_side(saved(common, "common")), "key").groupBy("doc_key").agg(F.flatten(F.collect_list(drop)).alias("dropped"))
             .where(F.size("dropped") > 0))
 
 
@@ -130,7 +130,7 @@ def drop_repeated_lines(documents: DataFrame, **options) -> DataFrame:
     The lines that stay are joined by newlines.  A text without repeated lines is unchanged;
     a null text becomes an empty one.
     """
-    found = repeated_lines(documents, **options).select(F.col("doc_key").alias("_doc_key"), F.col("dropped").alias("_at"))
+    found = small_side(saved(repeated_lines(documents, **options), "dropped")).select(F.col("doc_key").alias("_doc_key"), F.col("dropped").alias("_at"))
     rows = documents.withColumn("_doc_key", document_key()).join(found, "_doc_key", "left")
     kept = F.array_join(F.filter(lines(F.col("text")), lambda x, i: ~F.array_contains("_at", i)), "\n")
     return (rows.withColumn("_lines", F.size(lines(F.col("text"))).cast("long"))

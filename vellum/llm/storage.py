@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vellum.session import shared_dir
 
@@ -26,3 +26,11 @@ def saved(df: DataFrame, label: str) -> DataFrame:
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
+
+
+def small_side(df: DataFrame, most_rows: int = 300_000) -> DataFrame:
+    """``df`` marked for a broadcast join if it has at most ``most_rows`` rows, otherwise as it is.
+
+    For narrow tables beside texts: the texts then stay where they are.
+    """
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
