@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from vellum.llm import (bloom_lm, line_dedup, mixing, packing, perplexity, personal_data, secret_findings, simhash,
                         syncmers, toxicity)
+from vellum.llm.storage import small_side
 from vellum.sources.tables import read_table
 
 TOXIC_FROM = 0.3
@@ -28,7 +29,7 @@ def toxicity_model(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
     """Fit on the labelled documents outside the held-out fold."""
     labels = (read_table(spark, root, "labels").select("doc_id", "toxic").where(hashed_fold("doc_id", 4) != 2)
               .dropDuplicates(["doc_id"]))
-    return toxicity.fit(documents_of(spark, root).select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit(documents_of(spark, root).select("doc_id", "text").join(small_side(labels), "doc_id"))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -56,7 +57,7 @@ def domain_model(spark: SparkSession, root: str) -> mixing.DomainModel:
     """Tell accepted documents of each language, and poor documents, by the labelled ones."""
     labels = read_table(spark, root, "labels").select("doc_id", "quality").dropDuplicates(["doc_id"])
     domain = F.when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, F.col("lang"))
-    return mixing.fit_domains(documents_of(spark, root).join(labels, "doc_id").select("text", domain.alias("domain")),
+    return mixing.fit_domains(documents_of(spark, root).join(small_side(labels), "doc_id").select("text", domain.alias("domain")),
                               list(DOMAIN_WEIGHTS))
 
 

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from vellum.llm.components import components
-from vellum.llm.storage import saved
+from vellum.llm.storage import saved, small_side
 
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 _BYTE = (np.arange(8) * 256).astype(np.int64)
@@ -107,10 +107,18 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, distance: int
 
 
 def one_of_each(documents: DataFrame, shingle_words: int = 3, distance: int = 2) -> DataFrame:
-    """``documents`` with one row for each group of near-duplicates."""
-    found = near_duplicates(documents, shingle_words, distance).where("stays")
-    kept = found.select(F.col("doc_id").alias("_kept_id"), F.col("text_key").alias("_kept_key")).distinct()
+    """``documents`` with one row for each group of near-duplicates.
+
+    Most documents stay, so the others are looked up: the narrower list.  Only rows that
+    are repeated with the same id and text are moved, to choose one of them.
+    """
+    names = saved(near_duplicates(documents, shingle_words, distance).groupBy("doc_id", "text_key").agg(
+        F.max("stays").alias("stays"), F.count("*").alias("n")).where(~F.col("stays") | (F.col("n") > 1)), "copies")
     rows = documents.withColumn("_text_key", F.xxhash64("text"))
-    return (rows.join(kept, (F.col("_text_key") == F.col("_kept_key")) & F.col("doc_id").eqNullSafe(F.col("_kept_id")),
-                      "left_semi")
-            .dropDuplicates(["_text_key", "doc_id"]).drop("_text_key"))
+
+    def listed(names: DataFrame, how: str) -> DataFrame:
+        names = small_side(names.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")))
+        return rows.join(names, (F.col("_text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")), how)
+
+    repeated = listed(names.where("stays"), "left_semi").dropDuplicates(["_text_key", "doc_id"])
+    return listed(names, "left_anti").unionByName(repeated).drop("_text_key")
