@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from vellum.functions.json_values import one_json_value
 from vellum.schema import MANIFEST_SCHEMA
 
 
@@ -83,7 +84,7 @@ def partition_counts(df: DataFrame) -> DataFrame:
 def parse_manifests(df: DataFrame, column: str = "body", schema: str = MANIFEST_SCHEMA) -> DataFrame:
     """Parse manifest bodies with ``schema`` into ``manifest`` and drop the raw text.
 
-    Bodies that are not valid JSON parse with every field NULL.  A fixed schema avoids an
+    A body that is not one valid JSON value gives NULL.  A fixed schema avoids an
     inference pass over every body; pass a wider one to keep more fields.
     """
-    return df.withColumn("manifest", F.from_json(F.col(column), schema)).drop(column)
+    return df.withColumn("manifest", one_json_value(F.col(column), schema)).drop(column)

@@ -70,17 +70,24 @@ def fetch_manifests(urls: DataFrame, fetcher=http_fetch, attempts: int = 3, time
     recomputing it would fetch again.
     """
     distinct = urls.select("url").distinct()
-    distinct = distinct.repartition(partitions, "url") if partitions else distinct
+    # A given number of partitions is kept, so a short list of URLs still spreads over the cluster.
+    distinct = distinct.repartition(partitions or urls.sparkSession.sparkContext.defaultParallelism, "url")
 
     def run(batches):
         for pdf in batches:
-            rows = [(u, *fetch_one(fetcher, u, attempts, timeout, pause)) for u in pdf["url"]]
-            yield pd.DataFrame(rows, columns=["url", "status", "http_status", "attempts", "error", "body"])
+            for at in range(0, len(pdf), 20):  # few bodies in memory at a time
+                rows = [(u, *fetch_one(fetcher, u, attempts, timeout, pause)) for u in pdf["url"][at:at + 20]]
+                yield pd.DataFrame(rows, columns=["url", "status", "http_status", "attempts", "error", "body"])
 
     fetched = distinct.mapInPandas(run, FETCH_SCHEMA)
     return urls.join(fetched, "url").withColumn("filename", manifest_filename(F.col("id"), F.col("url")))
 
 
+def exists(spark, path: str) -> bool:
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where))
+
+
 def manifest_filename(work_id, url):
     """``<work id>_<last url segment>.json``, trailing slashes ignored."""
     segment = F.regexp_extract(F.regexp_replace(url, "/+$", ""), r"[^/]*$", 0)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from vellum.functions.json_values import one_json_value
 from vellum.schema import MANIFEST_SCHEMA
 
 PRESENTATION = "/presentation/"
@@ -126,7 +127,7 @@ def canvas_count(body: Column) -> Column:
     manifests with no, NULL or empty ``sequences`` and first sequences without
     ``canvases`` give NULL; an empty canvas list gives 0.
     """
-    canvases = F.get(F.from_json(body, MANIFEST_SCHEMA)["sequences"], 0)["canvases"]
+    canvases = F.get(one_json_value(body, MANIFEST_SCHEMA)["sequences"], 0)["canvases"]
     return F.when(canvases.isNotNull(), F.size(canvases)).cast("bigint")
 
 

@@ -27,11 +27,9 @@ def count_vectors(tokens: DataFrame, vocab: DataFrame, column: str = "clean_word
 
 
 def fit_topics(vectors: DataFrame, k: int = 10, max_iter: int = 10, seed: int = 42,
-               optimizer: str = "online", subsampling_rate: float = 0.05):
-    """Latent Dirichlet allocation over count vectors (online variational Bayes by default)."""
+               optimizer: str = "em"):
+    """Latent Dirichlet allocation; expectation maximisation, the default, reads every document in each iteration."""
     lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer=optimizer, featuresCol="features")
-    if optimizer == "online":
-        lda = lda.setSubsamplingRate(subsampling_rate)
     vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return lda.fit(vectors)
@@ -52,8 +50,12 @@ def topic_terms(model, vocab: DataFrame, n: int = 10) -> DataFrame:
 
 
 def fit_word_vectors(tokens: DataFrame, size: int = 100, min_count: int = 2, seed: int = 42,
-                     partitions: int = 1, max_iter: int = 1, column: str = "clean_words"):
-    """Word2Vec over each document's clean words; ``partitions`` trades accuracy for parallelism."""
+                     partitions: int | None = None, max_iter: int = 3, column: str = "clean_words"):
+    """Word2Vec over each document's clean words, on as many partitions as the cluster runs at once.
+
+    The parts' vectors are averaged after each of ``max_iter`` passes, so more parts want more passes.
+    """
+    partitions = partitions or tokens.sparkSession.sparkContext.defaultParallelism
     w2v = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, numPartitions=partitions,
                    maxIter=max_iter, inputCol=column, outputCol="_unused")
     return w2v.fit(tokens.select(column))

@@ -116,8 +116,12 @@ def unnest_path(df: DataFrame, path: str, key: str = "id") -> DataFrame:
 
 
 def normalize_tables(works: DataFrame, key: str = "id") -> dict[str, DataFrame]:
-    """The entity model: one DataFrame per table, each with its own and parent keys."""
-    return {name: unnest_path(works, path, key) for name, path in ENTITY_TABLES}
+    """The entity model: one DataFrame per table, each with its own and parent keys.
+
+    ``PartOf`` holds the ancestors of every level, each with the path of its parent.
+    """
+    tables = {name: unnest_path(works, path, key) for name, path in ENTITY_TABLES}
+    return tables | {"PartOf": ancestor_rows(works, fields=lambda n: [n["type"].alias("type"), *_relation_fields(n)])}
 
 
 def item_locations(works: DataFrame) -> DataFrame:
@@ -175,10 +179,10 @@ def _relation_fields(node: Column) -> list[Column]:
             node["totalParts"].alias("total_parts"), node["totalDescendentParts"].alias("total_descendent_parts")]
 
 
-def _ancestor_row(depth: int):
+def _ancestor_row(depth: int, fields):
     def row(e: Column) -> Column:
         return F.struct(F.lit(depth).alias("depth"), e["path"].alias("path"), e["parent"].alias("parent_path"),
-                        e["node"]["id"].alias("partof_id"), *_relation_fields(e["node"]))
+                        e["node"]["id"].alias("partof_id"), *fields(e["node"]))
     return row
 
 
@@ -188,7 +192,7 @@ def _edge(relation: str):
     return edge
 
 
-def ancestor_rows(works: DataFrame, column: str = "partOf") -> DataFrame:
+def ancestor_rows(works: DataFrame, column: str = "partOf", fields=_relation_fields) -> DataFrame:
     """Every ancestor at any depth of the recursive ``partOf`` list, in one pass over the records.
 
     Each level is built from the one above with array functions, so the
@@ -203,7 +207,7 @@ def ancestor_rows(works: DataFrame, column: str = "partOf") -> DataFrame:
         lambda e: e["node"].isNotNull())
     depth = 1
     while True:
-        levels.append(F.transform(frontier, _ancestor_row(depth)))
+        levels.append(F.transform(frontier, _ancestor_row(depth, fields)))
         element = dtype.elementType
         if column not in element.fieldNames():
             break
@@ -215,8 +219,7 @@ def ancestor_rows(works: DataFrame, column: str = "partOf") -> DataFrame:
         depth += 1
     every = F.concat(*levels) if len(levels) > 1 else levels[0]
     rows = works.select(F.col("id").alias("record_id"), F.explode(every).alias("a"))
-    out = rows.select("record_id", F.col("a.depth").cast("int").alias("depth"), "a.path", "a.parent_path",
-                      "a.partof_id", "a.reference_number", "a.title", "a.total_parts", "a.total_descendent_parts")
+    out = rows.select("record_id", "a.*").withColumn("depth", F.col("depth").cast("int"))
     return out.dropDuplicates(["record_id", "path"])
 
 
@@ -268,3 +271,22 @@ def works_per_prefix(prefixes: DataFrame) -> DataFrame:
 
 def union_all(frames) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
+
+
+def ancestor_title_paths(ancestors: DataFrame, works: DataFrame) -> DataFrame:
+    """``(id, path, titles, collection_ids)``: each way from a record up to a top collection, that one first.
+
+    ``ancestors`` are the rows of :func:`ancestor_rows`.  A top collection is one that is no
+    row's parent; the ancestors on its way are those whose path begins its own.  A record without
+    ancestors has one row with an empty path.  Copies of a record count once.
+    """
+    own = ancestors.groupBy("record_id").agg(F.collect_list(F.struct("path", "parent_path", "depth", "title", "partof_id")).alias("all"))
+    tops = F.filter("all", lambda e: ~F.exists("all", lambda c: c["parent_path"].eqNullSafe(e["path"])))
+    ways = own.select("record_id", "all", F.explode(tops).alias("top"))
+    way = F.reverse(F.array_sort(F.transform(F.filter("all", lambda e: F.startswith(F.concat(F.col("top.path"), F.lit(".")), F.concat(e["path"], F.lit(".")))),
+                                             lambda e: F.struct(e["depth"].alias("depth"), e["title"].alias("title"), e["partof_id"].alias("id")))))
+    found = ways.select("record_id", F.col("top.path").alias("path"), way.alias("way"))
+    none = F.array().cast("array<string>")
+    return (works.select("id").distinct().join(found, F.col("id") == F.col("record_id"), "left")
+            .select("id", F.coalesce("path", F.lit("")).alias("path"), F.coalesce("way.title", none).alias("titles"),
+                    F.coalesce("way.id", none).alias("collection_ids")))

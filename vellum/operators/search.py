@@ -123,6 +123,11 @@ def facet_counts(works: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("works")))
 
 
+def facet_counts_filtered(works: DataFrame, languages: list[str]) -> DataFrame:
+    """Facet counts within the works that have one of ``languages``, as after a click on a search page."""
+    return facet_counts(works.where(any_in(F.col("languages.id"), languages)))
+
+
 def any_in(values: Column, allowed: list) -> Column:
     return F.coalesce(F.exists(values, lambda v: v.isin(allowed)), F.lit(False))
 

@@ -57,6 +57,11 @@ def facet_counts(spark: SparkSession, root: str) -> DataFrame:
     return Q.facet_counts(works(spark, root))
 
 
+def facet_counts_filtered(spark: SparkSession, root: str) -> DataFrame:
+    """Facet counts within the French works."""
+    return Q.facet_counts_filtered(works(spark, root), ["fre"])
+
+
 def filter_by_facets(spark: SparkSession, root: str) -> DataFrame:
     return Q.filter_by_facets(works(spark, root), availabilities=["online"], languages=["fre", "ger"],
                               work_types=["a", "h", "k"], years=(1800, 1899))

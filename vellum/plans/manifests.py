@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vellum.operators import harvest as H, manifests as M
 from vellum.session import work_location
+from vellum.sources.csv_export import EXACT_CSV
 from vellum.sources.tables import read_table
 
 
@@ -53,8 +54,8 @@ def not_found_report(spark: SparkSession, root: str) -> DataFrame:
     """Write the 404 list as CSV with a header and return it as read back from the files."""
     rows = M.not_found(M.fetch_state(read_table(spark, root, "fetch_log")))
     folder = work_location(spark, "not_found_report", root)
-    rows.coalesce(1).write.mode("overwrite").option("header", True).csv(folder)
-    return spark.read.schema("filename string, url string").option("header", True).csv(folder)
+    rows.write.mode("overwrite").options(**EXACT_CSV).csv(folder)
+    return spark.read.schema("filename string, url string").options(**EXACT_CSV).csv(folder)
 
 
 def read_manifest_files(spark: SparkSession, root: str) -> DataFrame:
@@ -81,20 +82,26 @@ def record_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def harvest(spark: SparkSession, urls: DataFrame, folder: str, fetcher=H.http_fetch, run: int = 1,
-            attempts: int = 3, timeout: float = 10.0, pause: float = 1.0, partitions: int | None = None) -> DataFrame:
-    """Fetch ``urls``, write one file per manifest under ``folder/files`` and the log under ``folder/log``.
-
-    The fetched rows are written to the log once; files are written from the
-    log, so no manifest is downloaded twice.  Returns the log as read back.
+            attempts: int = 3, timeout: float = 10.0, pause: float = 1.0, partitions: int | None = None,
+            batch_rows: int = 50_000) -> DataFrame:
+    """Fetch ``urls``, write one file per manifest under ``folder/files`` and add to the log under ``folder/log``.
+
+    About ``batch_rows`` URLs are fetched at a time.  Each batch is logged once and its files are
+    written from the log, so no manifest is downloaded twice.  A harvest that was stopped goes on after
+    its last logged batch when it is called again with the same ``run`` and ``urls``, and writes
+    that batch's files again.  Other runs add to the log.  Returns the log of this run.
     """
-    fetched = H.fetch_manifests(urls, fetcher, attempts, timeout, pause, partitions)
-    log = fetched.select(F.col("id").alias("work_id"), "item_id", "url", "filename", F.lit(run).alias("run"),
-                         "status", "http_status", "attempts", "error", F.current_timestamp().alias("fetched_at"),
-                         "body")
-    log.write.mode("overwrite").parquet(f"{folder}/log")
-    written = spark.read.parquet(f"{folder}/log")
-    H.write_manifest_files(written, f"{folder}/files").write.format("noop").mode("overwrite").save()
-    return written.drop("body")
+    batches = 1 + urls.count() // batch_rows
+    for batch in range(batches):
+        path = f"{folder}/log/run={run}/batch={batch}"
+        if not H.exists(spark, f"{path}/_SUCCESS"):
+            rows = urls.where(F.pmod(F.xxhash64("url"), F.lit(batches)) == batch)
+            fetched = H.fetch_manifests(rows, fetcher, attempts, timeout, pause, partitions)
+            fetched.select(F.col("id").alias("work_id"), "item_id", "url", "filename", "status", "http_status", "attempts",
+                           "error", F.current_timestamp().alias("fetched_at"), "body").write.mode("overwrite").parquet(path)
+        H.write_manifest_files(spark.read.parquet(path), f"{folder}/files").write.format("noop").mode("overwrite").save()
+    log = spark.read.parquet(f"{folder}/log").where(F.col("run") == run)
+    return log.select("work_id", "item_id", "url", "filename", "run", "status", "http_status", "attempts", "error", "fetched_at")
 
 
 def latest_failures(log: DataFrame) -> DataFrame:

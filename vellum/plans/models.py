@@ -35,27 +35,27 @@ def embedding_tokens(spark: SparkSession, root: str) -> DataFrame:
     return tokens.where(F.size("clean_words") > 0).select("id", "clean_words")
 
 
-def embeddings(spark: SparkSession, root: str, partitions: int = 1) -> DataFrame:
-    """Document vectors, written once to the shared folder so later steps do not retrain."""
+def embeddings(spark: SparkSession, root: str, job: str, partitions: int | None = None) -> DataFrame:
+    """Document vectors, written once to the folder of ``job`` so later steps do not retrain."""
     from vellum.session import work_location
 
     tokens = embedding_tokens(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
     model = MD.fit_word_vectors(tokens, size=100, min_count=2, seed=SEED, partitions=partitions)
-    folder = work_location(spark, "document_embeddings", root)
+    folder = work_location(spark, job, root)
     MD.document_vectors(tokens, model, 100).write.mode("overwrite").parquet(folder)
     tokens.unpersist()
     return spark.read.parquet(folder)
 
 
 def document_embeddings(spark: SparkSession, root: str) -> DataFrame:
-    return embeddings(spark, root)
+    return embeddings(spark, root, "document_embeddings")
 
 
 def cluster_documents(spark: SparkSession, root: str) -> DataFrame:
-    return MD.cluster_vectors(embeddings(spark, root), k=5, seed=SEED, max_iter=20)
+    return MD.cluster_vectors(embeddings(spark, root, "cluster_documents"), k=5, seed=SEED, max_iter=20)
 
 
 def project_2d(spark: SparkSession, root: str) -> DataFrame:
-    vectors = embeddings(spark, root)
+    vectors = embeddings(spark, root, "project_2d")
     clusters = MD.cluster_vectors(vectors, k=5, seed=SEED, max_iter=20)
     return MD.project_2d(vectors).join(clusters, "id").select("id", "x", "y", "cluster")

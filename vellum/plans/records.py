@@ -94,6 +94,10 @@ def ancestor_rows(spark: SparkSession, root: str) -> DataFrame:
     return N.ancestor_rows(works(spark, root))
 
 
+def ancestor_title_paths(spark: SparkSession, root: str) -> DataFrame:
+    return N.ancestor_title_paths(N.ancestor_rows(works(spark, root)), works(spark, root))
+
+
 def related_edges(spark: SparkSession, root: str) -> DataFrame:
     return N.related_edges(works(spark, root))
 
@@ -124,7 +128,7 @@ def normalize_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def export_tables_csv(spark: SparkSession, root: str) -> DataFrame:
     """Export the entity model as CSV folders with headers, resuming past finished tables."""
-    base = work_location(spark, "export_tables_csv", root)
+    base = work_location(spark, "export_tables_csv", root, csv_export.version(spark, f"{root.rstrip('/')}/works.parquet"))
     results = csv_export.export_tables_csv(spark, N.normalize_tables(works(spark, root)), base)
     return spark.createDataFrame(results, "table_name string, path string, skipped boolean")
 

@@ -16,6 +16,18 @@ def run_concurrently(actions, workers: int = CONCURRENT_WRITES) -> list:
         return [f.result() for f in [pool.submit(a) for a in actions]]
 
 
+# Strings come back exactly: spaces at the edges, quotes, backslashes and line breaks included.
+EXACT_CSV = {"header": True, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False,
+             "ignoreTrailingWhiteSpace": False}
+
+
+def version(spark: SparkSession, path: str) -> str:
+    """A text that changes when the files of a table do."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(where)
+    return ",".join(sorted(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}" for f in files))
+
+
 def _finished(spark: SparkSession, folder: str) -> bool:
     """True when ``folder`` holds a committed Spark write (its ``_SUCCESS`` marker)."""
     jvm = spark.sparkContext._jvm
@@ -35,7 +47,7 @@ def export_tables_csv(spark: SparkSession, tables: dict[str, DataFrame], folder:
         path = f"{folder}/{name}"
         if _finished(spark, path):
             return name, path, True
-        df.write.mode("overwrite").option("header", True).csv(path)
+        df.write.mode("overwrite").options(**EXACT_CSV).csv(path)
         return name, path, False
 
     return run_concurrently([lambda n=name, d=df: export(n, d) for name, df in tables.items()])

@@ -78,10 +78,15 @@ def classify_lines(lines: DataFrame, schema: StructType | None = None) -> DataFr
     schema = schema or works_schema()
     # Trim every kind of white space, not only spaces as SQL trim does.
     trimmed = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
-    staged = lines.withColumn("_v", F.try_parse_json(trimmed))
+    # A line is read as the only element of a list: anything behind its object gives no list or a longer one.
+    # An object that repeats a key is still one object; its last value counts.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    listed = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]")))
+    staged = lines.withColumn("line", trimmed).withColumn("_list", listed)
+    alone = F.try_variant_get("_list", "$[1]", "variant").isNull()
+    staged = staged.withColumn("_v", F.when(alone, F.try_variant_get("_list", "$[0]", "variant")))
     v = F.col("_v")
-    is_object = (v.isNotNull() & F.try_variant_get(v, "$", "struct<_probe:variant>").isNotNull()
-                 & trimmed.endswith("}"))
+    is_object = v.isNotNull() & F.try_variant_get(v, "$", "struct<_probe:variant>").isNotNull()
     id_ok = ((F.schema_of_variant(F.variant_get(v, "$.id", "variant")) == "STRING")
              & F.regexp_like(F.variant_get(v, "$.id", "string"), F.lit(r"(?U)\S")))
     reason = (F.when(~F.coalesce(is_object, F.lit(False)), "not_json")

@@ -14,17 +14,14 @@ def utc_day(ts) -> F.Column:
     return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), wall_clock))
 
 
-def daily_outcomes(log: DataFrame, dedupe_window_ids: int = 1_000_000) -> DataFrame:
-    """``(run, day, rows, ok, not_found, failed)`` over a log stream read in ``log_id`` order.
+def daily_outcomes(log: DataFrame) -> DataFrame:
+    """``(run, day, rows, ok, not_found, failed)`` over a log stream.
 
-    Rows repeated under one ``log_id`` are dropped by a deduplication whose
-    state only spans the last ``dedupe_window_ids`` log ids (a watermark on
-    the log order), so it stays bounded.  Counts are kept per (run, UTC day)
-    with no event-time watermark: a late row still updates its own day.
+    A row repeated under its ``log_id`` counts once and a late row still updates its own day,
+    however late either comes: there is no watermark, and every ``log_id`` stays in the
+    state, which :func:`fetch_audit_stream` keeps on disk.
     """
-    ordered = log.withColumn("_order", F.timestamp_seconds("log_id")) \
-        .withWatermark("_order", f"{dedupe_window_ids} seconds")
-    unique = ordered.dropDuplicates(["log_id", "_order"])
+    unique = log.dropDuplicates(["log_id"])
     day = utc_day(F.col("fetched_at"))
     return unique.groupBy("run", day.alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -40,6 +37,8 @@ def fetch_audit_stream(spark: SparkSession, folder: str, table: str, checkpoint:
     Each batch overwrites the small counts table from the state store, so a
     batch replayed after a restart writes the same table again.
     """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     log = (spark.readStream.schema(FETCH_LOG_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
            .parquet(folder))
 
