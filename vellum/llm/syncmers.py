@@ -70,7 +70,7 @@ def with_next(documents: DataFrame, rows_per_range: int = 4_000) -> DataFrame:
     cuts = rows.where("doc_id is not null").agg(F.percentile_approx(
         "place", [i / ranges for i in range(1, ranges)] or [0.5], 100_000).alias("c")).first()["c"] or []
     splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
-    rows = Bucketizer(splits=splits, inputCol="place", outputCol="range").transform(rows).drop("place")
+    rows = Bucketizer(splits=splits, inputCol="place", outputCol="range").transform(rows).drop("place").withColumn("range", F.col("range").cast("int"))
     name = F.struct(F.isnotnull("doc_id").alias("named"), F.col("doc_id"), F.xxhash64("text").alias("key"))
     heads = rows.groupBy("range").agg(F.max(name).alias("head"))
     above = Window.orderBy("range")
