@@ -6,7 +6,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vellum.operators import models as MD, terms
+from vellum.operators.harvest import exists
 from vellum.plans.text import VOCAB_MIN_DF, VOCAB_SIZE, field_tokens
+from vellum.session import work_location
+from vellum.sources.csv_export import version
 
 SEED = 42
 
@@ -35,27 +38,30 @@ def embedding_tokens(spark: SparkSession, root: str) -> DataFrame:
     return tokens.where(F.size("clean_words") > 0).select("id", "clean_words")
 
 
-def embeddings(spark: SparkSession, root: str, job: str, partitions: int | None = None) -> DataFrame:
-    """Document vectors, written once to the folder of ``job`` so later steps do not retrain."""
-    from vellum.session import work_location
+def embeddings(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
+    """Document vectors, trained once for each version of the catalogue.
 
-    tokens = embedding_tokens(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-    model = MD.fit_word_vectors(tokens, size=100, min_count=2, seed=SEED, partitions=partitions)
-    folder = work_location(spark, job, root)
-    MD.document_vectors(tokens, model, 100).write.mode("overwrite").parquet(folder)
-    tokens.unpersist()
+    They are kept in the shared folder under that version, so vectors, clusters and map agree, and no
+    query overwrites what another still reads.
+    """
+    folder = work_location(spark, "document_embeddings", root, version(spark, f"{root.rstrip('/')}/works.parquet"))
+    if not exists(spark, f"{folder}/_SUCCESS"):
+        tokens = embedding_tokens(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+        model = MD.fit_word_vectors(tokens, size=100, min_count=2, seed=SEED, partitions=partitions)
+        MD.document_vectors(tokens, model, 100).write.mode("overwrite").parquet(folder)
+        tokens.unpersist()
     return spark.read.parquet(folder)
 
 
 def document_embeddings(spark: SparkSession, root: str) -> DataFrame:
-    return embeddings(spark, root, "document_embeddings")
+    return embeddings(spark, root)
 
 
 def cluster_documents(spark: SparkSession, root: str) -> DataFrame:
-    return MD.cluster_vectors(embeddings(spark, root, "cluster_documents"), k=5, seed=SEED, max_iter=20)
+    return MD.cluster_vectors(embeddings(spark, root), k=5, seed=SEED, max_iter=20)
 
 
 def project_2d(spark: SparkSession, root: str) -> DataFrame:
-    vectors = embeddings(spark, root, "project_2d")
+    vectors = embeddings(spark, root)
     clusters = MD.cluster_vectors(vectors, k=5, seed=SEED, max_iter=20)
     return MD.project_2d(vectors).join(clusters, "id").select("id", "x", "y", "cluster")
