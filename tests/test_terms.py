@@ -26,8 +26,26 @@ def test_ngrams_skip_short_documents(spark):
     assert got == [["ox 1850", "1850 ray", "ray plates"], [], []]
 
 
-def test_large_stop_list_falls_back_to_join(spark):
-    docs = spark.createDataFrame([("a", ["x", "yy", "x", "zz"]), ("b", ["x"])], "id string, t array<string>")
-    stop = spark.createDataFrame([("x",)], "word string")
-    got = {r.id: r.t for r in T.remove_listed(docs, "id", "t", stop, max_inline=0).collect()}
-    assert got == {"a": ["yy", "zz"], "b": []}
+def test_listed_words_removed_in_place(spark):
+    docs = spark.createDataFrame([("a", ["x", "yy", "x", "zz", "yy"]), ("b", ["x"]), ("c", []), ("d", None)],
+                                 "id string, t array<string>")
+    stop = spark.createDataFrame([("x",), ("x",)], "word string")
+    got = {r.id: r.t for r in T.remove_listed(docs, "id", "t", stop).collect()}
+    assert got == {"a": ["yy", "zz", "yy"], "b": [], "c": [], "d": []}
+
+
+def test_words_of_every_script(spark):
+    docs = spark.createDataFrame([("w", "Café über cafe\u0301, Москва_2 - 1850")], "id string, text string")
+    stop = spark.createDataFrame([("über",)], "word string")
+    got = terms.tokenize(docs, stop, unicode=True).first()
+    assert got.filtered_words == ["café", "cafe\u0301", "москва_2", "1850"]
+    assert got.clean_words == ["café", "cafe\u0301", "москва_2"]
+
+
+def test_term_vectors_count_vocabulary_terms(spark):
+    tokens = spark.createDataFrame([("a", ["ship", "map", "ship", "rare"]), ("b", ["map"]), ("c", [])],
+                                   "id string, clean_words array<string>")
+    vocab = terms.build_vocabulary(tokens, min_df=1, size=2)
+    got = {r.id: (r.size, r.indices, r.counts) for r in terms.term_vectors(tokens, vocab).collect()}
+    # "map" and "ship" both occur twice, so byte order ranks them.
+    assert got == {"a": (2, [0, 1], [1.0, 2.0]), "b": (2, [0], [1.0]), "c": (2, [], [])}

@@ -2,6 +2,8 @@
 
 import math
 import re
+import statistics
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -188,13 +190,33 @@ def test_field_overlap_example(spark):
     assert got["b"].title_phys_similarity == pytest.approx(1.0)
 
 
-def test_readability_join_path_matches_inline(spark, small):
-    works = read_table(spark, small, "works")
-    easy = read_table(spark, small, "easy_words")
-    inline = {r.id: r for r in R.readability_scores(works, easy).collect()}
-    texts = works.select("id", "description").where(F.length("description") > 100).dropDuplicates(["id"])
-    rows = R._join_difficult(texts, "description", easy)
-    joined = {r.id: r for r in rows.select("id", *[s.alias(n) for s, n in zip(R.scores(F.col("c")), R.SCORES)]).collect()}
-    assert set(joined) == set(inline)
-    for i in inline:
-        assert [joined[i][c] for c in R.SCORES] == pytest.approx([inline[i][c] for c in R.SCORES])
+def test_readability_summary_matches_plain_python(spark, small):
+    scored = [r for r in analysis.readability_scores(spark, small).collect()
+              if r.flesch_kincaid_grade is not None and 0 <= r.flesch_kincaid_grade <= 30]
+    got = {r.score: r for r in analysis.readability_summary(spark, small).collect()}
+    assert set(got) == set(R.SCORES)
+    for name in R.SCORES:
+        values = [r[name] for r in scored if r[name] is not None]
+        want = [len(values), statistics.fmean(values), statistics.median(values), min(values), max(values)]
+        assert list(got[name])[1:] == pytest.approx(want), name
+
+
+def test_entity_counts_and_top_mentions(spark, small):
+    mentions = analysis.extract_entities(spark, small).collect()
+    by_type = Counter((m.field, m.label) for m in mentions)
+    assert {(r.field, r.label): r.mentions for r in analysis.entity_type_counts(spark, small).collect()} == by_type
+    want = []
+    for label in {m.label for m in mentions}:
+        counts = Counter(m.text for m in mentions if m.label == label)
+        ordered = sorted(counts.items(), key=lambda c: (-c[1], c[0].encode()))[:5]
+        want += [(label, k + 1, text, n) for k, (text, n) in enumerate(ordered)]
+    got = [(r.label, r["rank"], r.text, r.mentions) for r in analysis.top_entities(spark, small).collect()]
+    assert sorted(got) == sorted(want)
+
+
+def test_long_gazetteer_gives_the_same_mentions(spark, tiny):
+    texts = E.entity_texts(read_table(spark, tiny, "works"))
+    gazetteer = read_table(spark, tiny, "gazetteer")
+    looked_up = sorted(tuple(r) for r in E.extract_entities(texts, gazetteer).collect())
+    joined = sorted(tuple(r) for r in E.extract_entities(texts, gazetteer, max_inline=0).collect())
+    assert looked_up and joined == looked_up

@@ -19,9 +19,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 WHITESPACE = r"(?U)\s+"
 # Word splitter of filtered words: anything but ASCII letters, digits and '_'.
 NON_WORD_ASCII = r"[^a-zA-Z0-9_]+"
-
-# Largest word list inlined into expressions as a hash set; longer lists are joined.
-MAX_INLINE_WORDS = 50_000
+# The same for every script: combining marks stay with their letters.
+NON_WORD_UNICODE = r"[^\p{L}\p{M}\p{N}_]+"
 
 
 def whitespace_words(text: Column) -> Column:
@@ -29,20 +28,14 @@ def whitespace_words(text: Column) -> Column:
     return F.filter(F.split(text, WHITESPACE), lambda w: w != "")
 
 
-def split_filtered(text: Column, min_len: int = 2) -> Column:
-    """Lower-case and split on non-word ASCII runs, keeping pieces of ``min_len`` or more."""
-    return F.filter(F.split(F.lower(text), NON_WORD_ASCII), lambda w: F.length(w) >= min_len)
-
+def split_filtered(text: Column, min_len: int = 2, unicode: bool = False) -> Column:
+    """Lower-case and split between words, keeping pieces of ``min_len`` or more.
 
-def without_words(tokens: Column, words: list[str]) -> Column:
-    """Drop tokens listed in ``words``, keeping order and repeats.
-
-    ``isin`` over more than a handful of literals is planned as a hash-set
-    lookup, so each token costs one probe.
+    Words are runs of ASCII letters, digits and '_', or with ``unicode`` of
+    letters and digits of any script: 'café' is then one word, not 'caf'.
     """
-    if not words:
-        return tokens
-    return F.filter(tokens, lambda w: ~w.isin(words))
+    separators = NON_WORD_UNICODE if unicode else NON_WORD_ASCII
+    return F.filter(F.split(F.lower(text), separators), lambda w: F.length(w) >= min_len)
 
 
 def clean(tokens: Column, min_len: int = 3) -> Column:
@@ -63,35 +56,16 @@ def ngrams(tokens: Column, n: int) -> Column:
     return F.when(F.size(tokens) >= n, grams).otherwise(F.array().cast("array<string>"))
 
 
-def word_list(df: DataFrame, column: str = "word", max_size: int = MAX_INLINE_WORDS) -> list[str] | None:
-    """The distinct values of a word-list table, or None when it has more than ``max_size``.
-
-    Word lists (stop words, easy words) are small fixed tables.  Their size is
-    checked before they are pulled into a plan; callers fall back to a join
-    when the list is too large to inline.
-    """
-    probe = df.select(column).where(F.col(column).isNotNull()).distinct().limit(max_size + 1).collect()
-    if len(probe) > max_size:
-        return None
-    return sorted(r[0] for r in probe)
-
-
-def remove_listed(docs: DataFrame, key: str, tokens: str, words: DataFrame, column: str = "word",
-                  max_inline: int = MAX_INLINE_WORDS) -> DataFrame:
-    """Remove listed words from the ``tokens`` array of each row, keeping order and repeats.
+def remove_listed(docs: DataFrame, key: str, tokens: str, words: DataFrame, column: str = "word") -> DataFrame:
+    """``(key, tokens)`` without the listed words, keeping order and repeats; no tokens left gives [].
 
-    A small list is inlined as a hash set (no shuffle).  A list beyond
-    ``max_inline`` is anti-joined to the exploded tokens and the arrays are
-    rebuilt in position order per ``key``.
+    Keys are unique.  The list is joined to the exploded tokens, so it may have
+    any size.  A short list is broadcast, and documents already partitioned by
+    ``key`` are then put together again where they are.
     """
-    listed = word_list(words, column, max_inline)
-    if listed is not None:
-        return docs.withColumn(tokens, without_words(F.col(tokens), listed))
-    exploded = docs.select(key, F.posexplode(tokens).alias("pos", "tok"))
-    kept = exploded.join(words.select(F.col(column).alias("tok")), "tok", "left_anti")
-    rebuilt = (kept.groupBy(key)
-               .agg(F.array_sort(F.collect_list(F.struct("pos", "tok"))).alias("_p"))
-               .select(key, F.transform("_p", lambda s: s["tok"]).alias(tokens)))
-    rest = docs.drop(tokens)
-    return (rest.join(rebuilt, key, "left")
-            .withColumn(tokens, F.coalesce(F.col(tokens), F.array().cast("array<string>"))))
+    listed = words.select(F.col(column).alias("_word"), F.lit(True).alias("_listed")).distinct()
+    placed = docs.select(key, F.posexplode_outer(tokens).alias("_pos", "_word"))
+    kept = F.when(F.col("_listed").isNull() & F.col("_pos").isNotNull(), F.struct("_pos", "_word"))
+    return (placed.join(listed, "_word", "left")
+            .groupBy(key).agg(F.sort_array(F.collect_list(kept)).alias("_kept"))
+            .select(key, F.col("_kept._word").alias(tokens)))

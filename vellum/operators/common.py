@@ -44,14 +44,10 @@ def ranked(df: DataFrame, order: list[Column], k: int, partition: list[str] | No
 
 
 def spread(df: DataFrame, key: str = "id") -> DataFrame:
-    """Hash-partition ``df`` by ``key`` when it has fewer partitions than the cluster has cores.
+    """Hash-partition ``df`` by ``key`` ahead of per-row text work.
 
-    A small or unsplittable input (one Parquet row group) would otherwise
-    run per-row text work in a single task.  Partitioning by the record key
-    also satisfies a later de-duplication by that key, so it adds no second
-    shuffle.  Inputs that are already wide are left as they are.
+    An unsplittable input (one Parquet row group) would otherwise run that
+    work in a single task.  A later de-duplication or grouping by the same key
+    finds its rows in place, so the shuffle is one that the job needs anyway.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
+    return df.repartition(key)

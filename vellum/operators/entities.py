@@ -15,15 +15,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, functions as F
 
 from vellum.functions.patterns import DATES_AND_NUMBERS, WORD_RUN, YEAR, matches_with_offsets
-from vellum.functions.text import MAX_INLINE_WORDS
 from vellum.operators.common import ranked, spread
 
 MIN_CHARS = 50
 MAX_CHARS = 10_000
+# Longest gazetteer looked up inside each row; longer ones are joined.
+MAX_INLINE_PHRASES = 50_000
 MENTION = "struct<start:int,end:int,text:string,label:string>"
 
 
-def gazetteer_entries(gazetteer: DataFrame, max_size: int = MAX_INLINE_WORDS):
+def gazetteer_entries(gazetteer: DataFrame, max_size: int = MAX_INLINE_PHRASES):
     """``(phrase -> label, longest phrase in words)``, or None when the list is too large to inline."""
     rows = gazetteer.select("phrase", "label").limit(max_size + 1).collect()
     if len(rows) > max_size:
@@ -120,9 +121,9 @@ def entity_texts(works: DataFrame, fields=("title", "description"),
     return reduce(DataFrame.unionByName, parts).dropDuplicates(["id", "field"])
 
 
-def extract_entities(texts: DataFrame, gazetteer: DataFrame) -> DataFrame:
+def extract_entities(texts: DataFrame, gazetteer: DataFrame, max_inline: int = MAX_INLINE_PHRASES) -> DataFrame:
     """``(id, field, start, text, label)`` per mention that no longer mention contains."""
-    entries = gazetteer_entries(gazetteer)
+    entries = gazetteer_entries(gazetteer, max_inline)
     if entries is None:
         return _extract_by_join(texts, gazetteer)
     phrases, longest = entries

@@ -15,7 +15,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, functions as F
 
-from vellum.operators.terms import MAX_BROADCAST_VOCABULARY
 
 
 def count_vectors(tokens: DataFrame, vocab: DataFrame, column: str = "clean_words", key: str = "id") -> DataFrame:
@@ -43,7 +42,6 @@ def topic_terms(model, vocab: DataFrame, n: int = 10) -> DataFrame:
     rows = topics.select(F.col("topic").cast("int"),
                          F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "t"))
     side = vocab.select((F.col("rank") - 1).alias("index"), "term")
-    side = F.broadcast(side) if vocab.count() <= MAX_BROADCAST_VOCABULARY else side
     out = rows.select("topic", (F.col("pos") + 1).cast("int").alias("rank"),
                       F.col("t.termIndices").alias("index"), F.col("t.termWeights").alias("weight"))
     return out.join(side, "index").select("topic", "rank", "term", "weight")

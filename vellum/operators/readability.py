@@ -4,14 +4,14 @@ W counts whitespace pieces holding a letter or digit; S runs of '.', '!'
 or '?' (at least 1); Y per word the vowel groups of its lower-cased a-z
 letters, less one for a final 'e', at least 1; P words of three or more
 syllables; C letters and digits; D words whose lower-cased letters are not
-on the easy-word list.  Every count is an array expression over the row.
+on the easy-word list.  Words are exploded and counted again per text.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from vellum.functions.text import WHITESPACE, word_list
+from vellum.functions.text import WHITESPACE
 from vellum.operators.common import spread
 
 SCORES = ["flesch_reading_ease", "flesch_kincaid_grade", "smog_index", "coleman_liau_index",
@@ -35,20 +35,20 @@ def plain_word(w: Column) -> Column:
     return F.regexp_replace(F.lower(w), r"[^\p{L}]", "")
 
 
-def counts(text: Column, easy: list[str] | None) -> Column:
-    """W, S, Y, P, C and D of one text; with ``easy`` None, D is left NULL for a join to fill."""
-    words = scored_words(text)
-    ys = F.transform(words, syllables)
-    plain = F.transform(words, plain_word)
-    return F.struct(
-        F.size(words).cast("double").alias("W"),
-        F.greatest(F.lit(1), F.regexp_count(text, F.lit("[.!?]+"))).cast("double").alias("S"),
-        F.aggregate(ys, F.lit(0), lambda a, y: a + y).cast("double").alias("Y"),
-        F.size(F.filter(ys, lambda y: y >= 3)).cast("double").alias("P"),
-        F.regexp_count(text, F.lit(ALNUM)).cast("double").alias("C"),
-        (F.size(F.filter(plain, lambda w: ~w.isin(easy))) if easy is not None else F.lit(None))
-        .cast("double").alias("D"),
-    )
+def counts(texts: DataFrame, text: str, easy_words: DataFrame) -> DataFrame:
+    """``(id, W, S, Y, P, C, D)`` of each text; ids are unique."""
+    staged = texts.select(
+        "id", F.greatest(F.lit(1), F.regexp_count(text, F.lit("[.!?]+"))).alias("S"),
+        F.regexp_count(text, F.lit(ALNUM)).alias("C"), scored_words(F.col(text)).alias("_words"))
+    words = (staged.select("id", "S", "C", F.explode_outer("_words").alias("_word"))
+             .select("id", "S", "C", plain_word(F.col("_word")).alias("word"), syllables(F.col("_word")).alias("y"),
+                     F.col("_word").isNotNull().alias("present")))
+    easy = easy_words.select("word", F.lit(True).alias("easy")).distinct()
+    counted = words.join(easy, "word", "left").groupBy("id").agg(
+        F.count_if("present").alias("W"), F.max("S").alias("S"), F.sum(F.when(F.col("present"), F.col("y"))).alias("Y"),
+        F.count_if(F.col("present") & (F.col("y") >= 3)).alias("P"), F.max("C").alias("C"),
+        F.count_if(F.col("present") & F.col("easy").isNull()).alias("D"))
+    return counted.select("id", *[F.coalesce(F.col(k), F.lit(0)).cast("double").alias(k) for k in "WSYPCD"])
 
 
 def _mode_lowest(values: list[Column]) -> Column:
@@ -57,8 +57,9 @@ def _mode_lowest(values: list[Column]) -> Column:
     return F.get(F.array_sort(tallied), 0)["v"]
 
 
-def scores(c: Column) -> list[Column]:
-    W, S, Y, P, C, D = (c[k] for k in "WSYPCD")
+def scores() -> list[Column]:
+    """The scores in the order of ``SCORES``, from the columns of :func:`counts`."""
+    W, S, Y, P, C, D = (F.col(k) for k in "WSYPCD")
     wps, spw, ypw = F.try_divide(W, S), F.try_divide(Y, W), F.try_divide(S, W)
     cpw, dpw = F.try_divide(C, W), F.try_divide(D, W)
     fre = 206.835 - 1.015 * wps - 84.6 * spw
@@ -77,20 +78,5 @@ def scores(c: Column) -> list[Column]:
 def readability_scores(works: DataFrame, easy_words: DataFrame, column: str = "description",
                        min_chars: int = 100) -> DataFrame:
     """Seven scores per distinct work whose ``column`` is longer than ``min_chars``."""
-    easy = word_list(easy_words)
     texts = spread(works.select("id", column)).where(F.length(column) > min_chars).dropDuplicates(["id"])
-    if easy is not None:
-        rows = texts.select("id", counts(F.col(column), easy).alias("c"))
-    else:
-        rows = _join_difficult(texts, column, easy_words)
-    return rows.select("id", *[s.alias(n) for s, n in zip(scores(F.col("c")), SCORES)])
-
-
-def _join_difficult(texts: DataFrame, column: str, easy_words: DataFrame) -> DataFrame:
-    """Counts with D from an anti-join of the words to an easy-word list too large to inline."""
-    words = texts.select("id", F.explode(F.transform(scored_words(F.col(column)), plain_word)).alias("word"))
-    hard = (words.join(easy_words.select("word").distinct(), "word", "left_anti")
-            .groupBy("id").agg(F.count(F.lit(1)).cast("double").alias("D")))
-    base = texts.select("id", counts(F.col(column), None).alias("c"))
-    joined = base.join(hard, "id", "left")
-    return joined.select("id", F.col("c").withField("D", F.coalesce(F.col("D"), F.lit(0.0))).alias("c"))
+    return counts(texts, column, easy_words).select("id", *[s.alias(n) for s, n in zip(scores(), SCORES)])

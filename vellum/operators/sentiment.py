@@ -5,15 +5,14 @@ the lexicon is a hit.  An intensifier or diminisher directly before a hit
 scales its polarity (capped to [-1, 1]); a negation one word before it, or
 two words before with a modifier between, flips the sign.  Polarity and
 subjectivity are the means over hits; no hit scores 0, NULL or blank text
-scores NULL.  Small word lists are inlined as lookups; larger ones are joined.
+scores NULL.  The word lists are joined to the exploded words.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from vellum.functions.text import MAX_INLINE_WORDS
-from vellum.operators.common import non_blank, spread
+from vellum.operators.common import non_blank, unique_works
 
 LETTER_RUN = r"\p{L}+"
 SCALING = ("intensifier", "diminisher")
@@ -23,84 +22,40 @@ def letter_words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(LETTER_RUN), 0)
 
 
-def _inline(df: DataFrame, cols: list[str], max_size: int):
-    rows = df.select(*cols).limit(max_size + 1).collect()
-    return None if len(rows) > max_size else rows
-
-
-def _lookup(rows, key: str, value: str) -> Column:
-    return F.create_map(*[F.lit(x) for r in sorted(rows, key=lambda r: r[key]) for x in (r[key], r[value])])
-
-
-def score(text: Column, words: Column, lexicon_rows, modifier_rows) -> Column:
-    """``struct<polarity, subjectivity>`` of one text from inlined word lists.
-
-    ``words`` should be a materialised column of :func:`letter_words`.
-    """
-    pol, subj = _lookup(lexicon_rows, "word", "polarity"), _lookup(lexicon_rows, "word", "subjectivity")
-    kind, factor = _lookup(modifier_rows, "word", "kind"), _lookup(modifier_rows, "word", "factor")
-    lexicon_words = [r["word"] for r in lexicon_rows]
+def in_context(words: Column, field: str) -> Column:
+    """Each word with the one and two words before it and the name of its field."""
     none = F.array(F.lit(None).cast("string"))
-    # Each word with the one and two words before it, zipped so lambdas read only their own element.
-    prev1 = F.slice(F.concat(none, words), 1, F.greatest(F.size(words), F.lit(1)))
-    prev2 = F.slice(F.concat(none, none, words), 1, F.greatest(F.size(words), F.lit(1)))
-    context = F.arrays_zip(words.alias("w"), prev1.alias("p1"), prev2.alias("p2"))
-
-    def hit(z):
-        w = z["w"]
-        k1, k2 = F.try_element_at(kind, z["p1"]), F.try_element_at(kind, z["p2"])
-        scaled = F.when(k1.isin(*SCALING), F.try_element_at(pol, w) * F.try_element_at(factor, z["p1"]))
-        p = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.coalesce(scaled, F.try_element_at(pol, w))))
-        negated = (k1 == "negation") | (k1.isin(*SCALING) & (k2 == "negation"))
-        return F.struct(F.when(F.coalesce(negated, F.lit(False)), -p).otherwise(p).alias("p"),
-                        F.try_element_at(subj, w).alias("s"))
-
-    # The hash-set test runs on every word; the lookups only on the few hits.
-    hits = F.transform(F.filter(context, lambda z: z["w"].isin(lexicon_words)), hit)
-    n = F.size(hits)
-    total_p = F.aggregate(hits, F.lit(0.0), lambda a, h: a + h["p"])
-    total_s = F.aggregate(hits, F.lit(0.0), lambda a, h: a + h["s"])
-    blank = ~F.coalesce(non_blank(text), F.lit(False))
-    return F.when(blank, F.lit(None).cast("struct<polarity:double,subjectivity:double>")).otherwise(F.struct(
-        F.when(n > 0, total_p / n).otherwise(F.lit(0.0)).alias("polarity"),
-        F.when(n > 0, total_s / n).otherwise(F.lit(0.0)).alias("subjectivity")))
+    length = F.greatest(F.size(words), F.lit(1))
+    return F.arrays_zip(F.array_repeat(F.lit(field), length).alias("field"), words.alias("word"),
+                        F.slice(F.concat(none, words), 1, length).alias("before"),
+                        F.slice(F.concat(none, none, words), 1, length).alias("before2"))
 
 
 def sentiment_scores(works: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
-                     fields=("title", "description"), max_inline: int = MAX_INLINE_WORDS) -> DataFrame:
+                     fields=("title", "description")) -> DataFrame:
     """``(id, <field>_polarity, <field>_subjectivity, ...)`` per distinct work."""
-    lex = _inline(lexicon, ["word", "polarity", "subjectivity"], max_inline)
-    mods = _inline(modifiers, ["word", "kind", "factor"], max_inline)
-    if lex is None or mods is None:
-        return _scores_by_join(works, lexicon, modifiers, fields)
-    staged = spread(works.select("id", *fields)).select("id", *fields, *[letter_words(F.col(f)).alias(f"_w_{f}") for f in fields])
-    cols = []
-    for f in fields:
-        s = score(F.col(f), F.col(f"_w_{f}"), lex, mods)
-        cols += [s["polarity"].alias(f"{f}_polarity"), s["subjectivity"].alias(f"{f}_subjectivity")]
-    return staged.select("id", *cols).dropDuplicates(["id"])
-
-
-def _scores_by_join(works: DataFrame, lexicon: DataFrame, modifiers: DataFrame, fields) -> DataFrame:
-    """The same scores with the word lists joined to exploded words, for lists too large to inline."""
-    out = works.select("id", *fields).dropDuplicates(["id"])
-    mods = modifiers.select("word", "kind", "factor")
-    for f in fields:
-        words = out.select("id", F.posexplode(letter_words(F.col(f))).alias("pos", "word"),
-                           F.transform(letter_words(F.col(f)), lambda w: w).alias("_w"))
-        words = words.select("id", "pos", "word", F.get("_w", F.col("pos") - 1).alias("w1"),
-                             F.get("_w", F.col("pos") - 2).alias("w2"))
-        hits = words.join(lexicon.select("word", "polarity", "subjectivity"), "word")
-        m1 = mods.select(F.col("word").alias("w1"), F.col("kind").alias("k1"), F.col("factor").alias("f1"))
-        m2 = mods.select(F.col("word").alias("w2"), F.col("kind").alias("k2"))
-        hits = hits.join(m1, "w1", "left").join(m2, "w2", "left")
-        scaled = F.when(F.col("k1").isin(*SCALING), F.col("polarity") * F.col("f1")).otherwise(F.col("polarity"))
-        p = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), scaled))
-        neg = (F.col("k1") == "negation") | (F.col("k1").isin(*SCALING) & (F.col("k2") == "negation"))
-        per = hits.select("id", F.when(F.coalesce(neg, F.lit(False)), -p).otherwise(p).alias("p"), "subjectivity")
-        agg = per.groupBy("id").agg(F.avg("p").alias(f"{f}_polarity"), F.avg("subjectivity").alias(f"{f}_subjectivity"))
-        out = out.join(agg, "id", "left")
-        blank = ~F.coalesce(non_blank(F.col(f)), F.lit(False))
-        for c in (f"{f}_polarity", f"{f}_subjectivity"):
-            out = out.withColumn(c, F.when(blank, F.lit(None).cast("double")).otherwise(F.coalesce(c, F.lit(0.0))))
-    return out.select("id", *[f"{f}_{m}" for f in fields for m in ("polarity", "subjectivity")])
+    no_words = F.array().cast("array<string>")
+    staged = unique_works(works, *fields).select(
+        "id", *[F.coalesce(non_blank(F.col(f)), F.lit(False)).alias(f"_has_{f}") for f in fields],
+        *[F.coalesce(letter_words(F.col(f)), no_words).alias(f"_words_{f}") for f in fields])
+    present = [f"_has_{f}" for f in fields]
+    words = staged.select("id", *present, F.concat(*[in_context(F.col(f"_words_{f}"), f) for f in fields]).alias("_w"))
+    words = words.select("id", *present, F.inline_outer("_w"))
+
+    before = modifiers.select(F.col("word").alias("before"), F.col("kind").alias("kind"), "factor")
+    before2 = modifiers.select(F.col("word").alias("before2"), F.col("kind").alias("kind2"))
+    hits = (words.join(lexicon.select("word", "polarity", "subjectivity"), "word", "left")
+            .join(before, "before", "left").join(before2, "before2", "left"))
+    scaling = F.col("kind").isin(*SCALING)
+    scaled = F.coalesce(F.when(scaling, F.col("polarity") * F.col("factor")), F.col("polarity"))
+    capped = F.when(F.col("polarity").isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), scaled)))
+    negated = (F.col("kind") == "negation") | (scaling & (F.col("kind2") == "negation"))
+    hits = hits.select("id", *present, "field", "subjectivity",
+                       F.when(F.coalesce(negated, F.lit(False)), -capped).otherwise(capped).alias("polarity"))
+
+    measures = [(f, m) for f in fields for m in ("polarity", "subjectivity")]
+    means = hits.groupBy("id").agg(
+        *[F.max(p).alias(p) for p in present],
+        *[F.avg(F.when(F.col("field") == f, F.col(m))).alias(f"{f}_{m}") for f, m in measures])
+    return means.select("id", *[F.when(F.col(f"_has_{f}"), F.coalesce(f"{f}_{m}", F.lit(0.0))).alias(f"{f}_{m}")
+                                for f, m in measures])

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -45,6 +45,33 @@ def summarize(df: DataFrame, columns: list[str]) -> DataFrame:
                        F.get("q", 0).alias("q1"), F.get("q", 1).alias("median"), F.get("q", 2).alias("q3"), "max")
 
 
+def medians(long: DataFrame, field: str = "field", value: str = "value") -> DataFrame:
+    """``(field, count, mean, median, min, max)`` of continuous values, with exact medians.
+
+    A sketch brackets each median between the quantiles 0.499 and 0.501, ten
+    times its own error apart from the middle.  Only the values in the bracket,
+    some 0.2% of all, are ranked.  Between two middle values the median is their mean.
+    NULL values are ignored; a field without others gives no row.
+    """
+    rows = long.select(F.col(field).alias("field"), F.col(value).cast("double").alias("v"))
+    bounds = rows.groupBy("field").agg(
+        F.count("v").alias("count"), F.avg("v").alias("mean"), F.min("v").alias("min"), F.max("v").alias("max"),
+        F.percentile_approx("v", [0.499, 0.501], 10_000).alias("q"))
+    bounds = bounds.select("field", "count", "mean", "min", "max", F.get("q", 0).alias("lo"), F.get("q", 1).alias("hi"))
+    # Values below the bracket share one entry, which counts them.
+    found = ["field", "count", "mean", "min", "max"]
+    counted = (rows.join(bounds, "field").where(F.col("v") <= F.col("hi"))
+               .groupBy(*found, F.when(F.col("v") >= F.col("lo"), F.col("v")).alias("v"))
+               .agg(F.count(F.lit(1)).alias("n")))
+    ranked = counted.withColumn("upto", F.sum("n").over(Window.partitionBy("field").orderBy(F.asc_nulls_first("v"))))
+
+    def at(rank: Column) -> Column:
+        return F.min(F.when(F.col("upto") >= rank, F.col("v")))
+
+    median = (at(F.floor((F.col("count") + 1) / 2)) + at(F.floor(F.col("count") / 2) + 1)) / 2
+    return ranked.groupBy(*found).agg(median.alias("median")).select("field", "count", "mean", "median", "min", "max")
+
+
 def approx_quantiles(df: DataFrame, columns: list[str], accuracy: int = 10_000) -> DataFrame:
     """``(field, count, q1, median, q3)`` with quantiles from Spark's bounded-memory sketch.
 

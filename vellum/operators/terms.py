@@ -7,9 +7,6 @@ from pyspark.sql import DataFrame, functions as F
 from vellum.functions import text as T
 from vellum.operators.common import ranked, unique_works
 
-# Largest vocabulary broadcast to every task; the ``size`` cap bounds it.
-MAX_BROADCAST_VOCABULARY = 1_000_000
-
 
 def documents(works: DataFrame, field: str) -> DataFrame:
     """``(id, text)`` for each distinct work whose ``field`` is non-NULL and non-empty."""
@@ -17,14 +14,16 @@ def documents(works: DataFrame, field: str) -> DataFrame:
             .where(F.col("text").isNotNull() & (F.col("text") != "")))
 
 
-def tokenize(docs: DataFrame, stop_words: DataFrame, text: str = "text", key: str = "id") -> DataFrame:
+def tokenize(docs: DataFrame, stop_words: DataFrame, text: str = "text", key: str = "id",
+             unicode: bool = False) -> DataFrame:
     """Add ``filtered_words`` and ``clean_words`` to each document, dropping ``text``.
 
     Filtered words: lower-cased, split on runs other than ASCII letters, digits
     and '_', at least 2 long, stop words removed.  Clean words: filtered words
-    at least 3 long that are not all digits.
+    at least 3 long that are not all digits.  With ``unicode``, letters and
+    digits of every script belong to words.
     """
-    split = docs.select(key, T.split_filtered(F.col(text)).alias("filtered_words"))
+    split = docs.select(key, T.split_filtered(F.col(text), unicode=unicode).alias("filtered_words"))
     filtered = T.remove_listed(split, key, "filtered_words", stop_words)
     return filtered.withColumn("clean_words", T.clean(F.col("filtered_words")))
 
@@ -54,19 +53,14 @@ def build_vocabulary(tokens: DataFrame, min_df: int = 5, size: int = 10_000,
     return top.select(F.col("rank").cast("int"), "term", "total_count", "doc_freq")
 
 
-def _vocab_side(vocab: DataFrame, size: int) -> DataFrame:
-    side = vocab.select("term", "rank")
-    return F.broadcast(side) if size <= MAX_BROADCAST_VOCABULARY else side
-
-
-def doc_term_counts(tokens: DataFrame, vocab: DataFrame, size: int = 10_000,
+def doc_term_counts(tokens: DataFrame, vocab: DataFrame,
                     column: str = "clean_words", key: str = "id") -> DataFrame:
     """``(id, term, count)`` for each vocabulary term occurring in each document."""
     tf = term_frequencies(tokens, column, key)
-    return tf.join(_vocab_side(vocab, size), "term").select(key, "term", "count")
+    return tf.join(vocab.select("term"), "term").select(key, "term", "count")
 
 
-def term_vectors(tokens: DataFrame, vocab: DataFrame, size: int = 10_000,
+def term_vectors(tokens: DataFrame, vocab: DataFrame,
                  column: str = "clean_words", key: str = "id") -> DataFrame:
     """Sparse count vector per document: ``(id, size, indices, counts)``.
 
@@ -74,7 +68,7 @@ def term_vectors(tokens: DataFrame, vocab: DataFrame, size: int = 10_000,
     the matching occurrences; documents without vocabulary terms get empty arrays.
     """
     tf = term_frequencies(tokens, column, key)
-    hits = tf.join(_vocab_side(vocab, size), "term")
+    hits = tf.join(vocab.select("term", "rank"), "term")
     packed = (hits.groupBy(key)
               .agg(F.array_sort(F.collect_list(F.struct((F.col("rank") - 1).cast("int").alias("i"),
                                                         F.col("count").cast("double").alias("c"))))

@@ -45,8 +45,10 @@ def readability_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def readability_summary(spark: SparkSession, root: str) -> DataFrame:
     scored = readability_scores(spark, root).where(F.col("flesch_kincaid_grade").between(0, 30))
-    summary = S.summarize(scored, R.SCORES)
-    return summary.select(F.col("field").alias("score"), "count", "mean", "median", "min", "max")
+    names = spark.createDataFrame([(s,) for s in R.SCORES], "field string")
+    summary = names.join(S.medians(S.melt(scored, ["id"], R.SCORES)), "field", "left")
+    return summary.select(F.col("field").alias("score"), F.coalesce("count", F.lit(0)).alias("count"),
+                          "mean", "median", "min", "max")
 
 
 def search_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -34,13 +34,13 @@ def build_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 def doc_term_counts(spark: SparkSession, root: str) -> DataFrame:
     tokens = field_tokens(spark, root, "description")
     vocab = terms.build_vocabulary(tokens, VOCAB_MIN_DF, VOCAB_SIZE)
-    return terms.doc_term_counts(tokens, vocab, VOCAB_SIZE)
+    return terms.doc_term_counts(tokens, vocab)
 
 
 def term_vectors(spark: SparkSession, root: str) -> DataFrame:
     tokens = field_tokens(spark, root, "description")
     vocab = terms.build_vocabulary(tokens, VOCAB_MIN_DF, VOCAB_SIZE)
-    return terms.term_vectors(tokens, vocab, VOCAB_SIZE)
+    return terms.term_vectors(tokens, vocab)
 
 
 def top_terms_description(spark: SparkSession, root: str) -> DataFrame:
