@@ -49,5 +49,8 @@ def spread(df: DataFrame, key: str = "id") -> DataFrame:
     An unsplittable input (one Parquet row group) would otherwise run that
     work in a single task.  A later de-duplication or grouping by the same key
     finds its rows in place, so the shuffle is one that the job needs anyway.
+    The session's number of shuffle partitions is given explicitly: adaptive
+    execution would merge partitions by their bytes, which say little about the
+    time that text work takes.
     """
-    return df.repartition(key)
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
