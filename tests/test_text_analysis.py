@@ -41,6 +41,19 @@ def test_temporal_matches_plain_python(spark, small):
     assert got == want
 
 
+def test_temporal_ranks_and_year_bins(spark):
+    values = ["1800"] * 3 + ["1819", "1820", "1839", "1845", "1850s", "1850s", "1840s", "20th century"]
+    df = spark.createDataFrame([(str(i), v, None, None) for i, v in enumerate(values)],
+                               "id string, title string, description string, note_contents string")
+    refs = TP.temporal_references(df)
+    top = TP.top_temporal_references(refs, (("year", 2), ("decade", 1), ("century", 5)))
+    assert sorted(tuple(r) for r in top.collect()) == [
+        ("century", 1, "20th century", 1), ("decade", 1, "1850s", 2), ("year", 1, "1800", 3), ("year", 2, "1819", 1)]
+    # A range of 45 years holds two whole bins of 20, so each is 22.5 years wide and the last is closed.
+    bins = [(r.bin, r.bin_start, r.bin_end, r["count"]) for r in TP.year_distribution(refs).orderBy("bin").collect()]
+    assert bins == [(1, 1800.0, 1822.5, 5), (2, 1822.5, 1845.0, 2)]
+
+
 def _entities(text, gazetteer):
     mentions = []
     for phrase, label in gazetteer:

@@ -24,9 +24,8 @@ def temporal_references(flat: DataFrame, fields=TEXT_FIELDS) -> DataFrame:
     Matching is case-sensitive and at word boundaries of any script; a decade
     such as 1850s is not also a year, and 2100 or 19st century are nothing.
     """
-    parts = [flat.select("id", F.lit(f).alias("field"), F.explode(matches_with_offsets(F.col(f), TEMPORAL)).alias("m"))
-             for f in fields]
-    rows = reduce(DataFrame.unionByName, parts)
+    texts = flat.select("id", F.inline(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("text")) for f in fields])))
+    rows = texts.select("id", "field", F.explode(matches_with_offsets(F.col("text"), TEMPORAL)).alias("m"))
     return rows.select("id", "field", kind_of(F.col("m.text")).alias("kind"),
                        F.col("m.start").cast("int").alias("start"), F.col("m.text").alias("value"))
 
