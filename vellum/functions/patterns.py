@@ -48,17 +48,3 @@ def matches_with_offsets(text: Column, pattern: str) -> Column:
                         F.concat(acc["out"], F.array(F.struct(at.alias("start"), e["m"].alias("text")))).alias("out"))
 
     return F.aggregate(pairs, start, step, lambda acc: acc["out"])
-
-
-def words_with_gaps(text: Column, pattern: str) -> Column:
-    """Matches with offsets plus the text that follows each match up to the next one.
-
-    ``array<struct<start:int, text:string, after:string>>``; ``after`` of the
-    last match is the rest of the text.
-    """
-    found = matches_with_offsets(text, pattern)
-    pieces = F.split(text, pattern, -1)
-    zipped = F.arrays_zip(found.alias("w"), F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(1))).alias("after"))
-    return F.transform(F.filter(zipped, lambda z: z["w"].isNotNull()),
-                       lambda z: F.struct(z["w"]["start"].alias("start"), z["w"]["text"].alias("text"),
-                                          z["after"].alias("after")))

@@ -8,7 +8,6 @@ dropped on the row keys, so shuffles carry narrow rows.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -269,10 +268,6 @@ def works_per_prefix(prefixes: DataFrame) -> DataFrame:
     return prefixes.groupBy("level", "prefix").agg(F.count(F.lit(1)).alias("works"))
 
 
-def union_all(frames) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
 def ancestor_title_paths(ancestors: DataFrame, works: DataFrame) -> DataFrame:
     """``(id, path, titles, collection_ids)``: each way from a record up to a top collection, that one first.
 

@@ -151,10 +151,6 @@ REFERENCE_CASES = {
 _WS_CLASS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
 
 
-def _nn(lst: str) -> str:
-    return f"list_filter(coalesce({lst}, []), lambda x: x IS NOT NULL)"
-
-
 _YEARS_TEXT = ("list_transform(list_filter(flatten(list_transform(coalesce(production, []), lambda p: "
                "coalesce(list_transform(p.dates, lambda d: regexp_extract(d.label, '[0-9]{4}')), []))), "
                "lambda s: s IS NOT NULL AND s <> ''), lambda s: s::INTEGER::VARCHAR)")

@@ -89,9 +89,6 @@ def works_schema() -> StructType:
 
 MANIFEST_SCHEMA = "struct<sequences:array<struct<canvases:array<string>>>>"
 
-ORDERS_SCHEMA = ("order_id string, customer struct<id:string,name:string>, "
-                 "items array<struct<item_id:string,price:double,quantity:int>>, order_date timestamp_ntz")
-
 
 def walk(dtype: DataType, path: str = ""):
     """Yield ``(path, dtype)`` for every field below ``dtype``.
