@@ -8,7 +8,6 @@ dropped on the row keys, so shuffles carry narrow rows.
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import ArrayType, StructType
 
