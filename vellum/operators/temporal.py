@@ -10,6 +10,10 @@ from vellum.functions.patterns import TEMPORAL, matches_with_offsets
 from vellum.operators import stats
 from vellum.operators.common import ranked
 
+# Parts of a free-text date that name a time: a century from the 1st to the 21st, a decade or a year.
+DATE_PART = (r"(?i)(?<![\p{L}\p{Nd}])(?:(?:2[01]|1[0-9]|[1-9])(?:st|nd|rd|th)(?U:\s+)century"
+             r"|(?:1[0-9]|20)[0-9]0s|(?:1[0-9]|20)[0-9]{2})(?![\p{L}\p{Nd}])")
+
 TEXT_FIELDS = ("title", "description", "note_contents")
 
 
@@ -42,3 +46,26 @@ def year_distribution(refs: DataFrame, width: float = 20.0) -> DataFrame:
     """Histogram of mentioned years in ``max(1, floor(range / width))`` equal bins."""
     years = refs.where(F.col("kind") == "year").select(F.col("value").cast("int").alias("year"))
     return stats.histogram(years, "year", min_width=width)
+
+
+def _years(part) -> F.Column:
+    """First and last year of one part of a date."""
+    number = F.regexp_extract(part, "^[0-9]+", 0).cast("int")
+    span = F.when(F.lower(part).endswith("century"), 100).when(F.lower(part).endswith("s"), 10).otherwise(1)
+    first = F.when(span == 100, (number - 1) * 100).otherwise(number)
+    return F.struct(first.alias("first"), (first + span - 1).alias("last"))
+
+
+def production_date_ranges(works: DataFrame) -> DataFrame:
+    """``(id, event, pos, label, from_year, to_year)`` per production date that has a label.
+
+    The range runs from the earliest to the latest year that any part of the label
+    names; labels that name no time, such as 'n.d.', have a NULL range.
+    """
+    events = works.select("id", F.posexplode("production.dates").alias("event", "dates"))
+    dates = (events.select("id", "event", F.posexplode("dates.label").alias("pos", "label")).where("label IS NOT NULL")
+             .distinct())
+    years = F.transform(F.regexp_extract_all("label", F.lit(DATE_PART), 0), _years)
+    return (dates.withColumn("years", years)
+            .select("id", "event", "pos", "label", F.array_min("years.first").alias("from_year"),
+                    F.array_max("years.last").alias("to_year")))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vellum.operators import (contributors as C, entities as E, orders as O, profile as P, readability as R,
-                              search as Q, sentiment as SE, stats as S, temporal as TP)
+from vellum.operators import (concepts, contributors as C, entities as E, orders as O, profile as P, ranking,
+                              readability as R, search as Q, sentiment as SE, stats as S, temporal as TP)
 from vellum.plans.records import flattened, works
 from vellum.sources.tables import read_table
 
@@ -22,6 +22,20 @@ def year_distribution(spark: SparkSession, root: str) -> DataFrame:
     return TP.year_distribution(temporal_references(spark, root))
 
 
+def production_date_ranges(spark: SparkSession, root: str) -> DataFrame:
+    return TP.production_date_ranges(works(spark, root))
+
+
+def concept_pages(spark: SparkSession, root: str) -> DataFrame:
+    return concepts.concept_pages(works(spark, root))
+
+
+def ranked_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most relevant works for each phrase of the gazetteer."""
+    documents = Q.search_documents(works(spark, root)).select("id", F.array_join("text", "\n").alias("text"))
+    return ranking.ranked_search(documents, read_table(spark, root, "gazetteer"))
+
+
 def extract_entities(spark: SparkSession, root: str) -> DataFrame:
     return E.extract_entities(E.entity_texts(works(spark, root)), read_table(spark, root, "gazetteer"))
 

@@ -72,3 +72,9 @@ def snapshot_to_parquet(spark: SparkSession, root: str, files: int = 16) -> Data
     save_table(read_table(spark, root, "works").repartition(files), name, mode="overwrite", path=path)
     stored = spark.table(name)
     return stored.groupBy("id").agg(F.count(F.lit(1)).alias("copies"))
+
+
+def snapshot_change_report(spark: SparkSession, root: str) -> DataFrame:
+    """Which works the snapshot lines add, change or leave as they are, and in which columns."""
+    winners = SN.newest_lines(SN.classify_lines(read_table(spark, root, "snapshot_lines")))
+    return SN.record_changes(read_table(spark, root, "works"), winners)

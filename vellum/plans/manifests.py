@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vellum.operators import harvest as H, manifests as M
+from vellum.operators import harvest as H, manifests as M, pages
 from vellum.session import work_location
 from vellum.sources.csv_export import EXACT_CSV
 from vellum.sources.tables import read_table
@@ -66,6 +66,14 @@ def page_counts(spark: SparkSession, root: str) -> DataFrame:
     return M.page_counts(read_table(spark, root, "manifest_files"))
 
 
+def scanned_page_list(spark: SparkSession, root: str) -> DataFrame:
+    return pages.scanned_pages(read_table(spark, root, "manifest_files"))
+
+
+def collection_scan_progress(spark: SparkSession, root: str) -> DataFrame:
+    return pages.collection_scan_progress(read_table(spark, root, "works"), scanned_page_list(spark, root))
+
+
 def estimate_total_pages(spark: SparkSession, root: str, fraction: float = 0.01) -> DataFrame:
     return M.estimate_pages(M.page_counts(read_table(spark, root, "manifest_files")), fraction)
 

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vellum.operators import filters as FI, flatten as FL, nested as N
+from vellum.operators import filters as FI, flatten as FL, histories, nested as N
 from vellum.operators.common import ranked
 from vellum.session import table_name, work_location
 from vellum.sources import csv_export
@@ -106,6 +106,10 @@ def collection_descendant_counts(spark: SparkSession, root: str) -> DataFrame:
     return N.collection_descendant_counts(N.ancestor_rows(works(spark, root)))
 
 
+def title_histories(spark: SparkSession, root: str) -> DataFrame:
+    return histories.title_histories(works(spark, root))
+
+
 def path_prefixes(spark: SparkSession, root: str) -> DataFrame:
     return N.path_prefixes(works(spark, root))
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, LongType, StringType, StructType
 
+from vellum.functions.json_values import one_variant
 from vellum.schema import works_ddl, works_schema
 
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "VOID")
@@ -78,13 +79,9 @@ def classify_lines(lines: DataFrame, schema: StructType | None = None) -> DataFr
     schema = schema or works_schema()
     # Trim every kind of white space, not only spaces as SQL trim does.
     trimmed = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
-    # A line is read as the only element of a list: anything behind its object gives no list or a longer one.
     # An object that repeats a key is still one object; its last value counts.
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    listed = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]")))
-    staged = lines.withColumn("line", trimmed).withColumn("_list", listed)
-    alone = F.try_variant_get("_list", "$[1]", "variant").isNull()
-    staged = staged.withColumn("_v", F.when(alone, F.try_variant_get("_list", "$[0]", "variant")))
+    staged = lines.withColumn("line", trimmed).withColumn("_v", one_variant(F.col("line")))
     v = F.col("_v")
     is_object = v.isNotNull() & F.try_variant_get(v, "$", "struct<_probe:variant>").isNotNull()
     id_ok = ((F.schema_of_variant(F.variant_get(v, "$.id", "variant")) == "STRING")
@@ -133,3 +130,22 @@ def merge_records(current: DataFrame, winners: DataFrame) -> tuple[DataFrame, Da
                               F.lit(None).cast("bigint").alias("line_no"))
                   .unionByName(keys.select("id", F.lit("snapshot").alias("origin"), "file", "line_no")))
     return table, provenance
+
+
+def record_changes(works: DataFrame, winners: DataFrame) -> DataFrame:
+    """``(id, change, changed_columns)``: what the winning lines of :func:`newest_lines` change in ``works``.
+
+    ``change`` is 'added' for an id that ``works`` lacks, 'same' if every column is equal,
+    else 'changed', with the names of the columns that differ.  Columns compare as typed
+    values, so key order, escapes and unknown keys of a line do not count.  Copies of a work
+    are dropped after the comparison, when rows are narrow.
+    """
+    current = works.select("id", F.struct(*works.columns).alias("old"))
+    new = winners.select("id", F.from_json("line", works.schema).alias("new"))
+    differing = [F.when(~F.col("old")[c].eqNullSafe(F.col("new")[c]), F.lit(c)) for c in sorted(works.columns)]
+    compared = new.join(current, "id", "left").select(
+        "id", F.col("old").isNull().alias("added"), F.array_compact(F.array(*differing)).alias("columns"))
+    change = F.when(F.col("added"), "added").when(F.size("columns") == 0, "same").otherwise("changed")
+    none = F.array().cast("array<string>")
+    return compared.select("id", change.alias("change"),
+                           F.when(F.col("added"), none).otherwise(F.col("columns")).alias("changed_columns")).distinct()
