@@ -29,14 +29,14 @@ def scanned_pages(files: DataFrame) -> DataFrame:
         "path", F.when(F.contains(name, F.lit("_")), F.substring_index(name, "_", 1)).alias("work_id"),
         one_variant(F.col("content").cast("string")).alias("manifest"))
     sequences = F.try_variant_get("manifest", "$.sequences", "variant")
-    third = sequences.isNull() | F.is_variant_null(sequences)
-    listed = F.when(third, F.try_variant_get("manifest", "$.items", "array<variant>")).otherwise(
+    # Other items become NULL and keep their place.  Only the page itself passes the explode, never its manifest.
+    canvases = F.transform(F.try_variant_get("manifest", "$.items", "array<variant>"),
+                           lambda item: F.when(_typed(item, "$.type", "STRING", "string") == "Canvas", item))
+    listed = F.when(sequences.isNull() | F.is_variant_null(sequences), canvases).otherwise(
         F.try_variant_get("manifest", "$.sequences[0].canvases", "array<variant>"))
-    pages = read.select("path", "work_id", third.alias("third"), F.posexplode(listed).alias("pos", "canvas"))
+    pages = read.select("path", "work_id", F.posexplode_outer(listed).alias("pos", "canvas"))
     canvas = F.col("canvas")
-    is_page = F.schema_of_variant(canvas).startswith("OBJECT") & (
-        ~F.col("third") | F.coalesce(_typed(canvas, "$.type", "STRING", "string") == "Canvas", F.lit(False)))
-    return pages.where(is_page).select(
+    return pages.where(F.schema_of_variant(canvas).startswith("OBJECT")).select(
         "path", (F.col("pos") + 1).cast("int").alias("page"), "work_id",
         F.coalesce(_typed(canvas, "$['@id']", "STRING", "string"), _typed(canvas, "$.id", "STRING", "string")).alias("canvas_id"),
         _typed(canvas, "$.label", "STRING", "string").alias("label"),
