@@ -1,31 +1,8 @@
-"""Intermediate tables in the cluster's shared folder."""
+"""How tables beside texts are joined to them."""
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession, functions as F
-
-from vellum.session import shared_dir
-
-
-def saved(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet to a new shared folder and read it back.
-
-    This cuts the lineage: a lost executor costs a reread, not the work before
-    it, and several consumers share one computation.  The folder is new on every
-    call and Hadoop removes it when the application ends.
-    """
-    spark = df.sparkSession
-    path = f"{shared_dir(spark)}/vellum-llm/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    remove_at_exit(spark, path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def remove_at_exit(spark: SparkSession, path: str) -> None:
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
+from pyspark.sql import DataFrame, functions as F
 
 
 def small_side(df: DataFrame, most_rows: int = 300_000) -> DataFrame:
