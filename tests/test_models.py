@@ -3,12 +3,14 @@
 import math
 
 import numpy as np
+import pytest
 
 from vellum.plans import models
 
 
-def test_topics_laws(spark, small):
-    rows = models.topics_description(spark, small).collect()
+@pytest.mark.parametrize("query", [models.topics_description, models.topics_title])
+def test_topics_laws(spark, small, query):
+    rows = query(spark, small).collect()
     assert len(rows) == 100
     by_topic = {}
     for r in rows:
