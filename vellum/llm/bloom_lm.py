@@ -118,7 +118,8 @@ class BloomModel:
         before = np.concatenate(([np.searchsorted(distinct, END)], inverse[:-1])) if len(keys) else inverse
         chance = rest[before] * single[inverse]
         followed = np.flatnonzero((rest[before] < 1) & (count[before] > 0))
-        both = self.counts(pairs(keys)[followed], PAIR)
+        both, of = np.unique(pairs(keys)[followed], return_inverse=True)
+        both = self.counts(both, PAIR)[of]
         chance[followed] += np.maximum(both - DISCOUNT, 0) / np.maximum(count[before[followed]], both)
         return np.log10(np.minimum(chance, 1))
 
