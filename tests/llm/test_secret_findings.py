@@ -23,6 +23,17 @@ def test_finds_secrets_and_drops_false_alarms(table):
     assert got == want
 
 
+def test_finds_values_right_after_an_equals_sign(table):
+    draw, rows, want = random.Random(2), [], set()
+    for i in range(160):
+        value = "".join(draw.choices("0123456789abcdefGHIJKLMNOP", k=draw.randint(20, 40)))
+        before = draw.choice(["API_KEY=", "export AWS_SECRET_ACCESS_KEY=", "https://example.org/a?token=", "NAME=x\nSERVICE_ACCOUNT_TOKEN="])
+        rows.append((i, f"{before}{value}\nsee src/main/java/readers/Config.java" if i % 2 else "see internationalisation-of-names"))
+        if i % 2:
+            want.add((i, len(before), value))
+    assert {(r["doc_id"], r["start"], r["value"]) for r in S.secrets(table(rows)).collect()} == want
+
+
 def test_candidates_have_their_places(table, odd_texts):
     text = "ä abcdefghijklmnop1234 then abcdefghijklmnop1234, end 🙂 ABCDEFGHIJKLMNOPQRST=="
     rows = [(100, text), (101, text), (101, text), *odd_texts]

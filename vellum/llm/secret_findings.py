@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from vellum.sources.intermediate import saved
 
-CANDIDATE = r"(?<![\p{L}\p{N}+/_.=-])[A-Za-z0-9+/_.-]{16,}+={0,2}(?![\p{L}\p{N}])"
+CANDIDATE = r"(?<![\p{L}\p{N}+/_.-])[A-Za-z0-9+/_.-]{16,}+={0,2}(?![\p{L}\p{N}])"
 CREDENTIAL = r"(?i)(key|token|secret|passw|pwd|auth|credential|bearer)\w*\W{0,6}$"
 ASSIGNED = r"[=:]\s*[\"'`]?$"
+ASSIGNS = r"^[\"'`]?\s*[=:]"
 NEAR = 60
 FEATURES = ("length", "transitions", "digits", "covered", "path", "named", "assigned", "quoted")
 
@@ -22,15 +23,20 @@ FEATURES = ("length", "transitions", "digits", "covered", "path", "named", "assi
 def candidates(documents: DataFrame) -> DataFrame:
     """``(doc_id, start, value, before, after)``: every candidate with the text on either side.
 
+    A long name is a candidate itself; it stays in ``before`` of the value assigned to it.
     Positions count characters from 0. The text between candidates is split off once, so a
     long text costs time in proportion to its length.  Null and empty texts have none.
     """
     rows = documents.where(F.regexp_like("text", F.lit(CANDIDATE))).select(
         "doc_id", F.xxhash64("doc_id", "text", F.monotonically_increasing_id()).alias("row"),
         F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("values"), F.split("text", CANDIDATE, -1).alias("between"))
+
+    def named(gap: Column, i: Column) -> Column:
+        return F.when((i > 0) & F.regexp_like(gap, F.lit(ASSIGNS)), F.concat(F.get("values", i - 1), gap)).otherwise(gap)
+
     parts = F.transform("values", lambda v, i: F.struct(
         i.alias("i"), v.alias("value"), F.char_length(F.get("between", i)).alias("gap"),
-        F.right(F.get("between", i), F.lit(NEAR)).alias("before"), F.left(F.get("between", i + 1), F.lit(NEAR)).alias("after")))
+        F.right(named(F.get("between", i), i), F.lit(NEAR)).alias("before"), F.left(F.get("between", i + 1), F.lit(NEAR)).alias("after")))
     found = rows.select("doc_id", "row", F.explode(parts).alias("c")).select("doc_id", "row", "c.*")
     end = F.sum(F.col("gap") + F.char_length("value")).over(Window.partitionBy("row").orderBy("i"))
     return found.select("doc_id", (end - F.char_length("value")).alias("start"), "value", "before", "after")
