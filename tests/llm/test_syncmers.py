@@ -18,6 +18,12 @@ def test_anchors_survive_edits_elsewhere(table):
     assert len(got[4]) == 1 and got[4] == got[5] and got[6] == got[7] == []
 
 
+def test_short_texts_differ(table):
+    texts = [" ".join(f"w{i}x{j}" for j in range(n)) for n in (4, 5, 6, 7) for i in range(30 * n, 30 * n + 30)]
+    got = [tuple(r[0]) for r in table(texts).select(syncmers.anchors(F.col("text"))).collect()]
+    assert all(got) and len(set(got)) == len(texts)
+
+
 def test_likeness(table):
     a, b = F.array(F.lit(1), F.lit(2), F.lit(2)), F.array(F.lit(2), F.lit(3))
     none = F.array().cast("array<int>")

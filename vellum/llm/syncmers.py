@@ -24,7 +24,8 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
 def anchors(text: Column) -> Column:
     """The anchors' hashes in text order.
 
-    A text of fewer than ``K`` words has one anchor, all its words; a text without words has none.
+    A text in which no run is chosen, as one of fewer than ``K`` words, has one anchor, all its
+    words; a text without words has none.
     """
     words = F.filter(F.split(F.coalesce(text, F.lit("")), "[\\x20\\x09-\\x0D]+"), lambda w: w != "")
     hashes = F.transform(words, lambda w: F.xxhash64(w))
@@ -41,7 +42,7 @@ def anchors(text: Column) -> Column:
         return F.filter(runs, lambda a: a.isNotNull())
 
     return bound(hashes, lambda h: F.when(F.size(h) == 0, F.array().cast("array<long>"))
-                 .when(F.size(h) < K, F.array(F.xxhash64(h))).otherwise(bound(inner(h), chosen)))
+                 .otherwise(bound(bound(inner(h), chosen), lambda c: F.when(F.size(c) == 0, F.array(F.xxhash64(h))).otherwise(c))))
 
 
 def likeness(left: Column, right: Column) -> Column:
