@@ -31,6 +31,32 @@ def test_likeness(table):
     assert [round(x, 3) for x in row] == [0.333, 1.0, 0.0, 1.0]
 
 
+def test_likeness_counts_anchors_in_order(spark):
+    draw = random.Random(13)
+    rows = [([*range(50, 100), *range(50)], list(range(100)))]
+    for _ in range(150):
+        n = draw.randint(0, 14)
+        rows.append((draw.sample(range(16), n), draw.sample(range(16), draw.randint(0, 16))))
+    got = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "i int, a array<long>, b array<long>").select(
+        "i", syncmers.likeness(F.col("a"), F.col("b"))).collect()
+    for i, value in got:
+        a, b = rows[i]
+        longest = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for x in range(len(a)):
+            for y in range(len(b)):
+                longest[x + 1][y + 1] = longest[x][y] + 1 if a[x] == b[y] else max(longest[x][y + 1], longest[x + 1][y])
+        either = len({*a, *b})
+        assert abs(value - (longest[-1][-1] / either if either else 1)) < 1e-9
+
+
+def test_texts_without_spaces(table):
+    draw = random.Random(14)
+    a, b = ("".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(600)) for _ in range(2))
+    got = {r[0]: r[1] for r in table([a, a[:300] + b[:300], b, a[300:] + a[:300]]).select("doc_id", syncmers.anchors(F.col("text"))).collect()}
+    pairs = table(["x"]).select(*[syncmers.likeness(F.array(*map(F.lit, got[0])), F.array(*map(F.lit, got[i]))) for i in (1, 2, 3)]).first()
+    assert 0.2 < pairs[0] < 0.45 and pairs[1] == 0 and 0.35 < pairs[2] < 0.65
+
+
 def test_next_document(table, odd_texts):
     rows = [(7 * i - 50, f"text {i}") for i in range(200)]
     for per_range in (5, 1000):

@@ -1,6 +1,7 @@
 """Document fingerprints of closed syncmers, with built-in functions only.
 
-A text is read as a sequence of words. Of every run of ``K`` words, the runs of ``S`` words
+A text is read as a sequence of words, and a run of over ``LONG`` characters without white space
+as its overlapping pieces of ``PIECE`` characters, so scripts without spaces have anchors too. Of every run of ``K`` words, the runs of ``S`` words
 inside it are hashed; the longer run is an anchor if the least of these hashes belongs to its
 first or last inner run.  Whether a run is an anchor depends on its own words alone, so an edit
 elsewhere never moves the others.
@@ -14,6 +15,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 K, S = 5, 2
+LONG, PIECE = 20, 8
+SPACE = "\\x20\\x09-\\x0D"
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -21,14 +24,21 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def words_of(text: Column) -> Column:
+    """The words of a text, long ones as their pieces."""
+    words = F.filter(F.split(text, f"[{SPACE}]+"), lambda w: w != "")
+    pieces = F.transform(words, lambda w: F.when(F.char_length(w) > LONG, F.regexp_extract_all(
+        w, F.lit(f"(?s)(?=(.{{{PIECE}}}))"), F.lit(1))).otherwise(F.array(w)))
+    return F.when(F.regexp_like(text, F.lit(f"[^{SPACE}]{{{LONG + 1}}}")), F.flatten(pieces)).otherwise(words)
+
+
 def anchors(text: Column) -> Column:
     """The anchors' hashes in text order.
 
     A text in which no run is chosen, as one of fewer than ``K`` words, has one anchor, all its
     words; a text without words has none.
     """
-    words = F.filter(F.split(F.coalesce(text, F.lit("")), "[\\x20\\x09-\\x0D]+"), lambda w: w != "")
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
+    hashes = F.transform(words_of(F.coalesce(text, F.lit(""))), lambda w: F.xxhash64(w))
 
     def inner(h: Column) -> Column:
         return F.transform(F.slice(h, 1, F.greatest(F.size(h) - (S - 1), F.lit(0))),
@@ -45,11 +55,43 @@ def anchors(text: Column) -> Column:
                  .otherwise(bound(bound(inner(h), chosen), lambda c: F.when(F.size(c) == 0, F.array(F.xxhash64(h))).otherwise(c))))
 
 
+def in_order(left: Column, right: Column) -> Column:
+    """The most elements that two orders of the same distinct elements have in the same order.
+
+    Stretches that are the same in both move as one, so the work depends on their number.  Of
+    the chains of stretches found so far, only those that no other beats are kept.
+    """
+
+    def places(values: Column) -> Column:
+        return F.sort_array(F.transform(values, lambda x, i: F.struct(x.alias("x"), i.alias("i"))))
+
+    def longest(at: Column) -> Column:
+        starts = F.filter(F.transform(at, lambda p, i: F.when(
+            (i == 0) | (p != F.get(at, i - 1) + 1), F.struct(p.alias("p"), i.alias("i")))), lambda s: s.isNotNull())
+        stretches = bound(starts, lambda found: F.transform(found, lambda s, i: F.struct(
+            s["p"].alias("p"), (F.coalesce(F.get(found, i + 1)["i"], F.size(at)) - s["i"]).alias("n"))))
+
+        def add(chains: Column, s: Column) -> Column:
+            n = s["n"] + F.array_max(F.transform(F.filter(chains, lambda c: c["p"] < s["p"]), lambda c: c["n"]))
+            return bound(n, lambda n: F.concat(F.filter(chains, lambda c: (c["p"] < s["p"]) | (c["n"] > n)),
+                                               F.array(F.struct(s["p"].alias("p"), n.alias("n")))))
+
+        none = F.array(F.struct(F.lit(-1).alias("p"), F.lit(0).alias("n")))
+        return F.aggregate(stretches, none, add, lambda chains: F.array_max(F.transform(chains, lambda c: c["n"])))
+
+    both = F.zip_with(places(left), places(right), lambda a, b: F.struct(a["i"].alias("a"), b["i"].alias("b")))
+    return F.when(left == right, F.size(left)).otherwise(bound(F.transform(F.sort_array(both), lambda p: p["b"]), longest))
+
+
 def likeness(left: Column, right: Column) -> Column:
-    """The share of distinct anchors that two texts have in common, from 0 to 1; two texts without words are alike."""
-    common = F.size(F.array_intersect(left, right))
-    either = F.size(F.array_distinct(left)) + F.size(F.array_distinct(right)) - common
-    return F.when(either == 0, F.lit(1.0)).otherwise(common / either)
+    """The share of distinct anchors that two texts have in common and in the same order, from 0 to 1.
+
+    An anchor's place is its first one.  Two texts without words are alike.
+    """
+    all_of = F.size(F.array_distinct(left)) + F.size(F.array_distinct(right))
+    common = F.struct(F.array_intersect(left, right).alias("l"), F.array_intersect(right, left).alias("r"))
+    return bound(common, lambda c: F.when(all_of == 0, F.lit(1.0)).otherwise(
+        in_order(c["l"], c["r"]) / (all_of - F.size(c["l"]))))
 
 
 def digest(found: Column) -> Column:
