@@ -40,6 +40,23 @@ def test_a_small_filter_still_scores(table):
     assert exact.count() == 303
 
 
+def test_a_stored_filter_gives_the_same_scores(table, odd_texts):
+    rows = table([*odd_texts, *((100 + i, f"word{i} word{i % 7} common common text") for i in range(300))])
+    train = rows.where("doc_id % 3 > 0")
+    whole, stored = ([tuple(r) for r in bloom_lm.score(rows.select("doc_id", "text"), train, most).orderBy("doc_id", "score", "n_tokens").collect()]
+                     for most in (1 << 29, 1 << 13))
+    assert len(whole) == len(stored) == len(odd_texts) + 300
+    for a, b in zip(whole, stored):
+        assert a[:4] == b[:4] and all(math.isclose(x, y, rel_tol=1e-9) for x, y in zip(a[4:], b[4:]))
+
+
+def test_pairs_seen_once_count(table):
+    rows = table([" ".join(f"w{(i * k) % 101}" for i in range(1, 101)) for k in range(1, 20)])
+    seen, turned = rows.where("doc_id = 4"), table([(0, " ".join(f"w{(i * 50) % 101}" for i in range(1, 101)))])
+    a, b = (bloom_lm.score(d.select("doc_id", "text"), rows).first()["score"] for d in (seen, turned))
+    assert a > b + 20
+
+
 def test_odd_rows(table, odd_texts):
     rows = table(odd_texts)
     assert bloom_lm.score(rows.select("doc_id", "text"), rows).count() == len(odd_texts)

@@ -8,7 +8,7 @@ no key and no number is stored.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,8 @@ from vellum.llm.frequency import frequent
 from vellum.llm.kneser_ney import find
 from vellum.sources.intermediate import saved
 
-SEGMENTS = 256
+SEGMENTS = 256  # at least; larger filters have more, of at most SEGMENT_BITS each
+SEGMENT_BITS = 1 << 21
 PROBES = 4
 DISCOUNT = 0.5
 END = np.uint64(0x51ED270B6A09E667)  # the key of the token that ends each text, and comes before its first word
@@ -45,65 +46,88 @@ def count_tokens(texts: DataFrame) -> DataFrame:
     """``(key, n)`` of words (odd keys) and pairs (even keys); tasks add up their own before the shuffle."""
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = W.Tally()
+        tally = W.Tally(2_000_000)
 
-        def rows(part):
-            return pa.RecordBatch.from_arrays([pa.array(part[0].view(np.int64)), pa.array(part[1])], ["key", "n"])
+        def rows(part):  # in small batches, which either side holds whole
+            for at in range(0, len(part[0]), 100_000):
+                yield pa.RecordBatch.from_arrays([pa.array(x[at:at + 100_000]) for x in (part[0].view(np.int64), part[1])], ["key", "n"])
 
         for batch in batches:
             for block in W.blocks(batch.column(0)):
                 keys, _ = tokens(W.split(block))
                 both, n = np.unique(np.concatenate((keys | np.uint64(1), pairs(keys))), return_counts=True)
                 for part in tally.add(both, n):
-                    yield rows(part)
+                    yield from rows(part)
         if (part := tally.take()) is not None:
-            yield rows(part)
+            yield from rows(part)
 
     return texts.select("text").mapInArrow(local, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def level_of(count: Column, least: int) -> Column:
-    """1 for ``least``, and one more for each half power of two above it."""
-    return (1 + F.floor(2 * F.log2(count / least) + 1e-9)).cast("int")
+def level_of(count: Column) -> Column:
+    """1 for a count of 1, and one more for each half power of two above it."""
+    return (1 + F.floor(2 * F.log2(count) + 1e-9)).cast("int")
 
 
-def _places(keys: np.ndarray, level: np.ndarray | int, kind: np.ndarray | int, per_segment: int) -> np.ndarray:
-    """Bit positions of keys at a level, one row for each probe; a key's levels share a segment."""
-    spread = W.mix(keys ^ (np.asarray(kind).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)))
-    segment = (spread % np.uint64(SEGMENTS)).astype(np.int64)
-    value = W.mix(spread + np.asarray(level).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+def entry(keys: np.ndarray, kind: np.ndarray | int) -> np.ndarray:
+    """The name under which the filter holds a key of a kind."""
+    return W.mix(keys ^ (np.asarray(kind).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)))
+
+
+def _places(entries: np.ndarray, level: np.ndarray | int, per_segment: int) -> np.ndarray:
+    """Bit positions of entries at a level within their segment, one row for each probe."""
+    value = W.mix(entries + np.asarray(level).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     step = (value >> np.uint64(32)) | np.uint64(1)
-    return np.array([((value + np.uint64(i) * step) % np.uint64(per_segment)).astype(np.int64) + segment * per_segment
-                     for i in range(PROBES)])
+    return np.array([((value + np.uint64(i) * step) % np.uint64(per_segment)).astype(np.int64) for i in range(PROBES)])
+
+
+def segment_of(entries: np.ndarray, segments: int) -> np.ndarray:
+    """The segment that holds all levels of an entry."""
+    return (entries % np.uint64(segments)).astype(np.int64)
+
+
+def highest(bits: np.ndarray, entries: np.ndarray, begins: np.ndarray, per_segment: int) -> np.ndarray:
+    """The highest level that each entry has without a gap; its segment begins at a bit of ``bits``."""
+    out, left = np.zeros(len(entries), np.int64), np.arange(len(entries))
+    while len(left) and len(bits):
+        level = out[left[0]] + 1
+        places = _places(entries[left], level, per_segment) + begins[left]
+        hit = ((bits[places >> 3] >> (places & 7).astype(np.uint8)) & 1).all(axis=0)
+        left = left[hit]
+        out[left] = level
+    return out
 
 
 @dataclass
 class BloomModel:
-    """The filter, what its first levels stand for, and the size of the text it was counted on."""
+    """The filter and the size of the text it was counted on.
+
+    A filter too large to travel whole is ``stored`` as a table of segments; ``told`` then has
+    the sorted entries that a group of texts needs, with their levels.
+    """
 
     bits: np.ndarray
-    least_word: int
-    least_pair: int
+    segments: int
+    per_segment: int
     n_tokens: int
     n_distinct: int
     frequent_keys: np.ndarray
     frequent_counts: np.ndarray
+    stored: DataFrame | None = None
+    told: tuple[np.ndarray, np.ndarray] | None = None
 
     def levels(self, keys: np.ndarray, kind: int) -> np.ndarray:
         """The highest level that each key has without a gap."""
-        out, left = np.zeros(len(keys), np.int64), np.arange(len(keys))
-        while len(left) and len(self.bits):
-            level = out[left[0]] + 1
-            places = _places(keys[left], level, kind, 8 * len(self.bits) // SEGMENTS)
-            hit = ((self.bits[places >> 3] >> (places & 7).astype(np.uint8)) & 1).all(axis=0)
-            left = left[hit]
-            out[left] = level
-        return out
+        entries = entry(keys, kind)
+        if self.told is None:
+            return highest(self.bits, entries, segment_of(entries, self.segments) * self.per_segment, self.per_segment)
+        at, hit = find(self.told[0], entries)
+        return np.where(hit, self.told[1][at], 0) if len(self.told[0]) else at
 
     def counts(self, keys: np.ndarray, kind: int) -> np.ndarray:
         """Counts to within half a power of two, 0 for keys that the filter lacks."""
-        levels, least = self.levels(keys, kind), self.least_word if kind == WORD else self.least_pair
-        low, high = np.ceil(least * 2 ** ((levels - 1) / 2) - 1e-9), np.ceil(least * 2 ** (levels / 2) - 1e-9) - 1
+        levels = self.levels(keys, kind)
+        low, high = np.ceil(2 ** ((levels - 1) / 2) - 1e-9), np.ceil(2 ** (levels / 2) - 1e-9) - 1
         return np.where(levels > 0, np.sqrt(low * np.maximum(high, low)), 0)
 
     def log10(self, keys: np.ndarray, distinct: np.ndarray, inverse: np.ndarray) -> np.ndarray:
@@ -127,105 +151,162 @@ class BloomModel:
 def fit(texts: DataFrame, most_bits: int = 1 << 29, most_frequent: int = 1_000_000) -> tuple[BloomModel, DataFrame]:
     """Count all texts and build the model; also returns the exact counts, ``(key, n)``.
 
-    Pairs seen once are left to single words.  The filter gets ten bits for each level of each
-    key, at most ``most_bits``; if that is too little, the rarest pairs and then the rarest words
-    stay out of it.  Tasks each build their own segments of the filter.
+    The filter gets ten bits or more for each level of each key, so it grows with the text.  Tasks
+    each build their own segments of it; over ``most_bits``, the segments stay in a stored table.
     """
     spark, is_word = texts.sparkSession, F.col("key").bitwiseAND(F.lit(1)) == 1
-    counts = saved(count_tokens(texts).where(is_word | (F.col("n") > 1)), "counts")
+    counts = saved(count_tokens(texts), "counts")
     exact = counts.where(is_word)
     total = exact.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
     table = exact.where(frequent(exact, F.col("n"), most_frequent)).toArrow()
     keys, n = table.column("key").to_numpy().view(np.uint64), table.column("n").to_numpy()
     order = np.argsort(keys)
 
-    sizes = {(r["word"], r["power"]): (r["rows"], r["levels"]) for r in counts.groupBy(
-        is_word.alias("word"), F.floor(F.log2("n")).cast("int").alias("power")).agg(
-        F.count("*").alias("rows"), F.sum(level_of(F.col("n"), 1)).alias("levels")).collect()}
-    least = {True: 0, False: 1}
-
-    def needed() -> int:
-        return 10 * sum(levels - 2 * least[word] * rows for (word, power), (rows, levels) in sizes.items() if power >= least[word])
-
-    while needed() > most_bits:
-        word = least[False] > 2 * least[True] + 8
-        least[word] += 1
-    least_word, least_pair = 2 ** least[True], 2 ** least[False]
-    kept = counts.where(F.when(is_word, F.col("n") >= least_word).otherwise(F.col("n") >= least_pair))
-
     high = F.shiftright("key", 32)
-    taken = kept.where(~is_word).groupBy(high.alias("h")).agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
+    taken = counts.where(~is_word).groupBy(high.alias("h")).agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
     before = exact.groupBy(high.alias("h")).agg(F.sum("n").alias("n"))
     share = 1 - F.least(F.col("taken") / F.col("n"), F.lit(0.999))
     rest = taken.join(before, "h").select(F.shiftleft("h", 32).alias("key"), F.lit(REST).alias("kind"),
                                           F.greatest(F.lit(1), F.round(-4 * F.log2(share))).cast("int").alias("level"))
-    entries = kept.select("key", F.when(is_word, WORD).otherwise(PAIR).alias("kind"), F.when(
-        is_word, level_of(F.col("n"), least_word)).otherwise(level_of(F.col("n"), least_pair)).alias("level")).unionByName(rest)
-    per_segment = 8 * -(-min(most_bits, int(1.3 * needed()) + 10_000) // (8 * SEGMENTS))
-    bits = np.zeros(SEGMENTS * per_segment // 8, np.uint8)
-    parts = _segments(entries, per_segment).toArrow()
+    entries = counts.select("key", F.when(is_word, WORD).otherwise(PAIR).alias("kind"), level_of(F.col("n")).alias("level")).unionByName(rest)
+    needed = int(13 * (counts.agg(F.sum(level_of(F.col("n"))).alias("n")).first()["n"] or 0)) + 10_000
+    segments = max(SEGMENTS, -(-needed // SEGMENT_BITS))
+    per_segment = 8 * -(-needed // (8 * segments))
+    model = BloomModel(np.zeros(0, np.uint8), segments, per_segment, total["n"] or 0, total["v"], keys[order], n[order])
+    parts = _segments(entries, segments, per_segment)
+    if segments * per_segment > most_bits:
+        return replace(model, stored=saved(parts, "filter")), exact
+    model.bits = np.zeros(segments * per_segment // 8, np.uint8)
+    parts = parts.toArrow()
     for segment, part in zip(parts.column("segment").to_pylist(), parts.column("bits")):
         at = segment * per_segment // 8
-        bits[at:at + per_segment // 8] |= np.frombuffer(part.as_buffer(), np.uint8)
-    return BloomModel(bits, least_word, least_pair, total["n"] or 0, total["v"], keys[order], n[order]), exact
+        model.bits[at:at + per_segment // 8] = np.frombuffer(part.as_buffer(), np.uint8)
+    return model, exact
 
 
-def _segments(entries: DataFrame, per_segment: int) -> DataFrame:
+def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Where each stretch of equal values starts and ends."""
+    cuts = (np.flatnonzero(np.diff(values)) + 1).tolist()
+    return zip([0, *cuts], [*cuts, len(values)]) if len(values) else iter(())
+
+
+def _segments(entries: DataFrame, segments: int, per_segment: int) -> DataFrame:
     """The filter's segments, each built in the task that has all of its keys."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, kind, level = (batch.column(c).to_numpy() for c in ("key", "kind", "level"))
-            segment = _places(keys.view(np.uint64), 0, kind, per_segment)[0] // per_segment
-            yield pa.RecordBatch.from_arrays([pa.array(segment.astype(np.int32)), *map(batch.column, ("key", "kind", "level"))],
-                                             ["segment", "key", "kind", "level"])
+            keys, kind = (batch.column(c).to_numpy() for c in ("key", "kind"))
+            named = entry(keys.view(np.uint64), kind)
+            yield pa.RecordBatch.from_arrays([pa.array(segment_of(named, segments).astype(np.int32)), pa.array(named.view(np.int64)),
+                                              batch.column("level")], ["segment", "entry", "level"])
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made: dict[int, np.ndarray] = {}
         for batch in batches:
-            keys, kind, level = (batch.column(c).to_numpy() for c in ("key", "kind", "level"))
-            at = np.repeat(np.arange(len(keys)), level)
+            segment, named, level = (batch.column(c).to_numpy() for c in ("segment", "entry", "level"))
+            order = np.argsort(segment, kind="stable")
+            segment, named, level = segment[order], named[order].view(np.uint64), level[order]
+            at = np.repeat(np.arange(len(named)), level)
             step = np.arange(len(at)) - np.repeat(np.cumsum(level) - level, level) + 1
-            places = _places(keys.view(np.uint64)[at], step, kind[at], per_segment).ravel()
-            segments = places // per_segment
-            for segment in np.unique(segments):
-                made.setdefault(int(segment), np.zeros(per_segment, bool))[places[segments == segment] % per_segment] = True
-        if made:
-            yield pa.RecordBatch.from_arrays([pa.array(list(made), pa.int32()), pa.array(
-                [np.packbits(x, bitorder="little").tobytes() for x in made.values()])], ["segment", "bits"])
-
-    return (entries.mapInArrow(route, "segment int, key long, kind int, level int").repartition("segment")
+            places = _places(named[at], step, per_segment)
+            of = segment[at]
+            for a, b in _runs(of):
+                made.setdefault(int(of[a]), np.zeros(per_segment, bool))[places[:, a:b]] = True
+        for number, flags in made.items():
+            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array(
+                [np.packbits(flags, bitorder="little").tobytes()])], ["segment", "bits"])
+
+    return (entries.mapInArrow(route, "segment int, entry long, level int").repartition("segment")
             .mapInArrow(build, "segment int, bits binary"))
 
 
-def score(documents: DataFrame, training: DataFrame) -> DataFrame:
+MEASURED = "struct<n_tokens: long, n_known: long, logs: double, score: double, rare: array<long>>"
+
+
+def measured(own: BloomModel, texts: pa.Array) -> pa.Array:
+    """What the model knows of each text, and the keys of the words whose exact counts it lacks."""
+    parts = []
+    for block in W.blocks(texts):
+        keys, bounds = tokens(W.split(block))
+        distinct, inverse = np.unique(keys, return_inverse=True)
+        at, hit = find(own.frequent_keys, distinct | np.uint64(1))
+        logs = np.where(hit, np.log10(own.frequent_counts[at] + 1.0) if len(own.frequent_counts) else 0.0, 0.0)
+        sums = [np.diff(np.concatenate(([0], np.cumsum(x)))[bounds]) for x in
+                (hit[inverse], logs[inverse], own.log10(keys, distinct, inverse), ~hit[inverse])]
+        rare = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sums[3]))), pa.int32()),
+                                        pa.array((keys[~hit[inverse]] | np.uint64(1)).view(np.int64)))
+        parts.append(pa.StructArray.from_arrays([pa.array(np.diff(bounds)), *map(pa.array, sums[:3]), rare],
+                                                ["n_tokens", "n_known", "logs", "score", "rare"]))
+    return pa.concat_arrays(parts)
+
+
+def _measured_by_segment(rows: DataFrame, model: BloomModel) -> DataFrame:
+    """``(_row, _m)`` for a stored filter: each task looks up what all texts need from its segments.
+
+    ``rows`` has ``_row`` and ``text``.  Texts ask in groups of neighbours, once for each entry.
+    """
+    segments, per_segment = model.segments, model.per_segment
+    shared = rows.sparkSession.sparkContext.broadcast(replace(model, stored=None))
+    grouped = rows.select(F.shiftright("_row", 9).alias("group"), "_row", "text")
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            group = batch.column("group").to_numpy()
+            for a, b in _runs(group):
+                for block in W.blocks(batch.column("text")[a:b]):
+                    keys, _ = tokens(W.split(block))
+                    named = np.unique(np.concatenate((entry(keys | np.uint64(1), WORD), entry(keys & _HIGH, REST), entry(pairs(keys), PAIR))))
+                    yield pa.RecordBatch.from_arrays([pa.array(segment_of(named, segments).astype(np.int32)), pa.array(
+                        np.full(len(named), group[a])), pa.array(named.view(np.int64))], ["segment", "group", "entry"])
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, bits = -1, np.zeros(0, np.uint8)
+        for batch in batches:
+            segment, group, named = (batch.column(c).to_numpy() for c in ("segment", "group", "entry"))
+            for a, b in _runs(segment):
+                if group[a] < 0:
+                    held, bits = segment[a], np.frombuffer(batch.column("bits")[a].as_py(), np.uint8)
+                    a += 1
+                if held == segment[b - 1] and a < b:
+                    level = highest(bits, named[a:b].view(np.uint64), np.zeros(b - a, np.int64), per_segment)
+                    hit = level > 0
+                    yield pa.RecordBatch.from_arrays([pa.array(x[hit]) for x in (group[a:b], named[a:b], level)], ["group", "entry", "level"])
+
+    def weigh(texts: pa.Table, found: pa.Table) -> pa.Table:
+        named, level = found["entry"].to_numpy().view(np.uint64), found["level"].to_numpy()
+        order = np.argsort(named)
+        own = replace(shared.value, told=(named[order], level[order]))
+        return pa.table({"_row": texts["_row"], "_m": measured(own, pa.concat_arrays(texts["text"].chunks))})
+
+    asked = grouped.select("group", "text").mapInArrow(ask, "segment int, group long, entry long").withColumn("bits", F.lit(None).cast("binary"))
+    held = model.stored.select("segment", F.lit(-1).cast("long").alias("group"), F.lit(0).cast("long").alias("entry"), "bits")
+    found = (held.unionByName(asked).repartition("segment").sortWithinPartitions("segment", "group")
+             .mapInArrow(look, "group long, entry long, level long"))
+    return grouped.groupBy("group").cogroup(found.groupBy("group")).applyInArrow(weigh, f"_row long, _m {MEASURED}")
+
+
+def score(documents: DataFrame, training: DataFrame, most_bits: int = 1 << 29) -> DataFrame:
     """``documents`` without ``text``, with token counts and log10 probabilities of each whole text.
 
     ``score`` is the model's.  ``base_score`` is that of single tokens with one added to each exact
     count, and ``n_known`` the number of tokens that the training texts hold.  Exact counts of
     frequent words travel with the model; only the rare words of a text are joined with theirs.
-    A null text is one end token.
+    A null text is one end token.  A filter of over ``most_bits`` is looked up by segment, with the same scores.
     """
-    model, exact = fit(training)
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    @F.arrow_udf("struct<n_tokens: long, n_known: long, logs: double, score: double, rare: array<long>>")
-    def apply(texts: pa.Array) -> pa.Array:
-        own, parts = shared.value, []
-        for block in W.blocks(texts):
-            keys, bounds = tokens(W.split(block))
-            distinct, inverse = np.unique(keys, return_inverse=True)
-            at, hit = find(own.frequent_keys, distinct | np.uint64(1))
-            logs = np.where(hit, np.log10(own.frequent_counts[at] + 1.0) if len(own.frequent_counts) else 0.0, 0.0)
-            sums = [np.diff(np.concatenate(([0], np.cumsum(x)))[bounds]) for x in
-                    (hit[inverse], logs[inverse], own.log10(keys, distinct, inverse), ~hit[inverse])]
-            rare = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sums[3]))), pa.int32()),
-                                            pa.array((keys[~hit[inverse]] | np.uint64(1)).view(np.int64)))
-            parts.append(pa.StructArray.from_arrays([pa.array(np.diff(bounds)), *map(pa.array, sums[:3]), rare],
-                                                    ["n_tokens", "n_known", "logs", "score", "rare"]))
-        return pa.concat_arrays(parts)
-
-    rows = saved(documents.withColumn("_m", apply("text")).drop("text").withColumn("_row", F.monotonically_increasing_id()), "scores")
+    model, exact = fit(training, most_bits)
+    numbered = documents.withColumn("_row", F.monotonically_increasing_id())
+    if model.stored is None:
+        shared = documents.sparkSession.sparkContext.broadcast(model)
+
+        @F.arrow_udf(MEASURED)
+        def apply(texts: pa.Array) -> pa.Array:
+            return measured(shared.value, texts)
+
+        rows = numbered.withColumn("_m", apply("text")).drop("text")
+    else:
+        numbered = saved(numbered, "texts")
+        rows = numbered.drop("text").join(_measured_by_segment(numbered, model), "_row")
+    rows = saved(rows, "scores")
     rare = (rows.select("_row", F.explode("_m.rare").alias("key")).join(exact, "key").groupBy("_row")
             .agg(F.count("*").alias("_known"), F.sum(F.log10(F.col("n") + 1)).alias("_logs")))
     per_token = float(np.log10(model.n_tokens + model.n_distinct + 1))
