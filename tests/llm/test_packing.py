@@ -17,14 +17,13 @@ FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 @pytest.fixture(scope="module")
 def whole():
     tokenizer = Tokenizer.from_file(FILE)
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 def test_wordwise_ids_are_those_of_whole_texts(whole):
     draw = random.Random(7)
     encoder = packing.WordwiseEncoder(open(FILE, encoding="utf-8").read(), room=50)
-    parts = ["a", " ", "  ", "\n", "\t", "it's", "Straße", " ", " ", "\x1f", "42", "!!", "日本", " x", "y ", "\r\n", "'", "🙂", "\x85"]
+    parts = ["a", " ", "  ", "\n", "\t", "it's", "Straße", " ", " ", "\x1f", "42", "!!", "日本", " x", "y ", "\r\n", "'", "🙂", "\x85", "<|endoftext|>"]
     for _ in range(4000):
         text = "".join(draw.choices(parts, k=draw.randint(0, 9)))
         assert np.frombuffer(encoder.ids(text), "<u4").tolist() == whole(text), repr(text)

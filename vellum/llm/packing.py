@@ -43,12 +43,13 @@ class WordwiseEncoder:
     A byte-level BPE tokenizer never merges across the place where white space begins, so a
     text is encoded piece by piece, cut before single spaces, and the ids are joined.  New
     pieces go through the tokenizer's merges directly, which gives the same ids.  Where white
-    space runs on, the cut would matter, and the tokenizer reads the text whole.
+    space runs on, the cut would matter, and the tokenizer reads the text whole, as it does
+    one that contains a token added to the vocabulary.
     """
 
     def __init__(self, definition: str, room: int = 600_000):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.merges = tiktoken.Encoding("pieces", pat_str=PIECES_OF_TEXT, mergeable_ranks=merge_ranks(definition), special_tokens={})
         self.room, self.known = room, {}
 
@@ -56,7 +57,7 @@ class WordwiseEncoder:
         """The ids as little-endian unsigned 32-bit numbers."""
         pieces = text.split(" ")
         if any(not b or b[0].isspace() for b in pieces[1:]) and any(not a or a[-1].isspace() for a in pieces[:-1]) \
-                or text[-1:] == " ":
+                or text[-1:] == " " or any(token in text for token in self.added):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         known, out = self.known, [array("I", self.merges.encode_ordinary(pieces[0])).tobytes()]
         if len(known) > self.room:
