@@ -65,6 +65,16 @@ def test_crowded_blocks_lose_no_link(spark):
     assert [got.get(v, v) for v in signed] == [signed[r] for r in want]
 
 
+def test_crowded_blocks_link_one_bit_neighbours(spark):
+    draw = random.Random(7)
+    values = {0}
+    for _ in range(150):  # all in one block; some a bit apart, some two
+        values.add(draw.choice(sorted(values)) ^ (1 << draw.randrange(12)) ^ (draw.randrange(2) << draw.randrange(12)))
+    values = sorted(values)
+    links = simhash.links(spark.createDataFrame([(v,) for v in values], "fp long"), 1, crowd=4)
+    assert {tuple(r) for r in links.collect()} == {(a, b) for a in values for b in values if a < b and (a ^ b).bit_count() == 1}
+
+
 def test_long_chain_is_one_component(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(900, 901), (901, 902)], "a long, b long")
     got = {r["node"]: r["root"] for r in components(chain).collect()}

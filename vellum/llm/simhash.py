@@ -60,8 +60,7 @@ def links(fingerprints: DataFrame, distance: int = 2, crowd: int = 12) -> DataFr
     of their number.  Fingerprints from a block with over ``crowd`` members are therefore
     linked by what lies between them instead: two within ``distance`` bits are both within
     half of it of a common value, and all that reach one value are linked to the least of
-    them.  Such a link may join two fingerprints directly though they are up to
-    ``2 * ceil(distance / 2)`` bits apart; for an even ``distance`` that is the distance itself.
+    them.  For a ``distance`` of 1, each is linked to those that equal a one-bit neighbour of it.
     """
     if distance not in (0, 1, 2):
         raise ValueError("the distance must be 0, 1 or 2")
@@ -82,7 +81,8 @@ def links(fingerprints: DataFrame, distance: int = 2, crowd: int = 12) -> DataFr
     between = (reached.join(least.select("between", "a"), "between").where("a < fp")
                .select("a", F.col("fp").alias("b")))
     if distance == 1:
-        between = between.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)
+        between = (reached.join(many.select(F.col("fp").alias("between")), "between").where("fp < between")
+                   .select(F.col("fp").alias("a"), F.col("between").alias("b")))
     return pairs.unionByName(between).distinct()
 
 
