@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from vellum.llm import (bloom_lm, line_dedup, mixing, packing, perplexity, personal_data, secret_findings, simhash,
-                        syncmers, toxicity)
+from vellum.llm import (bloom_lm, clustering, line_dedup, mixing, neighbours, packing, perplexity, personal_data,
+                        secret_findings, simhash, syncmers, toxicity)
 from vellum.llm.storage import small_side
 from vellum.sources.tables import read_table
 
@@ -125,3 +126,18 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     found = documents.select("doc_id", personal_data.personal_data(documents, tagger).alias("f"))
     return found.select("doc_id", *(f"f.n_{kind}" for kind in personal_data.KINDS),
                         F.sha2(F.col("f.base").cast("binary"), 256).alias("base_sha256"), "f.spans")
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Forty clusters of the embeddings, with the squared distances in each and in all, and a digest of each centroid."""
+    found, centroids = clustering.cluster(read_table(spark, root, "embeddings"))
+    digests = [(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(centroids.tolist())]
+    inertia = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    inertia = inertia.crossJoin(F.broadcast(inertia.agg(F.sum("cluster_inertia").alias("inertia"))))
+    sides = inertia.join(F.broadcast(spark.createDataFrame(digests, "cluster int, centroid_sha256 string")), "cluster")
+    return found.join(F.broadcast(sides), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty nearest vectors of every embedding whose id is divisible by twenty."""
+    return neighbours.nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
