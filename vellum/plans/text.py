@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vellum.operators import terms
+from vellum.operators import similar, terms
 from vellum.sources.tables import read_table
 
 VOCAB_MIN_DF = 5
@@ -43,6 +43,11 @@ def term_vectors(spark: SparkSession, root: str) -> DataFrame:
     return terms.term_vectors(tokens, vocab)
 
 
+def similar_works(spark: SparkSession, root: str) -> DataFrame:
+    """The ten works whose descriptions are most like each work's own."""
+    return similar.similar_documents(field_tokens(spark, root, "description"))
+
+
 def top_terms_description(spark: SparkSession, root: str) -> DataFrame:
     return terms.top_terms(field_vocabulary(spark, root, "description"), 50)
 
