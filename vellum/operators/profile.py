@@ -4,19 +4,17 @@ Paths name fields from the top, joined by '.', with '[]' after each array
 (``items[].locations[].url``).  An occurrence of a path is a row for a
 top-level field, otherwise a non-NULL element of its innermost enclosing
 array within non-NULL parents; a NULL struct on the way makes the field
-NULL there.  Every path of the schema is expressed as one array expression,
-the record and each array path are exploded once, with their positions as
-keys; every field below them reached through structs becomes a
-``(path, value)`` row, and one aggregation over the union gives every
-statistic.  Each branch reads only its own pruned columns, so together
-they read the table about once.
+NULL there.  Tasks walk the columns of many records at once and add up
+equal values, so a profile scans and shuffles the table once.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructType
 
 from vellum.operators.common import ranked
@@ -50,77 +48,31 @@ def array_paths(schema: StructType):
             yield path, steps, dtype
 
 
-def containers(schema: StructType):
-    """``(path, steps, element type)`` of the record itself and of every array path.
-
-    A container's elements are the occurrences of the fields below it that
-    are reached through structs only.
-    """
-    yield "", (), schema
-    for path, steps, dtype in array_paths(schema):
-        yield path, steps + ("[]",), dtype.elementType
-
-
-def _struct_fields(dtype, prefix: str, col: Column):
-    """Yield ``(path, column, type)`` for every field below ``col`` reached through structs only."""
-    if not isinstance(dtype, StructType):
-        return
-    for f in dtype.fields:
-        sub = f"{prefix}.{f.name}" if prefix else f.name
-        yield sub, col[f.name] if col is not None else F.col(f.name), f.dataType
-        if isinstance(f.dataType, StructType):
-            yield from _struct_fields(f.dataType, sub, col[f.name] if col is not None else F.col(f.name))
-
-
-def _elements(df: DataFrame, steps: tuple) -> tuple[DataFrame, list[str]]:
-    """One row per non-NULL element of the container at ``steps`` (``_e``), keyed by id and positions."""
-    if not steps:
-        return df, ["id"]
-    cur = df.select("id", F.col(steps[0]).alias("_e"))
-    keys, n = ["id"], 0
-    for step in steps[1:]:
-        if step == "[]":
-            pos = f"_p{n}"
-            n += 1
-            cur = cur.select(*keys, F.posexplode("_e").alias(pos, "_e")).where(F.col("_e").isNotNull())
-            keys.append(pos)
-        else:
-            cur = cur.select(*keys, F.col("_e")[step].alias("_e"))
-    return cur, keys
-
-
-def _container_rows(df: DataFrame, pick) -> DataFrame:
-    """Union over containers of ``pick(path, column, type)`` pairs, each container deduplicated on its keys."""
-    parts = []
-    for cpath, steps, etype in containers(df.schema):
-        rows, keys = _elements(df, steps)
-        base = None if not steps else F.col("_e")
-        prefix = f"{cpath}[]" if steps else ""
-        if steps and not isinstance(etype, StructType):
-            fields = [(prefix, F.col("_e"), etype)]
-        else:
-            fields = list(_struct_fields(etype, prefix, base))
-        pairs = [pick(path, col, dtype) for path, col, dtype in fields]
-        pairs = [p for p in pairs if p is not None]
-        if not pairs:
-            continue
-        narrow = rows.select(*keys, F.array(*pairs).alias("_pairs")).dropDuplicates(keys)
-        parts.append(narrow.select(F.inline("_pairs")))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def path_values(df: DataFrame) -> DataFrame:
-    """``(path, value)`` for every occurrence of every leaf path, values as text (NULL kept).
-
-    Copies of a record are dropped per container on (id, positions), so
-    no shuffle ever carries whole records.
-    """
-    def pick(path, col, dtype):
-        if isinstance(dtype, (StructType, ArrayType)):
-            return None
-        return F.struct(F.lit(path).alias("path"), col.cast("string").alias("value"))
-
-    return _container_rows(df, pick)
+def _walk(column: pa.Array, path: str) -> Iterator[tuple[str, pa.Array]]:
+    """``(path, occurrences)`` of a column and of everything below it."""
+    if pa.types.is_struct(column.type):
+        for i in range(column.type.num_fields):
+            yield from _walk(pc.struct_field(column, [i]), f"{path}.{column.type.field(i).name}")
+    else:
+        yield path, column
+        if pa.types.is_list(column.type):
+            yield from _walk(column.flatten().drop_null(), path + "[]")
+
+
+def _occurrences(df: DataFrame, arrays: bool) -> DataFrame:
+    """``(path, value, n)`` of all leaves, or of all arrays with their sizes; rows that share an ``id`` count once."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, column in zip(batch.schema.names, batch.columns):
+                for path, found in _walk(column, name):
+                    if pa.types.is_list(found.type) == arrays:
+                        counts = pc.value_counts(pc.list_value_length(found) if arrays else found)
+                        yield pa.RecordBatch.from_arrays([pa.array([path] * len(counts), pa.string()), counts.field(0).cast(pa.string()), counts.field(1)],
+                                                         ["path", "value", "n"])
+
+    return (df.dropDuplicates(["id"]).mapInArrow(count, "path string, value string, n long")
+            .groupBy("path", "value").agg(F.sum("n").alias("n")))
 
 
 def _leaf_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -129,8 +81,8 @@ def _leaf_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def value_counts(df: DataFrame) -> DataFrame:
-    """``(path, value, n)``: occurrences per path and value; partial counts combine map-side."""
-    return path_values(df).groupBy("path", "value").agg(F.count(F.lit(1)).alias("n"))
+    """``(path, value, n)``: how often each leaf path holds each value, as text (NULL kept)."""
+    return _occurrences(df, arrays=False)
 
 
 def data_dictionary(df: DataFrame, samples: int = 3) -> DataFrame:
@@ -163,16 +115,11 @@ def discover_enums(df: DataFrame, max_distinct: int = 20) -> DataFrame:
 
 def array_profile(df: DataFrame) -> DataFrame:
     """Per array path: NULL and empty occurrences, element total, min, mean and max size."""
-    def pick(path, col, dtype):
-        if not isinstance(dtype, ArrayType):
-            return None
-        return F.struct(F.lit(path).alias("path"), F.when(col.isNotNull(), F.size(col)).cast("int").alias("size"))
-
-    rows = _container_rows(df, pick)
-    stats = rows.groupBy("path").agg(
-        F.count_if(F.col("size").isNull()).alias("nulls"), F.count_if(F.col("size") == 0).alias("empties"),
-        F.coalesce(F.sum("size"), F.lit(0)).alias("elements"), F.min("size").alias("min_size"),
-        F.avg("size").alias("mean_size"), F.max("size").alias("max_size"))
+    size, n = F.col("value").cast("int"), F.col("n")
+    stats = _occurrences(df, arrays=True).groupBy("path").agg(
+        F.sum(F.when(size.isNull(), n)).alias("nulls"), F.sum(F.when(size == 0, n)).alias("empties"),
+        F.sum(size * n).alias("elements"), F.min(size).alias("min_size"),
+        F.try_divide(F.sum(size * n), F.sum(F.when(size.isNotNull(), n))).alias("mean_size"), F.max(size).alias("max_size"))
     names = [p for p, _, _ in array_paths(df.schema)]
     listed = df.sparkSession.createDataFrame([(p,) for p in names], "path string")
     out = listed.join(stats, "path", "left")
