@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vellum.session import table_name, work_location
 from vellum.sources import snapshot as SN
+from vellum.sources.intermediate import saved
 from vellum.sources.tables import read_table, save_table
 
 
+def checked(lines: DataFrame) -> DataFrame:
+    """Classified lines, stored.
+
+    A filter on ``reason`` over a line that is not stored would be pushed below the parse step and repeat it.
+    """
+    return saved(SN.classify_lines(lines), "lines")
+
+
 def ingest(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
     """Validate ``lines``, write ``quarantine``, ``works`` and ``loaded`` under ``folder``; return ``loaded``.
 
     ``loaded`` is ``(id, file, line_no)`` of each id's winning line.  Every
     output is overwritten, so a rerun gives the same tables.
     """
-    classified = SN.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        SN.quarantine(classified).write.mode("overwrite").parquet(f"{folder}/quarantine")
-        winners = SN.newest_lines(classified)
-        winners.write.mode("overwrite").parquet(f"{folder}/winners")
-    finally:
-        classified.unpersist()
+    classified = checked(lines)
+    SN.quarantine(classified).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    SN.newest_lines(classified).write.mode("overwrite").parquet(f"{folder}/winners")
     stored = spark.read.parquet(f"{folder}/winners")
     SN.parse_records(stored).write.mode("overwrite").parquet(f"{folder}/works")
     stored.select("id", "file", "line_no").write.mode("overwrite").parquet(f"{folder}/loaded")
@@ -38,7 +42,7 @@ def snapshot_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Write the bad lines as a quarantine table next to the loaded works and return it."""
     folder = work_location(spark, "snapshot_quarantine", root)
     lines = read_table(spark, root, "snapshot_lines")
-    SN.quarantine(SN.classify_lines(lines)).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    SN.quarantine(checked(lines)).write.mode("overwrite").parquet(f"{folder}/quarantine")
     return spark.read.parquet(f"{folder}/quarantine")
 
 
@@ -48,12 +52,9 @@ def upsert(spark: SparkSession, works: DataFrame, lines: DataFrame, folder: str)
     The merge reads the original works table and writes to ``folder``, so
     rerunning it, or restarting it after a stop, recomputes the same result.
     """
-    classified = SN.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        SN.quarantine(classified).write.mode("overwrite").parquet(f"{folder}/quarantine")
-        SN.newest_lines(classified).write.mode("overwrite").parquet(f"{folder}/winners")
-    finally:
-        classified.unpersist()
+    classified = checked(lines)
+    SN.quarantine(classified).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    SN.newest_lines(classified).write.mode("overwrite").parquet(f"{folder}/winners")
     table, provenance = SN.merge_records(works, spark.read.parquet(f"{folder}/winners"))
     table.write.mode("overwrite").parquet(f"{folder}/works")
     provenance.write.mode("overwrite").parquet(f"{folder}/provenance")
@@ -76,5 +77,5 @@ def snapshot_to_parquet(spark: SparkSession, root: str, files: int = 16) -> Data
 
 def snapshot_change_report(spark: SparkSession, root: str) -> DataFrame:
     """Which works the snapshot lines add, change or leave as they are, and in which columns."""
-    winners = SN.newest_lines(SN.classify_lines(read_table(spark, root, "snapshot_lines")))
+    winners = saved(SN.newest_lines(checked(read_table(spark, root, "snapshot_lines"))), "winners")
     return SN.record_changes(read_table(spark, root, "works"), winners)

@@ -28,7 +28,7 @@ def version(spark: SparkSession, path: str) -> str:
     return ",".join(sorted(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}" for f in files))
 
 
-def _finished(spark: SparkSession, folder: str) -> bool:
+def finished(spark: SparkSession, folder: str) -> bool:
     """True when ``folder`` holds a committed Spark write (its ``_SUCCESS`` marker)."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
@@ -45,7 +45,7 @@ def export_tables_csv(spark: SparkSession, tables: dict[str, DataFrame], folder:
     """
     def export(name: str, df: DataFrame) -> tuple[str, str, bool]:
         path = f"{folder}/{name}"
-        if _finished(spark, path):
+        if finished(spark, path):
             return name, path, True
         df.write.mode("overwrite").options(**EXACT_CSV).csv(path)
         return name, path, False

@@ -4,20 +4,22 @@ A line is valid when, trimmed, it is one JSON object whose ``id`` is a
 string that is not blank, and whose values fit the works column types:
 string fields take any JSON scalar, bigint fields integers, boolean fields
 booleans, arrays arrays and structs objects; null fits anything, absent keys
-are NULL and unknown keys are ignored.  Validation parses each line once to
-a variant and checks it with one expression generated from the schema, so
-it runs in the JVM with no inference pass and no Python.
+are NULL and unknown keys are ignored.  Tasks parse and check each line once,
+over Arrow batches; there is no inference pass.
 """
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, LongType, StringType, StructType
 
-from vellum.functions.json_values import one_variant
+from vellum.operators.common import spread
 from vellum.schema import works_ddl, works_schema
 
-INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "VOID")
+WHITE_SPACE = " \t\n\x0b\x0c\r"
 SNAPSHOT_DATE = r"delta-([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
 
@@ -34,65 +36,63 @@ def snapshot_to_parquet(df: DataFrame, path: str, files: int = 16) -> None:
     df.repartition(files).write.mode("overwrite").parquet(path)
 
 
-def _path(path: str, name: str) -> str:
-    return f"{path}.{name}"
-
-
-def fits_sql(base: str, path: str, dtype: DataType, depth: int = 0) -> str:
-    """SQL that is true when the variant at ``path`` below ``base`` fits ``dtype``.
-
-    Every check reads its value by a full path from ``base`` (the record or
-    the array element in scope), so nothing is re-read along a chain.  An
-    object is recognised by casting it to a one-field struct, which only
-    looks that field up instead of copying the object.
-    """
-    value = base if path == "$" else f"variant_get({base}, '{path}', 'variant')"
-    kind = f"schema_of_variant({value})"
-    absent = f"({value} IS NULL OR is_variant_null({value}))"
+def fits(value, dtype: DataType) -> bool:
+    """Whether a parsed JSON value fits a column type."""
+    if value is None:
+        return True
     if isinstance(dtype, StringType):
-        return f"coalesce(NOT regexp_like({kind}, '^(OBJECT|ARRAY)'), true)"
+        return not isinstance(value, (dict, list))
     if isinstance(dtype, LongType):
-        return f"coalesce({kind} IN ({', '.join(repr(t) for t in INTEGER_TYPES)}), true)"
+        return type(value) is int and -1 << 63 <= value < 1 << 63
     if isinstance(dtype, BooleanType):
-        return f"coalesce({kind} IN ('BOOLEAN', 'VOID'), true)"
+        return isinstance(value, bool)
     if isinstance(dtype, ArrayType):
-        x = f"x{depth}"
-        elements = f"try_variant_get({base}, '{path}', 'array<variant>')"
-        inner = fits_sql(x, "$", dtype.elementType, depth + 1)
-        return f"({absent} OR coalesce(forall({elements}, {x} -> {inner}), false))"
+        return isinstance(value, list) and all(fits(x, dtype.elementType) for x in value)
     if isinstance(dtype, StructType):
-        is_object = f"try_variant_get({base}, '{path}', 'struct<_probe:variant>') IS NOT NULL"
-        fields = " AND ".join(fits_sql(base, _path(path, f.name), f.dataType, depth) for f in dtype.fields)
-        return f"({absent} OR ({is_object} AND {fields}))"
+        return isinstance(value, dict) and all(fits(value.get(f.name), f.dataType) for f in dtype.fields)
     raise TypeError(f"no JSON rule for {dtype.simpleString()}")
 
 
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+def check_line(line: str, schema: StructType) -> tuple[bool, str | None, bool]:
+    """Whether a line is one JSON object, its ``id`` if that is a string, and whether its values fit."""
+    try:
+        record = json.loads(line, parse_constant=_no_constant)
+    except (ValueError, RecursionError):
+        return False, None, False
+    if not isinstance(record, dict):
+        return False, None, False
+    name = record.get("id")
+    return True, name.encode("utf-8", "replace").decode() if isinstance(name, str) else None, fits(record, schema)
+
+
 def classify_lines(lines: DataFrame, schema: StructType | None = None) -> DataFrame:
     """Add ``reason`` (NULL for valid lines), ``id`` and ``snapshot_date`` to each snapshot line.
 
     Reasons: 'not_json' when the trimmed line is not one JSON object;
     'missing_id' when ``id`` is absent, null, not a string or blank;
-    'bad_type' when a value does not fit its column type.  Each line is
-    parsed once; the type check is one generated expression over the
-    parsed value, evaluated only for lines that passed the first two tests.
+    'bad_type' when a value does not fit its column type.  A small input in one
+    piece is spread over all tasks first.
     """
     schema = schema or works_schema()
+
+    @F.arrow_udf("struct<is_object: boolean, id: string, fits: boolean>")
+    def check(column: pa.Array) -> pa.Array:
+        texts = (b"" if x is None else x for x in column.cast(pa.binary()).to_pylist())
+        found = [check_line(x.decode("utf-8", "replace"), schema) for x in texts]
+        return pa.StructArray.from_arrays([pa.array(x, t) for x, t in zip(zip(*found) if found else [()] * 3, (pa.bool_(), pa.string(), pa.bool_()))],
+                                          ["is_object", "id", "fits"])
+
     # Trim every kind of white space, not only spaces as SQL trim does.
-    trimmed = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
-    # An object that repeats a key is still one object; its last value counts.
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    staged = lines.withColumn("line", trimmed).withColumn("_v", one_variant(F.col("line")))
-    v = F.col("_v")
-    is_object = v.isNotNull() & F.try_variant_get(v, "$", "struct<_probe:variant>").isNotNull()
-    id_ok = ((F.schema_of_variant(F.variant_get(v, "$.id", "variant")) == "STRING")
-             & F.regexp_like(F.variant_get(v, "$.id", "string"), F.lit(r"(?U)\S")))
-    reason = (F.when(~F.coalesce(is_object, F.lit(False)), "not_json")
-              .when(~F.coalesce(id_ok, F.lit(False)), "missing_id")
-              .when(~F.expr(fits_sql("_v", "$", schema)), "bad_type"))
-    return staged.select(
-        "file", "line_no", "line", reason.alias("reason"),
-        F.when(reason.isNull(), F.variant_get(v, "$.id", "string")).alias("id"),
-        F.regexp_extract("file", SNAPSHOT_DATE, 1).alias("snapshot_date"))
+    staged = spread(lines.withColumn("line", F.btrim("line", F.lit(WHITE_SPACE))), "line_no").withColumn("_c", check("line"))
+    reason = (F.when(~F.col("_c.is_object"), "not_json")
+              .when(~F.coalesce(F.regexp_like("_c.id", F.lit(r"(?U)\S")), F.lit(False)), "missing_id")
+              .when(~F.col("_c.fits"), "bad_type"))
+    return staged.select("file", "line_no", "line", reason.alias("reason"), F.when(reason.isNull(), F.col("_c.id")).alias("id"),
+                         F.regexp_extract("file", SNAPSHOT_DATE, 1).alias("snapshot_date"))
 
 
 def quarantine(classified: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def record_changes(works: DataFrame, winners: DataFrame) -> DataFrame:
     values, so key order, escapes and unknown keys of a line do not count.  Copies of a work
     are dropped after the comparison, when rows are narrow.
     """
-    current = works.select("id", F.struct(*works.columns).alias("old"))
+    current = works.join(winners.select("id"), "id", "left_semi").select("id", F.struct(*works.columns).alias("old"))
     new = winners.select("id", F.from_json("line", works.schema).alias("new"))
     differing = [F.when(~F.col("old")[c].eqNullSafe(F.col("new")[c]), F.lit(c)) for c in sorted(works.columns)]
     compared = new.join(current, "id", "left").select(

@@ -3,10 +3,9 @@
 Each micro-batch takes the next arriving snapshot files.  Their valid
 lines replace or add records by id, the newest snapshot date winning, then
 the greater file, then the higher line number, exactly as in a batch
-merge, and their bad lines go to a quarantine folder.  The table is kept as versions,
-one folder per batch, each written completely before it counts: a batch
-replayed after a restart rebuilds its own version from the one before it,
-so no file is lost or applied twice.
+merge, and their bad lines go to a quarantine folder.  A batch rewrites only
+the parts of the table that hold its records, and a batch replayed after a
+restart gives the same table.
 """
 
 from __future__ import annotations
@@ -14,73 +13,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vellum.sources import snapshot as SN
+from vellum.sources.intermediate import saved
+from vellum.sources.merged import MergedTable
 
 LINES_SCHEMA = "file string, line_no bigint, line string"
 
 
-def _jvm_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+PROVENANCE = "id string, origin string, file string, line_no bigint"
 
 
-def committed_versions(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids whose table version was written completely."""
-    root, fs = _jvm_fs(spark, folder)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                status.getPath(), "provenance/_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+def tables(spark: SparkSession, works: DataFrame, folder: str) -> tuple[MergedTable, MergedTable]:
+    """The stored works and where each of them came from; filled from ``works`` at the first start."""
+    stored = MergedTable(spark, f"{folder}/works", works.schema)
+    provenance = MergedTable(spark, f"{folder}/provenance", spark.createDataFrame([], PROVENANCE).schema)
+    if not stored.versions():
+        stored.write(works.dropDuplicates(["id"]), -1)
+    if not provenance.versions():
+        provenance.write(works.select("id", F.lit("works").alias("origin"), F.lit(None).cast("string").alias("file"),
+                                      F.lit(None).cast("bigint").alias("line_no")).dropDuplicates(["id"]), -1)
+    return stored, provenance
 
 
-def latest_version(spark: SparkSession, folder: str) -> str | None:
-    done = committed_versions(spark, folder)
-    return f"{folder}/v={done[-1]}" if done else None
-
-
-def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, works: DataFrame, folder: str) -> None:
-    """Merge one batch of snapshot lines into the version before ``batch_id``."""
-    classified = SN.classify_lines(batch)
+def apply_batch(batch: DataFrame, batch_id: int, stored: MergedTable, provenance: MergedTable, folder: str) -> None:
+    """Merge one batch of snapshot lines; each line is parsed and checked once."""
+    classified = saved(SN.classify_lines(batch), "lines")
     SN.quarantine(classified).write.mode("overwrite").parquet(f"{folder}/quarantine/batch={batch_id}")
-    earlier = [v for v in committed_versions(spark, f"{folder}/table") if v < batch_id]
-    if earlier:
-        base = f"{folder}/table/v={earlier[-1]}"
-        current, provenance = spark.read.parquet(f"{base}/works"), spark.read.parquet(f"{base}/provenance")
-    else:
-        current = works.dropDuplicates(["id"])
-        provenance = current.select("id", F.lit("works").alias("origin"), F.lit(None).cast("string").alias("file"),
-                                    F.lit(None).cast("bigint").alias("line_no"))
-    winners = SN.newest_lines(classified)
-    replaced = winners.select("id")
-    table = current.join(replaced, "id", "left_anti").unionByName(SN.parse_records(winners))
-    prov = (provenance.join(replaced, "id", "left_anti")
-            .unionByName(winners.select("id", F.lit("snapshot").alias("origin"), "file", "line_no")))
-    target = f"{folder}/table/v={batch_id}"
-    table.write.mode("overwrite").parquet(f"{target}/works")
-    prov.write.mode("overwrite").parquet(f"{target}/provenance")
+    winners = saved(SN.newest_lines(classified), "winners")
+    stored.merge(SN.parse_records(winners), batch_id)
+    provenance.merge(winners.select("id", F.lit("snapshot").alias("origin"), "file", "line_no"), batch_id)
 
 
 def snapshot_stream(spark: SparkSession, landing: str, works: DataFrame, folder: str,
                     files_per_trigger: int = 8, once: bool = True) -> DataFrame:
-    """Stream snapshot line files from ``landing`` into versioned works tables under ``folder``.
+    """Stream snapshot line files from ``landing`` into the works table under ``folder``.
 
-    Returns the provenance ``(id, origin, file, line_no)`` of the latest
-    version; its ``works`` folder holds the records themselves.
+    Returns ``(id, origin, file, line_no)``, where each record came from; :func:`tables` reads
+    the records themselves.
     """
+    stored, provenance = tables(spark, works, folder)
     lines = spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
-    writer = (lines.writeStream.foreachBatch(lambda b, i: apply_batch(spark, b, i, works, folder))
+    writer = (lines.writeStream.foreachBatch(lambda b, i: apply_batch(b, i, stored, provenance, folder))
               .option("checkpointLocation", f"{folder}/checkpoint"))
     query = writer.trigger(availableNow=True).start() if once else writer.start()
     if once:
         query.awaitTermination()
-    latest = latest_version(spark, f"{folder}/table")
-    if latest is None:
-        return works.dropDuplicates(["id"]).select("id", F.lit("works").alias("origin"),
-                                                   F.lit(None).cast("string").alias("file"),
-                                                   F.lit(None).cast("bigint").alias("line_no"))
-    return spark.read.parquet(f"{latest}/provenance")
+    return provenance.read()
