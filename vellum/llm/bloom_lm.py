@@ -46,7 +46,7 @@ def count_tokens(texts: DataFrame) -> DataFrame:
     """``(key, n)`` of words (odd keys) and pairs (even keys); tasks add up their own before the shuffle."""
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = W.Tally(2_000_000)
+        tally = W.Tally(1_000_000)
 
         def rows(part):  # in small batches, which either side holds whole
             for at in range(0, len(part[0]), 100_000):
@@ -61,7 +61,8 @@ def count_tokens(texts: DataFrame) -> DataFrame:
         if (part := tally.take()) is not None:
             yield from rows(part)
 
-    return texts.select("text").mapInArrow(local, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    # Tasks have added up what they can, so the rows are dealt out as they are.
+    return texts.select("text").mapInArrow(local, "key long, n long").repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def level_of(count: Column) -> Column:
@@ -148,10 +149,10 @@ class BloomModel:
         return np.log10(np.minimum(chance, 1))
 
 
-def fit(texts: DataFrame, most_bits: int = 1 << 29, most_frequent: int = 1_000_000) -> tuple[BloomModel, DataFrame]:
+def fit(texts: DataFrame, most_bits: int = 1 << 30, most_frequent: int = 1_000_000) -> tuple[BloomModel, DataFrame]:
     """Count all texts and build the model; also returns the exact counts, ``(key, n)``.
 
-    The filter gets ten bits or more for each level of each key, so it grows with the text.  Tasks
+    The filter gets eight bits for each level of each key, so it grows with the text.  Tasks
     each build their own segments of it; over ``most_bits``, the segments stay in a stored table.
     """
     spark, is_word = texts.sparkSession, F.col("key").bitwiseAND(F.lit(1)) == 1
@@ -169,7 +170,7 @@ def fit(texts: DataFrame, most_bits: int = 1 << 29, most_frequent: int = 1_000_0
     rest = taken.join(before, "h").select(F.shiftleft("h", 32).alias("key"), F.lit(REST).alias("kind"),
                                           F.greatest(F.lit(1), F.round(-4 * F.log2(share))).cast("int").alias("level"))
     entries = counts.select("key", F.when(is_word, WORD).otherwise(PAIR).alias("kind"), level_of(F.col("n")).alias("level")).unionByName(rest)
-    needed = int(13 * (counts.agg(F.sum(level_of(F.col("n"))).alias("n")).first()["n"] or 0)) + 10_000
+    needed = int(8 * (counts.agg(F.sum(level_of(F.col("n"))).alias("n")).first()["n"] or 0)) + 10_000
     segments = max(SEGMENTS, -(-needed // SEGMENT_BITS))
     per_segment = 8 * -(-needed // (8 * segments))
     model = BloomModel(np.zeros(0, np.uint8), segments, per_segment, total["n"] or 0, total["v"], keys[order], n[order])
@@ -285,7 +286,7 @@ def _measured_by_segment(rows: DataFrame, model: BloomModel) -> DataFrame:
     return grouped.groupBy("group").cogroup(found.groupBy("group")).applyInArrow(weigh, f"_row long, _m {MEASURED}")
 
 
-def score(documents: DataFrame, training: DataFrame, most_bits: int = 1 << 29) -> DataFrame:
+def score(documents: DataFrame, training: DataFrame, most_bits: int = 1 << 30) -> DataFrame:
     """``documents`` without ``text``, with token counts and log10 probabilities of each whole text.
 
     ``score`` is the model's.  ``base_score`` is that of single tokens with one added to each exact

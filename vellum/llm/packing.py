@@ -47,7 +47,7 @@ class WordwiseEncoder:
     one that contains a token added to the vocabulary.
     """
 
-    def __init__(self, definition: str, room: int = 600_000):
+    def __init__(self, definition: str, room: int = 200_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.merges = tiktoken.Encoding("pieces", pat_str=PIECES_OF_TEXT, mergeable_ranks=merge_ranks(definition), special_tokens={})

@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _BASE = 0x9E3779B97F4A7C15
 
@@ -73,10 +73,20 @@ def _byte_values(fold_case: bool) -> np.ndarray:
     return values
 
 
-@lru_cache(maxsize=8)
-def _powers(size: int, inverse: bool) -> np.ndarray:
+STRETCH = 1 << 16
+
+
+@lru_cache(maxsize=2)
+def _powers(inverse: bool) -> np.ndarray:
     base = pow(_BASE, -1, 1 << 64) if inverse else _BASE
-    out = np.full(size, base, np.uint64)
+    out = np.full(STRETCH, base, np.uint64)
+    out[0] = 1
+    return np.cumprod(out, dtype=np.uint64)
+
+
+def _far_powers(stretches: int, inverse: bool) -> np.ndarray:
+    """The powers at the start of each stretch; with those inside a stretch they give all powers from two small tables."""
+    out = np.full(stretches, pow(_BASE, -STRETCH if inverse else STRETCH, 1 << 64), np.uint64)
     out[0] = 1
     return np.cumprod(out, dtype=np.uint64)
 
@@ -106,10 +116,12 @@ def split(block: Block, fold_case: bool = True) -> Words:
     bounds = np.searchsorted(starts, offsets)
     if not len(starts):
         return Words(starts, ends, np.zeros(0, np.uint64), bounds)
-    room = 1 << max(22, (size - 1).bit_length())
-    values = _byte_values(fold_case)[data]
-    values *= _powers(room, False)[:size]
-    keys = np.add.reduceat(values, starts) * _powers(room, True)[starts]
+    values, stretches = _byte_values(fold_case)[data], -(-size // STRETCH)
+    for i, far in enumerate(_far_powers(stretches, False)):
+        part = values[i * STRETCH:(i + 1) * STRETCH]
+        part *= _powers(False)[:len(part)]
+        part *= far
+    keys = np.add.reduceat(values, starts) * _powers(True)[starts % STRETCH] * _far_powers(stretches, True)[starts // STRETCH]
     return Words(starts, ends, mix(keys), bounds)
 
 
