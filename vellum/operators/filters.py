@@ -5,9 +5,10 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import StructType
 
 from vellum.functions.json_values import one_json_value
-from vellum.schema import MANIFEST_SCHEMA
+from vellum.operators.structure import merged_schema, parsed
 
 
 def _path_values(path: str) -> tuple[Column, list[str]]:
@@ -81,10 +82,13 @@ def partition_counts(df: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
-def parse_manifests(df: DataFrame, column: str = "body", schema: str = MANIFEST_SCHEMA) -> DataFrame:
-    """Parse manifest bodies with ``schema`` into ``manifest`` and drop the raw text.
+def parse_manifests(df: DataFrame, column: str = "body", schema: StructType | str | None = None) -> DataFrame:
+    """Parse manifest bodies into ``manifest`` and drop the raw text; a body that is no JSON object gives NULL.
 
-    A body that is not one valid JSON value gives NULL.  A fixed schema avoids an
-    inference pass over every body; pass a wider one to keep more fields.
+    Without a ``schema``, one structure is found that fits all bodies.  That takes one more pass over them.
     """
-    return df.withColumn("manifest", one_json_value(F.col(column), schema)).drop(column)
+    if isinstance(schema, str):
+        return df.withColumn("manifest", one_json_value(F.col(column), schema)).drop(column)
+    schema = schema or merged_schema(df, column)
+    value = F.lit(None).cast("struct<sequences:string>") if schema is None else parsed(F.col(column), schema)
+    return df.withColumn("manifest", value).drop(column)

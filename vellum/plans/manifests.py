@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vellum.operators import harvest as H, manifests as M, pages
+from vellum.operators import filters, harvest as H, manifests as M, pages
+from vellum.operators.structure import exact_keys, place_counts
 from vellum.session import work_location
 from vellum.sources.csv_export import EXACT_CSV
+from vellum.sources.intermediate import saved
 from vellum.sources.tables import read_table
 
 
@@ -89,27 +91,50 @@ def record_json(spark: SparkSession, root: str) -> DataFrame:
     return M.record_json(read_table(spark, root, "works"), ids)
 
 
+def _logged(spark: SparkSession, log: str) -> int:
+    """The number of complete batches of a run."""
+    done = 0
+    while H.exists(spark, f"{log}/batch={done}/_SUCCESS"):
+        done += 1
+    return done
+
+
+def outcomes(spark: SparkSession, urls: DataFrame, folder: str, run: int) -> DataFrame:
+    """The log rows, bodies included, that a run has for ``urls``."""
+    rows = spark.read.parquet(f"{folder}/log").where(F.col("run") == run).withColumn("_key", F.xxhash64("work_id", "item_id", "url"))
+    return rows.join(urls.select(F.xxhash64("id", "item_id", "url").alias("_key")), "_key", "left_semi").drop("_key")
+
+
 def harvest(spark: SparkSession, urls: DataFrame, folder: str, fetcher=H.http_fetch, run: int = 1,
             attempts: int = 3, timeout: float = 10.0, pause: float = 1.0, partitions: int | None = None,
             batch_rows: int = 50_000) -> DataFrame:
     """Fetch ``urls``, write one file per manifest under ``folder/files`` and add to the log under ``folder/log``.
 
-    About ``batch_rows`` URLs are fetched at a time.  Each batch is logged once and its files are
-    written from the log, so no manifest is downloaded twice.  A harvest that was stopped goes on after
-    its last logged batch when it is called again with the same ``run`` and ``urls``, and writes
-    that batch's files again.  Other runs add to the log.  Returns the log of this run.
+    Only rows that this ``run`` has not logged yet are fetched, so a harvest that was stopped goes on where
+    it was, whether it is called with the same rows, those that are left, or others.  About ``batch_rows``
+    rows are fetched at a time.  Each batch is logged once and its files are written from the log, those of
+    the last batch again after a stop.  Returns the log of ``urls`` in this run.
     """
-    batches = 1 + urls.count() // batch_rows
+    log = f"{folder}/log/run={run}"
+
+    def write_files(batch: int) -> None:
+        H.write_manifest_files(spark.read.parquet(f"{log}/batch={batch}"), f"{folder}/files").write.format("noop").mode("overwrite").save()
+
+    done = _logged(spark, log)
+    todo = urls.withColumn("_key", F.xxhash64("id", "item_id", "url"))
+    if done:
+        write_files(done - 1)
+        known = spark.read.parquet(*(f"{log}/batch={i}" for i in range(done))).select(F.xxhash64("work_id", "item_id", "url").alias("_key"))
+        todo = todo.join(known, "_key", "left_anti")
+    todo = saved(todo, "manifests-to-fetch")
+    batches = -(-todo.count() // batch_rows) or (0 if done else 1)
     for batch in range(batches):
-        path = f"{folder}/log/run={run}/batch={batch}"
-        if not H.exists(spark, f"{path}/_SUCCESS"):
-            rows = urls.where(F.pmod(F.xxhash64("url"), F.lit(batches)) == batch)
-            fetched = H.fetch_manifests(rows, fetcher, attempts, timeout, pause, partitions)
-            fetched.select(F.col("id").alias("work_id"), "item_id", "url", "filename", "status", "http_status", "attempts",
-                           "error", F.current_timestamp().alias("fetched_at"), "body").write.mode("overwrite").parquet(path)
-        H.write_manifest_files(spark.read.parquet(path), f"{folder}/files").write.format("noop").mode("overwrite").save()
-    log = spark.read.parquet(f"{folder}/log").where(F.col("run") == run)
-    return log.select("work_id", "item_id", "url", "filename", "run", "status", "http_status", "attempts", "error", "fetched_at")
+        # Equal URLs are fetched together, once.
+        fetched = H.fetch_manifests(todo.where(F.pmod(F.xxhash64("url"), F.lit(batches)) == batch).drop("_key"), fetcher, attempts, timeout, pause, partitions)
+        fetched.select(F.col("id").alias("work_id"), "item_id", "url", "filename", "status", "http_status", "attempts",
+                       "error", F.current_timestamp().alias("fetched_at"), "body").write.mode("overwrite").parquet(f"{log}/batch={done + batch}")
+        write_files(done + batch)
+    return outcomes(spark, urls, folder, run).select("work_id", "item_id", "url", "filename", "run", "status", "http_status", "attempts", "error", "fetched_at")
 
 
 def latest_failures(log: DataFrame) -> DataFrame:
@@ -148,7 +173,7 @@ def sample_estimate(spark: SparkSession, works: DataFrame, folder: str, fetcher=
 
     sampled = keyed_sample(M.manifest_urls(works), fraction, key="url")
     harvest(spark, sampled, folder, fetcher, run=1, pause=pause, partitions=partitions)
-    bodies = spark.read.parquet(f"{folder}/log").select("status", M.canvas_count(F.col("body").cast("string"))
+    bodies = outcomes(spark, sampled, folder, 1).select("status", M.canvas_count(F.col("body").cast("string"))
                                                         .alias("pages"))
     stats = bodies.agg(
         F.count(F.lit(1)).alias("sampled"), F.count_if(F.col("status") == "ok").alias("fetched"),
@@ -232,3 +257,18 @@ PAGES_BY_WORK_TYPE_SQL = f"""WITH {PAGES_CTE}, w AS (SELECT DISTINCT id, workTyp
 SELECT work_type_id, count(*) AS files, count(*) FILTER (WHERE pages IS NULL) AS unreadable,
        coalesce(sum(pages), 0)::BIGINT AS pages
 FROM p JOIN w ON p.work_id = w.id GROUP BY work_type_id"""
+
+
+def parse_manifests(spark: SparkSession, root: str) -> DataFrame:
+    """Store all harvested manifests in the one structure that fits them; returns its places.
+
+    The stored table has a row for each file: ``path`` and ``manifest``, which is NULL for an unreadable body.
+    """
+    folder = work_location(spark, "parse_manifests", root)
+    with exact_keys(spark):
+        body = F.when(F.col("path").endswith(".json"), F.col("content").cast("string"))
+        files = read_table(spark, root, "manifest_files").select("path", body.alias("body"))
+        stored = filters.parse_manifests(files)
+        stored.write.mode("overwrite").parquet(folder)
+        places = place_counts(spark.read.schema(stored.schema).parquet(folder), "manifest")
+    return spark.createDataFrame([p for p in places if p[2]], "path string, data_type string, files bigint")
