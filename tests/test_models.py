@@ -37,3 +37,14 @@ def test_embeddings_clusters_and_map(spark, small):
     x, y = np.array([p.x for p in points]), np.array([p.y for p in points])
     assert len(points) == len(vectors) and x.var() >= y.var() - 1e-9
     assert abs(np.corrcoef(x, y)[0, 1]) < 1e-6 or math.isnan(np.corrcoef(x, y)[0, 1])
+
+
+def test_new_stop_words_give_new_vectors(spark, tiny, tmp_path):
+    for table in ("works", "stop_words"):
+        spark.read.parquet(f"{tiny}/{table}.parquet").write.parquet(str(tmp_path / f"{table}.parquet"))
+    before = {r.id: r.vector for r in models.document_embeddings(spark, str(tmp_path)).collect()}
+    common = models.embedding_tokens(spark, str(tmp_path)).selectExpr("explode(clean_words) AS word").groupBy("word").count()
+    common.orderBy("count", ascending=False).limit(5).select("word").write.mode("append").parquet(str(tmp_path / "stop_words.parquet"))
+    spark.catalog.refreshByPath(str(tmp_path))
+    after = {r.id: r.vector for r in models.document_embeddings(spark, str(tmp_path)).collect()}
+    assert any(after.get(i) != v for i, v in before.items())

@@ -18,6 +18,9 @@ CASES = {
     "audit_manifest_files": (manifests.audit_manifest_files, manifests.AUDIT_MANIFEST_FILES_SQL),
     "retry_report": (manifests.retry_report, manifests.RETRY_REPORT_SQL),
     "not_found_report": (manifests.not_found_report, manifests.NOT_FOUND_REPORT_SQL),
+    "harvest_plan": (manifests.harvest_plan, manifests.HARVEST_PLAN_SQL),
+    "broken_links": (records.broken_links, records.BROKEN_LINKS_SQL),
+    "distinctive_terms": (text.distinctive_terms, text.DISTINCTIVE_TERMS_SQL),
     "page_counts": (manifests.page_counts, manifests.PAGE_COUNTS_SQL),
     "estimate_total_pages": (manifests.estimate_total_pages, manifests.ESTIMATE_TOTAL_PAGES_SQL),
     "pages_by_work_type": (manifests.pages_by_work_type, manifests.PAGES_BY_WORK_TYPE_SQL),

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from vellum.functions.json_values import one_json_value
+from vellum.operators.harvest import manifest_filename
+from vellum.operators.structure import json_object
 from vellum.schema import MANIFEST_SCHEMA
 
 PRESENTATION = "/presentation/"
@@ -167,3 +169,21 @@ def record_json(works: DataFrame, ids: DataFrame) -> DataFrame:
     found = works.join(wanted, "id", "left_semi").dropDuplicates(["id"])
     body = F.to_json(F.struct(*[F.col(c) for c in works.columns]), {"ignoreNullFields": "false"})
     return found.select("id", body.alias("json"))
+
+
+def harvest_plan(urls: DataFrame, log: DataFrame, files: DataFrame) -> DataFrame:
+    """``(url, reason, filenames)`` of each URL with a location that has no usable file.
+
+    A file is usable if it holds one valid JSON object that is not empty.  ``reason`` is 'new' for a URL
+    that was never tried, 'failed' if its latest attempt failed, and 'damaged' otherwise; URLs that the
+    server reported missing are left out.
+    """
+    content = json_object(F.col("content").cast("string"))
+    usable = (files.where(content.isNotNull() & (F.schema_of_variant(content) != "OBJECT<>"))
+              .select(F.substring_index("path", "/", -1).alias("filename")).distinct())
+    lacking = (urls.where("url is not null").select("url", manifest_filename(F.col("id"), F.col("url")).alias("filename")).distinct()
+               .join(usable, "filename", "left_anti").groupBy("url").agg(F.sort_array(F.collect_set("filename")).alias("filenames")))
+    latest = log.groupBy("url").agg(F.max(F.struct("run", "fetched_at", "log_id", "status"))["status"].alias("status"))
+    reason = F.when(F.col("status").isNull(), "new").when(F.col("status") == "failed", "failed").otherwise("damaged")
+    return (lacking.join(latest, "url", "left").where(F.coalesce(F.col("status"), F.lit("")) != "not_found")
+            .select("url", reason.alias("reason"), "filenames"))

@@ -12,7 +12,6 @@ from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, LDA
 from pyspark.ml.feature import PCA, CountVectorizerModel, Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, functions as F
 
 
@@ -63,17 +62,16 @@ def document_vectors(tokens: DataFrame, model, size: int = 100, column: str = "c
                      key: str = "id") -> DataFrame:
     """``(id, vector)``: the mean of each document's known word vectors, zeros when none is known.
 
-    Words are joined to the model's vectors (the join strategy is left to
-    the optimizer) and averaged per document with a vector summarizer, so
-    documents with the same known words get the same vector.
+    Only the words themselves are joined, to leave out those that the model does not know; the
+    model then looks their vectors up in place.  Known words are taken in order, so documents
+    with the same ones get the same vector.
     """
-    vectors = model.getVectors().select(F.col("word"), F.col("vector"))
     words = tokens.select(key, F.explode(column).alias("word"))
-    known = words.join(vectors, "word")
-    means = known.groupBy(key).agg(Summarizer.mean(F.col("vector")).alias("v"))
+    known = (words.join(model.getVectors().select("word"), "word").groupBy(key)
+             .agg(F.sort_array(F.collect_list("word")).alias(model.getInputCol())))
+    means = model.transform(known).select(key, vector_to_array(model.getOutputCol()).alias("v"))
     zeros = F.array_repeat(F.lit(0.0), size)
-    return (tokens.select(key).join(means, key, "left")
-            .select(key, F.coalesce(vector_to_array("v"), zeros).alias("vector")))
+    return tokens.select(key).join(means, key, "left").select(key, F.coalesce("v", zeros).alias("vector"))
 
 
 def cluster_vectors(vectors: DataFrame, k: int = 5, seed: int = 42, max_iter: int = 20,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vellum.operators import (concepts, contributors as C, entities as E, orders as O, profile as P, ranking,
                               readability as R, search as Q, sentiment as SE, stats as S, temporal as TP)
+from vellum.operators.filters import filter_range
 from vellum.plans.records import flattened, works
 from vellum.sources.tables import read_table
 
@@ -58,7 +59,7 @@ def readability_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def readability_summary(spark: SparkSession, root: str) -> DataFrame:
-    scored = readability_scores(spark, root).where(F.col("flesch_kincaid_grade").between(0, 30))
+    scored = filter_range(readability_scores(spark, root), "flesch_kincaid_grade", 0, 30)
     names = spark.createDataFrame([(s,) for s in R.SCORES], "field string")
     summary = names.join(S.medians(S.melt(scored, ["id"], R.SCORES)), "field", "left")
     return summary.select(F.col("field").alias("score"), F.coalesce("count", F.lit(0)).alias("count"),

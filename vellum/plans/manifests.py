@@ -272,3 +272,20 @@ def parse_manifests(spark: SparkSession, root: str) -> DataFrame:
         stored.write.mode("overwrite").parquet(folder)
         places = place_counts(spark.read.schema(stored.schema).parquet(folder), "manifest")
     return spark.createDataFrame([p for p in places if p[2]], "path string, data_type string, files bigint")
+
+
+def harvest_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Every manifest URL that the next harvest must fetch, with the reason and the files that it lacks."""
+    with exact_keys(spark):
+        return M.harvest_plan(manifest_urls(spark, root), read_table(spark, root, "fetch_log"), read_table(spark, root, "manifest_files"))
+
+
+HARVEST_PLAN_SQL = f"""WITH {MANIFEST_LOCATIONS_CTE},
+usable AS (SELECT regexp_extract(path, '[^/]*$') AS filename FROM (SELECT path, decode(content) AS text FROM manifest_files)
+           WHERE json_valid(text) AND json_type(text) = 'OBJECT' AND len(json_keys(text)) > 0),
+lacking AS (SELECT url, id || '_' || regexp_extract(rtrim(url, '/'), '[^/]*$') || '.json' AS filename FROM m WHERE url IS NOT NULL),
+latest AS (SELECT url, arg_max(status, (run, fetched_at, log_id)) AS status FROM fetch_log GROUP BY url)
+SELECT url, CASE WHEN status IS NULL THEN 'new' WHEN status = 'failed' THEN 'failed' ELSE 'damaged' END AS reason,
+       list_sort(list(DISTINCT filename)) AS filenames
+FROM lacking LEFT JOIN latest USING (url)
+WHERE filename NOT IN (SELECT filename FROM usable) AND coalesce(status, '') <> 'not_found' GROUP BY url, status"""

@@ -12,6 +12,7 @@ from vellum.session import work_location
 from vellum.sources.csv_export import version
 
 SEED = 42
+VECTOR_SIZE = 100
 
 
 def _topics(spark: SparkSession, root: str, field: str) -> DataFrame:
@@ -39,16 +40,17 @@ def embedding_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 
 def embeddings(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
-    """Document vectors, trained once for each version of the catalogue.
+    """Document vectors, trained once for each version of the catalogue and the stop words.
 
-    They are kept in the shared folder under that version, so vectors, clusters and map agree, and no
-    query overwrites what another still reads.
+    They are kept in the shared folder under all that they depend on, so vectors, clusters and map
+    agree, and no query overwrites what another still reads.
     """
-    folder = work_location(spark, "document_embeddings", root, version(spark, f"{root.rstrip('/')}/works.parquet"))
+    inputs = [version(spark, f"{root.rstrip('/')}/{table}.parquet") for table in ("works", "stop_words")]
+    folder = work_location(spark, "document_embeddings", root, *inputs, f"size={VECTOR_SIZE} seed={SEED} partitions={partitions}")
     if not exists(spark, f"{folder}/_SUCCESS"):
         tokens = embedding_tokens(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-        model = MD.fit_word_vectors(tokens, size=100, min_count=2, seed=SEED, partitions=partitions)
-        MD.document_vectors(tokens, model, 100).write.mode("overwrite").parquet(folder)
+        model = MD.fit_word_vectors(tokens, size=VECTOR_SIZE, min_count=2, seed=SEED, partitions=partitions)
+        MD.document_vectors(tokens, model, VECTOR_SIZE).write.mode("overwrite").parquet(folder)
         tokens.unpersist()
     return spark.read.parquet(folder)
 

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vellum.operators import filters as FI, flatten as FL, histories, nested as N
+from vellum.operators import filters as FI, flatten as FL, histories, links, nested as N
 from vellum.operators.common import ranked
 from vellum.session import table_name, work_location
 from vellum.sources import csv_export
@@ -318,3 +318,28 @@ SELECT id, title, description, physicalDescription, lettering, referenceNumber,
   {_listed_sql('production', 'list_transform(production, lambda s: s.label)')} AS production,
   workType.label AS workType
 FROM w"""
+
+
+def broken_links(spark: SparkSession, root: str) -> DataFrame:
+    """Links between works and images that lead nowhere or are not returned, for cataloguers to repair."""
+    return links.broken_links(read_table(spark, root, "works"), read_table(spark, root, "images"))
+
+
+BROKEN_LINKS_SQL = """
+WITH w AS (SELECT DISTINCT ON (id) * FROM works),
+links AS (
+    SELECT id AS source_id, 'partOf' AS link, unnest(partOf).id AS target_id FROM w
+    UNION SELECT id, 'parts', unnest(parts).id FROM w
+    UNION SELECT id, 'precededBy', unnest(precededBy).id FROM w
+    UNION SELECT id, 'succeededBy', unnest(succeededBy).id FROM w
+    UNION SELECT id, 'images', unnest(images).id FROM w
+    UNION SELECT id, 'source_work', source_work_id FROM images),
+pairs(link, opposite) AS (VALUES ('partOf', 'parts'), ('parts', 'partOf'), ('precededBy', 'succeededBy'),
+                          ('succeededBy', 'precededBy'), ('images', 'source_work'), ('source_work', 'images')),
+judged AS (
+    SELECT l.*, CASE WHEN l.link = 'images' THEN l.target_id IN (SELECT id FROM images) ELSE l.target_id IN (SELECT id FROM w) END AS known,
+           EXISTS (SELECT 1 FROM links b WHERE b.source_id = l.target_id AND b.link = p.opposite AND b.target_id = l.source_id) AS returned
+    FROM links l JOIN pairs p USING (link) WHERE l.target_id IS NOT NULL)
+SELECT source_id, link, target_id, CASE WHEN known THEN 'one_sided' ELSE 'missing' END AS problem
+FROM judged WHERE NOT known OR NOT returned
+"""

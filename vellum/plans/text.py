@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vellum.operators import similar, terms
+from vellum.operators import keyness, similar, terms
 from vellum.sources.tables import read_table
 
 VOCAB_MIN_DF = 5
@@ -48,6 +48,13 @@ def similar_works(spark: SparkSession, root: str) -> DataFrame:
     return similar.similar_documents(field_tokens(spark, root, "description"))
 
 
+def distinctive_terms(spark: SparkSession, root: str) -> DataFrame:
+    """The description words that set the works of each genre apart."""
+    works = read_table(spark, root, "works")
+    genres = works.select("id", F.explode("genres.label").alias("group")).where(F.col("group").isNotNull()).distinct()
+    return keyness.distinctive_terms(doc_term_counts(spark, root), genres).withColumnRenamed("group", "genre")
+
+
 def top_terms_description(spark: SparkSession, root: str) -> DataFrame:
     return terms.top_terms(field_vocabulary(spark, root, "description"), 50)
 
@@ -121,6 +128,19 @@ SELECT rank::INTEGER AS rank, term, total_count::BIGINT AS total_count, doc_freq
 DOC_TERM_COUNTS_SQL = f"""WITH {_tokens_cte('description')}
 SELECT id, term, count(*) AS count FROM cl WHERE term IN (SELECT term FROM vocab) GROUP BY id, term"""
 
+DISTINCTIVE_TERMS_SQL = f"""WITH {_tokens_cte('description')},
+tf AS (SELECT id, term, count(*) AS n FROM cl WHERE term IN (SELECT term FROM vocab) GROUP BY id, term),
+g AS (SELECT DISTINCT id, label AS genre FROM (SELECT id, unnest(genres).label AS label FROM works) WHERE label IS NOT NULL),
+a AS (SELECT genre, term, sum(n) AS inside FROM tf JOIN g USING (id) GROUP BY ALL),
+c AS (SELECT *, sum(inside) OVER (PARTITION BY genre) AS s, (SELECT sum(n) FROM tf) AS total,
+             (SELECT sum(n) FROM tf WHERE tf.term = a.term) - inside AS outside FROM a),
+e AS (SELECT *, CAST(total - s AS DOUBLE) AS r, CAST(inside + outside AS DOUBLE) / total AS share FROM c),
+scored AS (SELECT genre, term, CAST(inside AS BIGINT) AS inside, CAST(outside AS BIGINT) AS outside,
+                  round(2 * (inside * ln(inside / (s * share)) + CASE WHEN outside > 0 THEN outside * ln(outside / (r * share)) ELSE 0 END), 6) AS score
+           FROM e WHERE r > 0 AND inside * r > outside * CAST(s AS DOUBLE))
+SELECT genre, CAST(row_number() OVER (PARTITION BY genre ORDER BY score DESC, term) AS INTEGER) AS rank, term, inside, outside, score
+FROM scored QUALIFY rank <= 50"""
+
 CLEAN_TOKENS_DESCRIPTION_SQL = f"""WITH {_tokens_cte('description')}
 SELECT id, f AS filtered_words,
        list_filter(f, lambda x: length(x) >= 3 AND NOT regexp_full_match(x, '[0-9]+')) AS clean_words FROM tok"""
