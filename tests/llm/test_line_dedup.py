@@ -35,13 +35,13 @@ def _expected(rows, least, keep_first):
 
 
 @pytest.mark.parametrize("keep_first", [False, True])
-@pytest.mark.parametrize("filter_bits", [1 << 20, 1 << 10])
-def test_like_a_plain_count(table, keep_first, filter_bits):
+@pytest.mark.parametrize("most_bits", [1 << 20, 1 << 10])
+def test_like_a_plain_count(table, keep_first, most_bits):
     draw = random.Random(4)
     pool = ["Common line", " common LINE\t", "ÄRGER", "ärger", "", "  ", "rare one", "x" * 3000, "tie", "Tie"]
     rows = [(i, "\n".join(draw.choices(pool, k=draw.randint(0, 12)) + [f"own {i}"] * (i % 3))) for i in range(60)]
     rows += [(100, None), (None, "common line\nno id"), (101, "\r\ncommon line\r\n")]
-    found = line_dedup.drop_repeated_lines(table(rows), min_documents=12, keep_first=keep_first, filter_bits=filter_bits)
+    found = line_dedup.drop_repeated_lines(table(rows), min_documents=12, keep_first=keep_first, most_bits=most_bits)
     got = sorted(((r["doc_id"], r["_lines"], r["_dropped"], r["text"]) for r in found.collect()), key=repr)
     assert got == _expected(rows, 12, keep_first)
     assert set(found.columns) == {*table(rows).columns, "_lines", "_dropped"}

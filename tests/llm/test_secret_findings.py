@@ -1,6 +1,7 @@
 """Secret findings on texts and credentials that are made up for the test."""
 
 import random
+from collections import Counter
 
 from vellum.llm import secret_findings as S
 
@@ -34,6 +35,18 @@ def test_finds_values_right_after_an_equals_sign(table):
     assert {(r["doc_id"], r["start"], r["value"]) for r in S.secrets(table(rows)).collect()} == want
 
 
+def test_finds_keys_that_stand_alone(table):
+    draw, rows = random.Random(3), []
+    others = ["src/main/java/readers/Config.java", "internationalisation-of-names", "12345678901234567890",
+              "https-example-org-a-long-address", "ABCDEFGHIJKLMNOPQRSTUV"]
+    for i in range(400):
+        value = "".join(draw.choices("0123456789abcdefGHIJKLMNOP", k=draw.randint(24, 40)))
+        rest = " ".join(draw.choices("and then more of this or that is what works for the rest".split(), k=6))
+        rows.append((i, [f'api_key = "{value}" {rest}', f"try {value} {rest}", f"see {draw.choice(others)} {rest}", f"{rest} {draw.choice(others)} {rest}"][i % 4]))
+    found = Counter(r["doc_id"] % 4 for r in S.secrets(table(rows)).collect())
+    assert found[0] == 100 and found[1] >= 90 and found.keys() == {0, 1}
+
+
 def test_candidates_have_their_places(table, odd_texts):
     text = "ä abcdefghijklmnop1234 then abcdefghijklmnop1234, end 🙂 ABCDEFGHIJKLMNOPQRST=="
     rows = [(100, text), (101, text), (101, text), *odd_texts]

@@ -38,8 +38,8 @@ def twice_seen(documents: DataFrame, bits: int) -> dict[int, bytes]:
 
     Each hash belongs to one segment.  Tasks send every distinct hash once to the task
     that builds its segment, which sets the once-seen bits and, for a hash it finds there
-    already, the twice-seen bits.  The filter's size is fixed: with more lines than it
-    can tell apart, more lines are checked exactly, and none is missed.
+    already, the twice-seen bits.  A line that the filter takes for another is checked exactly,
+    and none is missed.
     """
     per_segment = bits // SEGMENTS
 
@@ -78,14 +78,18 @@ def twice_seen(documents: DataFrame, bits: int) -> dict[int, bytes]:
 
 
 def repeated_lines(documents: DataFrame, min_documents: int = 10, min_chars: int = 1, keep_first: bool = False,
-                   filter_bits: int = 1 << 28) -> DataFrame:
+                   most_bits: int = 1 << 31) -> DataFrame:
     """``(doc_key, dropped)``: for each document with repeated lines, the positions of those to drop.
 
     A line is repeated if its key has at least ``min_chars`` characters and occurs in at
-    least ``min_documents`` documents.  Only lines that the filter suspects are shuffled.
+    least ``min_documents`` documents.  Only lines that the filter suspects are shuffled.  The filter
+    has sixteen bits for each line, up to ``most_bits``, which is 256 MB; with over 130 million
+    lines it suspects more and more lines that occur once.
     ``keep_first`` leaves such a line in the document with the smallest ``doc_id`` (null
     ids last), at its first place there.  ``doc_key`` is :func:`document_key`.
     """
+    total = documents.agg(F.sum(1 + F.coalesce(F.char_length("text") - F.char_length(F.translate("text", "\n", "")), F.lit(0)))).first()[0] or 0
+    filter_bits = min(most_bits, SEGMENTS * 8 * (1 + 2 * total // SEGMENTS))
     shared = documents.sparkSession.sparkContext.broadcast(twice_seen(documents, filter_bits))
     per_segment = filter_bits // SEGMENTS
 

@@ -17,7 +17,8 @@ CREDENTIAL = r"(?i)(key|token|secret|passw|pwd|auth|credential|bearer)\w*\W{0,6}
 ASSIGNED = r"[=:]\s*[\"'`]?$"
 ASSIGNS = r"^[\"'`]?\s*[=:]"
 NEAR = 60
-FEATURES = ("length", "transitions", "digits", "covered", "path", "named", "assigned", "quoted")
+# The forest does not see what the first labels are made from, the name before a value; of the words nearby it sees those after it.
+FEATURES = ("length", "transitions", "digits", "covered", "path", "prose")
 
 
 def candidates(documents: DataFrame) -> DataFrame:
@@ -58,22 +59,29 @@ def features(found: DataFrame, words: list[str]) -> DataFrame:
         "digits": F.regexp_count(value, F.lit("[0-9]")) / F.char_length(value),
         "covered": 1 - F.char_length(rest) / F.char_length(value),
         "path": F.regexp_count(value, F.lit(r"(?<=[A-Za-z]{2})[/._-]")),
+        "prose": _share_of_words(F.concat_ws(" ", F.regexp_extract_all(F.lower("after"), F.lit("[a-z]+"), F.lit(0))), words),
         "named": F.regexp_like("before", F.lit(CREDENTIAL)),
         "assigned": F.regexp_like("before", F.lit(ASSIGNED)),
-        "quoted": F.regexp_like("before", F.lit("[\"'`]$")),
     }
     return found.withColumns({name: column.cast("double") for name, column in columns.items()})
 
 
+def _share_of_words(text: Column, words: list[str]) -> Column:
+    """How much of a text frequent words make up."""
+    rest = F.regexp_replace(F.lower(text), "|".join(sorted(words, key=len, reverse=True)), "") if words else text
+    return F.coalesce(1 - F.try_divide(F.char_length(rest), F.char_length(text)), F.lit(0.0))
+
+
 def likely_label() -> Column:
     """A first label for findings that nobody has looked at.
 
-    1 for a value with letters and digits that is assigned to the name of a credential, 0 for
-    one that is neither assigned nor named so; null, which the fit leaves out, for the rest.
+    1 for a random-looking value that is assigned to the name of a credential, and 0 for one that is
+    made of words, a path, or letters or digits alone, and is not named so.  The rest is null, which
+    the fit leaves out: random strings without a name may be secrets or not.
     """
-    mixed = (F.col("digits") > 0.1) & (F.col("transitions") > 0.1)
-    return F.when((F.col("named") == 1) & (F.col("assigned") == 1) & mixed, 1.0).when(
-        (F.col("named") == 0) & (F.col("assigned") == 0), 0.0)
+    random = (F.col("digits") > 0.1) & (F.col("digits") < 1) & (F.col("transitions") > 0.1) & (F.col("path") == 0)
+    return F.when((F.col("named") == 1) & (F.col("assigned") == 1) & random, 1.0).when(
+        (F.col("named") == 0) & ~random, 0.0)
 
 
 def fit(labelled: DataFrame, most: int = 20_000, trees: int = 25, depth: int = 6) -> RandomForestClassificationModel | None:
