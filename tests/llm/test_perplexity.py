@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from vellum.llm import perplexity
-from vellum.llm.kneser_ney import Model
+from vellum.llm.kneser_ney import Model, chances
 
 
 def _plain(text):
@@ -34,6 +34,28 @@ def test_probabilities_sum_to_one():
         assert abs((10 ** model.log10((history << 8) | np.arange(256))).sum() - 1) < 1e-6
 
 
+def test_tables_of_any_size_give_the_same_values(spark, table, odd_texts):
+    draw = random.Random(12)
+    parts = ["ka", "lo", "Ü", "ten", "sur", "ba"]
+    rows = odd_texts + [(100 + i, " ".join("".join(draw.choices(parts, k=draw.randint(1, 4))) for _ in range(60))) for i in range(60)]
+    documents = table(rows)
+
+    def values(most):
+        found = perplexity.log_perplexity(documents, 4, most).select("doc_id", "n_words", "word_chars", "perplexity").collect()
+        return sorted(((*r[:3], round(r[3], 9)) for r in found), key=repr)
+
+    assert values(1_000_000) == values(20) == values(0)
+
+
+def test_chances_like_those_of_the_small_model(spark):
+    draw = np.random.default_rng(2)
+    text = draw.choice(np.frombuffer(b"abcdefgh ", np.uint8), 4000).astype(np.int64)
+    keys, counts = np.unique(text[:-2] << 16 | text[1:-1] << 8 | text[2:], return_counts=True)
+    rows = spark.createDataFrame(list(zip(keys.tolist(), counts.tolist())), "gram long, n long")
+    found = {r["gram"]: r["chance"] for r in chances(rows, 3).collect()}
+    assert np.allclose([found[k] for k in keys.tolist()], Model(keys, counts, 3).log10(keys), atol=1e-9)
+
+
 def test_bands_reject_odd_texts(table, odd_texts):
     draw = random.Random(10)
     parts = ["ka", "lo", "mi", "ten", "sur", "ba"]

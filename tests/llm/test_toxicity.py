@@ -28,6 +28,17 @@ def test_held_out_texts(spark):
     assert sum(r["toxic"] == r["p"] for r in found) >= 195
 
 
+def test_a_small_table_counts_fewer_texts(spark):
+    schema = "doc_id long, text string, toxic int"
+    labelled = spark.createDataFrame(_texts(400, 1), schema)
+    whole = len(toxicity.fit(labelled).contrast.keys)
+    model = toxicity.fit(labelled, most_grams=whole - 1)
+    assert 0 < len(model.contrast.keys) < whole
+    test = spark.createDataFrame(_texts(200, 2), schema)
+    found = test.select("toxic", (toxicity.toxicity(test, model) >= 0.3).cast("int").alias("p")).collect()
+    assert sum(r["toxic"] == r["p"] for r in found) >= 195
+
+
 def test_odd_rows_and_no_labels(spark, table, odd_texts):
     documents = table(odd_texts)
     model = toxicity.fit(documents.withColumn("toxic", F.lit(None).cast("int")))

@@ -44,7 +44,8 @@ class ToxicityModel:
 def fit(labelled: DataFrame, order: int = 5, most_grams: int = 3_000_000, most_calibration: int = 20_000) -> ToxicityModel:
     """Fit on ``(doc_id, text, toxic)``; rows without a label are left out.
 
-    Three quarters of the rows give the n-gram counts.  The logistic curve is fitted on
+    Three quarters of the rows give the n-gram counts, or an even sample of these if they
+    hold more than ``most_grams`` different n-grams.  The logistic curve is fitted on
     the rest, at most ``most_calibration`` rows, because a text looks too typical of its
     class to a model that has counted it.  Without rows of both classes every score is
     the share of toxic rows.
@@ -52,7 +53,7 @@ def fit(labelled: DataFrame, order: int = 5, most_grams: int = 3_000_000, most_c
     rows = labelled.where(F.col("toxic").isin(0, 1)).select(
         "text", F.col("toxic").cast("long").alias("label"),
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(4)).alias("fold"))
-    keys, n0, n1 = KN.collect_grams(KN.count_grams(rows.where("fold > 0"), order, True), most_grams)
+    keys, n0, n1 = KN.fit_counts(rows.where("fold > 0"), order, True, most_grams)
     model = ToxicityModel(KN.Contrast(keys, n0, n1, order))
     mean = _column(labelled, model, "means")
     held = (rows.where("fold = 0").orderBy(F.xxhash64("text")).limit(most_calibration)
