@@ -115,14 +115,31 @@ def _tag_kind(kind: str):
     return lambda x: F.struct(F.lit(kind).alias("matched_on"), x.alias("v"))
 
 
+def work_facets(works: DataFrame) -> DataFrame:
+    """``(id, facet, value_id, label)``: the distinct facet values of each work."""
+    values = works.select("id", F.explode(facet_values()).alias("f")).where(F.col("f.id").isNotNull())
+    return values.select("id", "f.facet", F.col("f.id").alias("value_id"), "f.label").distinct()
+
+
 def facet_counts(works: DataFrame) -> DataFrame:
     """``(facet, id, label, works)``: works holding each facet value, each work counted once per value."""
-    values = works.select("id", F.explode(facet_values()).alias("f")).where(F.col("f.id").isNotNull())
-    distinct = values.select("id", "f.facet", F.col("f.id").alias("value_id"), "f.label").distinct()
-    return (distinct.groupBy("facet", F.col("value_id").alias("id"), "label")
+    return (work_facets(works).groupBy("facet", F.col("value_id").alias("id"), "label")
             .agg(F.count(F.lit(1)).alias("works")))
 
 
+def facet_changes(works: DataFrame, changes: DataFrame) -> DataFrame:
+    """``(facet, id, label, works_before, works_after)``: facet counts before and after ``changes`` replace or add records.
+
+    ``works`` is read once: its changed records count only before, the others on both sides.
+    """
+    changed = changes.select("id", F.lit(0).alias("stays"))
+    old = work_facets(works).join(changed, "id", "left").withColumns({"before": F.lit(1), "after": F.coalesce("stays", F.lit(1))})
+    new = work_facets(changes).withColumns({"before": F.lit(0), "after": F.lit(1)})
+    columns = ["facet", F.col("value_id").alias("id"), "label", "before", "after"]
+    return (old.select(*columns).unionByName(new.select(*columns)).groupBy("facet", "id", "label")
+            .agg(F.sum("before").alias("works_before"), F.sum("after").alias("works_after")))
+
+
 def facet_counts_filtered(works: DataFrame, languages: list[str]) -> DataFrame:
     """Facet counts within the works that have one of ``languages``, as after a click on a search page."""
     return facet_counts(works.where(any_in(F.col("languages.id"), languages)))
