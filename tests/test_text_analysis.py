@@ -227,9 +227,22 @@ def test_entity_counts_and_top_mentions(spark, small):
     assert sorted(got) == sorted(want)
 
 
-def test_long_gazetteer_gives_the_same_mentions(spark, tiny):
+def test_gazetteers_of_any_size_give_the_same_mentions(spark, tiny):
     texts = E.entity_texts(read_table(spark, tiny, "works"))
     gazetteer = read_table(spark, tiny, "gazetteer")
-    looked_up = sorted(tuple(r) for r in E.extract_entities(texts, gazetteer).collect())
-    joined = sorted(tuple(r) for r in E.extract_entities(texts, gazetteer, max_inline=0).collect())
-    assert looked_up and joined == looked_up
+    short = sorted(tuple(r) for r in E.extract_entities(texts, gazetteer).collect())
+    unused = spark.range(60_000).select(F.concat(F.lit("unused phrase "), "id").alias("phrase"), F.lit("X").alias("label"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        longer = gazetteer.select("phrase", "label").unionByName(unused)
+        assert short and sorted(tuple(r) for r in E.extract_entities(texts, longer).collect()) == short
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_phrase_with_two_labels(spark):
+    texts = spark.createDataFrame([("w", "title", "Paris, and Parisian, in Paris Match")], "id string, field string, text string")
+    gazetteer = spark.createDataFrame([("Paris", "PLACE"), ("Paris", "PERSON"), ("Paris Match", "WORK")], "phrase string, label string")
+    found = sorted((r["start"], r["text"], r["label"]) for r in E.extract_entities(texts, gazetteer).collect())
+    assert found == [(0, "Paris", "PERSON"), (0, "Paris", "PLACE"), (24, "Paris Match", "WORK")]

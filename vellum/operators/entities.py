@@ -1,11 +1,9 @@
 """Named entities from a gazetteer, plus dates and numbers from fixed patterns.
 
-Each text is cut into word runs with their offsets; every span of up to
-the longest phrase's word count is looked up in the gazetteer, and the
-date and number pattern is matched alongside.  Mentions lying inside a
-longer mention of the same text are dropped.  All of it is array work
-inside each row: no shuffle, and no Python.  A gazetteer too large to
-inline is joined instead, which costs one shuffle per text.
+Each word of a text is joined with the words that begin some phrase.  Where one does, the
+text from there on is cut to the lengths of those phrases and joined with the gazetteer.
+Both joins carry a word or a phrase, not the text, and Spark broadcasts a gazetteer that
+is small enough.  Mentions lying inside a longer mention of the same text are dropped.
 """
 
 from __future__ import annotations
@@ -14,86 +12,34 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from vellum.functions.patterns import DATES_AND_NUMBERS, WORD_RUN, YEAR, matches_with_offsets
+from vellum.functions.patterns import DATES_AND_NUMBERS, WORD_CHAR, WORD_RUN, YEAR, matches_with_offsets
 from vellum.operators.common import ranked, spread
 
 MIN_CHARS = 50
 MAX_CHARS = 10_000
-# Longest gazetteer looked up inside each row; longer ones are joined.
-MAX_INLINE_PHRASES = 50_000
 MENTION = "struct<start:int,end:int,text:string,label:string>"
 
 
-def gazetteer_entries(gazetteer: DataFrame, max_size: int = MAX_INLINE_PHRASES):
-    """``(phrase -> label, longest phrase in words)``, or None when the list is too large to inline."""
-    rows = gazetteer.select("phrase", "label").limit(max_size + 1).collect()
-    if len(rows) > max_size:
-        return None
-    return {r.phrase: r.label for r in rows}, longest_phrase(gazetteer)
+def phrase_mentions(texts: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """``(id, field, start, text, label)`` of every gazetteer phrase in the texts that starts and ends with a whole word.
 
-
-def first_words(gazetteer: DataFrame) -> list[str]:
-    """The first word run of each phrase, found with the same pattern as in the texts."""
-    firsts = gazetteer.select(F.get(F.regexp_extract_all("phrase", F.lit(WORD_RUN), 0), 0).alias("w"))
-    return sorted(r.w for r in firsts.where(F.col("w").isNotNull()).distinct().collect())
-
-
-def longest_phrase(gazetteer: DataFrame) -> int:
-    """Most word runs in any phrase, counted with the same pattern as the texts."""
-    n = gazetteer.select(F.max(F.size(F.regexp_extract_all("phrase", F.lit(WORD_RUN), 0)))).first()[0]
-    return max(int(n or 1), 1)
-
-
-def with_words(texts: DataFrame, text: str = "text") -> DataFrame:
-    """Add the word runs of ``text`` (``_words``) and the pieces around them (``_pieces``).
-
-    ``_pieces[0]`` precedes the first word and ``_pieces[j]`` follows word
-    ``j - 1``.  Both arrays are materialised once per row; later
-    expressions read them instead of re-running the regular expressions.
+    A phrase with several labels gives a row for each.
     """
-    return texts.withColumn("_words", F.regexp_extract_all(F.col(text), F.lit(WORD_RUN), 0)) \
-                .withColumn("_pieces", F.split(F.col(text), WORD_RUN, -1))
+    phrases = gazetteer.where(F.regexp_like("phrase", F.lit(rf"(?s)^{WORD_CHAR}(.*{WORD_CHAR})?$"))).select(
+        F.col("phrase").alias("text"), "label").distinct()
+    size = F.length("text")
+    longest = phrases.agg(F.coalesce(F.max(size), F.lit(0))).first()[0]
+    beginnings = phrases.groupBy(F.regexp_extract("text", WORD_RUN, 0).alias("word")).agg(F.collect_set(size).alias("sizes"))
 
+    def ahead(word: Column) -> Column:
+        return F.struct(word["start"].alias("start"), word["text"].alias("word"),
+                        F.substring(F.col("text"), word["start"] + 1, F.lit(longest + 1)).alias("ahead"))
 
-def with_base(staged: DataFrame) -> DataFrame:
-    """Add ``_base``: each word zipped with the gap after it and its index."""
-    size = F.size("_words")
-    return staged.withColumn("_base", F.arrays_zip(
-        F.col("_words").alias("w"), F.slice("_pieces", 2, F.greatest(size, F.lit(1))).alias("after"),
-        F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0))).alias("i")))
-
-
-def spans(base: Column, first_words: list[str], max_words: int) -> Column:
-    """Runs of 1..``max_words`` words starting at a word that begins some phrase.
-
-    ``struct<first, text>`` with ``first`` the 0-based index of the first word
-    and ``text`` the words with the exact gaps between them.  Only candidate
-    starts (a hash-set test per word) build spans.
-    """
-    size = F.size(base)
-    starts = F.filter(base, lambda z: z["w"].isin(first_words))
-
-    def at(c):
-        def gram(n):
-            inner = F.array_join(F.transform(F.slice(base, c["i"] + 1, n - 1),
-                                             lambda z: F.concat(z["w"], z["after"])), "")
-            last = F.get(base, c["i"] + n - 1)["w"]
-            text = F.concat(inner, last) if n > 1 else c["w"]
-            return F.when(c["i"] + n <= size, F.struct(c["i"].alias("first"), text.alias("text")))
-        return F.array(*[gram(n) for n in range(1, max_words + 1)])
-
-    grams = F.flatten(F.transform(starts, at))
-    return F.filter(grams, lambda g: g.isNotNull())
-
-
-def _lengths(arr: Column) -> Column:
-    return F.aggregate(arr, F.lit(0), lambda a, x: a + F.length(x))
-
-
-def span_start(words: Column, pieces: Column, first: Column) -> Column:
-    """Character offset of word ``first``: every piece and word before it."""
-    return _lengths(F.slice(pieces, 1, first + 1)) + F.when(first > 0, _lengths(F.slice(words, 1, F.greatest(first, F.lit(1))))) \
-        .otherwise(F.lit(0))
+    words = texts.select("id", "field", F.inline(F.transform(matches_with_offsets(F.col("text"), WORD_RUN), ahead)))
+    found = words.join(beginnings, "word").select("id", "field", "start", "ahead", F.explode("sizes").alias("size"))
+    ends = (F.length("ahead") >= F.col("size")) & ~F.regexp_like(F.substring(F.col("ahead"), F.col("size") + 1, F.lit(1)), F.lit(WORD_CHAR))
+    return (found.where(ends).select("id", "field", "start", F.substring(F.col("ahead"), F.lit(1), F.col("size")).alias("text"))
+            .join(phrases, "text").select("id", "field", "start", "text", "label"))
 
 
 def pattern_mentions(text: Column) -> Column:
@@ -121,39 +67,10 @@ def entity_texts(works: DataFrame, fields=("title", "description"),
     return reduce(DataFrame.unionByName, parts).dropDuplicates(["id", "field"])
 
 
-def extract_entities(texts: DataFrame, gazetteer: DataFrame, max_inline: int = MAX_INLINE_PHRASES) -> DataFrame:
+def extract_entities(texts: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """``(id, field, start, text, label)`` per mention that no longer mention contains."""
-    entries = gazetteer_entries(gazetteer, max_inline)
-    if entries is None:
-        return _extract_by_join(texts, gazetteer)
-    phrases, longest = entries
-    lookup = F.create_map(*[F.lit(x) for kv in sorted(phrases.items()) for x in kv])
-    staged = with_base(with_words(texts))
-    firsts = first_words(gazetteer)
-    found = F.filter(spans(F.col("_base"), firsts, longest), lambda s: s["text"].isin(list(phrases)))
-    staged = staged.select("id", "field", "text", "_words", "_pieces", found.alias("_found"))
-    named = F.transform(F.col("_found"), lambda s: _named(s, lookup))
-    every = F.concat(named.cast(f"array<{MENTION}>"), pattern_mentions(F.col("text")).cast(f"array<{MENTION}>"))
-    staged = staged.select("id", "field", every.alias("_all"))
-    rows = staged.select("id", "field", F.explode(outermost(F.col("_all"))).alias("m"))
-    return rows.select("id", "field", F.col("m.start").cast("int").alias("start"), "m.text", "m.label")
-
-
-def _named(s: Column, lookup: Column) -> Column:
-    start = span_start(F.col("_words"), F.col("_pieces"), s["first"])
-    return F.struct(start.alias("start"), (start + F.length(s["text"])).alias("end"), s["text"].alias("text"),
-                    F.try_element_at(lookup, s["text"]).alias("label"))
-
-
-def _extract_by_join(texts: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    staged = with_base(with_words(texts))
-    firsts = first_words(gazetteer)
-    cand = staged.select("id", "field", "_words", "_pieces",
-                         F.explode(spans(F.col("_base"), firsts, longest_phrase(gazetteer))).alias("s"))
-    hits = cand.join(gazetteer.select(F.col("phrase").alias("t"), "label"), F.col("s.text") == F.col("t"))
-    start = span_start(F.col("_words"), F.col("_pieces"), F.col("s.first"))
-    named = hits.select("id", "field", F.struct(start.alias("start"), (start + F.length("s.text")).alias("end"),
-                                                F.col("s.text").alias("text"), "label").cast(MENTION).alias("m"))
+    mention = F.struct("start", (F.col("start") + F.length("text")).alias("end"), "text", "label")
+    named = phrase_mentions(texts, gazetteer).select("id", "field", mention.cast(MENTION).alias("m"))
     patterned = texts.select("id", "field", F.explode(pattern_mentions(F.col("text")).cast(f"array<{MENTION}>")).alias("m"))
     per_text = named.unionByName(patterned).groupBy("id", "field").agg(F.collect_list("m").alias("ms"))
     rows = per_text.select("id", "field", F.explode(outermost(F.col("ms"))).alias("m"))
