@@ -83,7 +83,7 @@ def log_perplexity(documents: DataFrame, order: int, most_grams: int) -> DataFra
 
 
 def assess(documents: DataFrame, order: int = 5, most_grams: int = 3_000_000, min_words: int = 50,
-           most_repeated: int = 50, reach: float = 3.0) -> DataFrame:
+           most_repeated: int = 50, reach: float = 2.5) -> DataFrame:
     """``(doc_id, measures, perplexity, lower, upper, base_failed, kept)`` for each document.
 
     A document fails with fewer than ``min_words`` words or over ``most_repeated`` percent of
