@@ -3,9 +3,9 @@
 Each micro-batch takes the next arriving snapshot files.  Their valid
 lines replace or add records by id, the newest snapshot date winning, then
 the greater file, then the higher line number, exactly as in a batch
-merge, and their bad lines go to a quarantine folder.  A batch rewrites only
-the parts of the table that hold its records, and a batch replayed after a
-restart gives the same table.
+merge, and their bad lines go to a quarantine folder.  A batch writes only the
+records that it changes, and a batch replayed after a restart gives the
+same table.
 """
 
 from __future__ import annotations
@@ -27,10 +27,10 @@ def tables(spark: SparkSession, works: DataFrame, folder: str) -> tuple[MergedTa
     stored = MergedTable(spark, f"{folder}/works", works.schema)
     provenance = MergedTable(spark, f"{folder}/provenance", spark.createDataFrame([], PROVENANCE).schema)
     if not stored.versions():
-        stored.write(works.dropDuplicates(["id"]), -1)
+        stored.write(works, -1)
     if not provenance.versions():
         provenance.write(works.select("id", F.lit("works").alias("origin"), F.lit(None).cast("string").alias("file"),
-                                      F.lit(None).cast("bigint").alias("line_no")).dropDuplicates(["id"]), -1)
+                                      F.lit(None).cast("bigint").alias("line_no")), -1)
     return stored, provenance
 
 
