@@ -57,14 +57,14 @@ def metric_trend(spark: SparkSession, root: str) -> DataFrame:
 def refresh(spark: SparkSession, works: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
     """Apply snapshot lines to the catalogue and its search documents under ``folder``; return how facet counts move.
 
-    Both tables start from ``works``.  Only the parts that hold changed records are written
-    again.  A run that stops leaves the tables as they were, and a repeated one gives them again.
+    Both tables start from ``works``, and only changed records are written to them after that.
+    A run that stops leaves the tables as they were, and a repeated one gives them again.
     """
     classified = checked(lines)
     SN.quarantine(classified).write.mode("overwrite").parquet(f"{folder}/quarantine")
     changes = saved(SN.parse_records(SN.newest_lines(classified)), "changes")
     catalogue, documents = stored_catalogue(spark, works, folder)
-    for table, first, changed in ((catalogue, works.dropDuplicates(["id"]), changes),
+    for table, first, changed in ((catalogue, works, changes),
                                   (documents, Q.search_documents(works), Q.search_documents(changes))):
         if not table.versions():
             table.write(first, 0)
