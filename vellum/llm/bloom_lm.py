@@ -21,6 +21,7 @@ from vellum.sources.intermediate import saved
 
 SEGMENTS = 256  # at least; larger filters have more, of at most SEGMENT_BITS each
 SEGMENT_BITS = 1 << 21
+SHELF = 16  # neighbouring segments that are asked together
 PROBES = 4
 DISCOUNT = 0.5
 END = np.uint64(0x51ED270B6A09E667)  # the key of the token that ends each text, and comes before its first word
@@ -241,49 +242,69 @@ def measured(own: BloomModel, texts: pa.Array) -> pa.Array:
     return pa.concat_arrays(parts)
 
 
+def _asked(texts: pa.ChunkedArray, segments: int) -> tuple[np.ndarray, np.ndarray]:
+    """The entries that texts need, in the order of the shelves that hold them, and where each shelf begins."""
+    named = [np.zeros(0, np.uint64)]
+    for block in W.blocks(pa.concat_arrays(texts.chunks)):
+        keys, _ = tokens(W.split(block))
+        named.append(np.unique(np.concatenate((entry(keys | np.uint64(1), WORD), entry(keys & _HIGH, REST), entry(pairs(keys), PAIR)))))
+    named = np.unique(np.concatenate(named))
+    shelf = segment_of(named, segments) // SHELF
+    order = np.argsort(shelf, kind="stable")
+    return named[order], np.searchsorted(shelf[order], np.arange(-(-segments // SHELF) + 1))
+
+
 def _measured_by_segment(rows: DataFrame, model: BloomModel) -> DataFrame:
     """``(_row, _m)`` for a stored filter: each task looks up what all texts need from its segments.
 
-    ``rows`` has ``_row`` and ``text``.  Texts ask in groups of neighbours, once for each entry.
+    ``rows`` has ``_row`` and ``text``.  Texts ask in groups of neighbours, once for each entry and
+    with one row for each shelf of segments.  An answer is one byte for each entry asked for, in
+    the same order, so entries are sent one way only.
     """
     segments, per_segment = model.segments, model.per_segment
     shared = rows.sparkSession.sparkContext.broadcast(replace(model, stored=None))
-    grouped = rows.select(F.shiftright("_row", 9).alias("group"), "_row", "text")
+    grouped = rows.select(F.shiftright("_row", 9).alias("group"), "_row", "text").groupBy("group")
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            group = batch.column("group").to_numpy()
-            for a, b in _runs(group):
-                for block in W.blocks(batch.column("text")[a:b]):
-                    keys, _ = tokens(W.split(block))
-                    named = np.unique(np.concatenate((entry(keys | np.uint64(1), WORD), entry(keys & _HIGH, REST), entry(pairs(keys), PAIR))))
-                    yield pa.RecordBatch.from_arrays([pa.array(segment_of(named, segments).astype(np.int32)), pa.array(
-                        np.full(len(named), group[a])), pa.array(named.view(np.int64))], ["segment", "group", "entry"])
+    def ask(texts: pa.Table) -> pa.Table:
+        named, begins = _asked(texts["text"], segments)
+        shelves = np.flatnonzero(np.diff(begins))
+        return pa.table({"shelf": pa.array(shelves.astype(np.int32)), "group": texts["group"].take(pa.array(np.zeros(len(shelves), np.int64))),
+                         "entries": pa.array([named[begins[i]:begins[i + 1]].tobytes() for i in shelves], pa.binary())})
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, bits = -1, np.zeros(0, np.uint8)
         for batch in batches:
-            segment, group, named = (batch.column(c).to_numpy() for c in ("segment", "group", "entry"))
-            for a, b in _runs(segment):
-                if group[a] < 0:
-                    held, bits = segment[a], np.frombuffer(batch.column("bits")[a].as_py(), np.uint8)
-                    a += 1
-                if held == segment[b - 1] and a < b:
-                    level = highest(bits, named[a:b].view(np.uint64), np.zeros(b - a, np.int64), per_segment)
-                    hit = level > 0
-                    yield pa.RecordBatch.from_arrays([pa.array(x[hit]) for x in (group[a:b], named[a:b], level)], ["group", "entry", "level"])
+            shelves, groups = batch.column("shelf").to_numpy(), batch.column("group").to_numpy()
+            answers = []
+            for i, shelf in enumerate(shelves):
+                if shelf != held:
+                    held, bits = shelf, np.zeros(SHELF * per_segment // 8, np.uint8)
+                if groups[i] < 0:
+                    at = (batch.column("segment")[i].as_py() - shelf * SHELF) * per_segment // 8
+                    bits[at:at + per_segment // 8] = np.frombuffer(batch.column("bits")[i].as_buffer(), np.uint8)
+                else:
+                    named = np.frombuffer(batch.column("entries")[i].as_buffer(), np.uint64)
+                    level = highest(bits, named, (segment_of(named, segments) - shelf * SHELF) * per_segment, per_segment)
+                    answers.append(level.astype(np.uint8).tobytes())
+            asked = groups >= 0
+            yield pa.RecordBatch.from_arrays([pa.array(shelves[asked]), pa.array(groups[asked]), pa.array(answers, pa.binary())], ["shelf", "group", "levels"])
 
     def weigh(texts: pa.Table, found: pa.Table) -> pa.Table:
-        named, level = found["entry"].to_numpy().view(np.uint64), found["level"].to_numpy()
+        named, begins = _asked(texts["text"], segments)
+        level = np.zeros(len(named), np.int64)
+        for shelf, levels in zip(found["shelf"].to_pylist(), found["levels"].to_pylist()):
+            level[begins[shelf]:begins[shelf + 1]] = np.frombuffer(levels, np.uint8)
         order = np.argsort(named)
         own = replace(shared.value, told=(named[order], level[order]))
         return pa.table({"_row": texts["_row"], "_m": measured(own, pa.concat_arrays(texts["text"].chunks))})
 
-    asked = grouped.select("group", "text").mapInArrow(ask, "segment int, group long, entry long").withColumn("bits", F.lit(None).cast("binary"))
-    held = model.stored.select("segment", F.lit(-1).cast("long").alias("group"), F.lit(0).cast("long").alias("entry"), "bits")
-    found = (held.unionByName(asked).repartition("segment").sortWithinPartitions("segment", "group")
-             .mapInArrow(look, "group long, entry long, level long"))
-    return grouped.groupBy("group").cogroup(found.groupBy("group")).applyInArrow(weigh, f"_row long, _m {MEASURED}")
+    asked = grouped.applyInArrow(ask, "shelf int, group long, entries binary").withColumns(
+        {"segment": F.lit(None).cast("int"), "bits": F.lit(None).cast("binary")})
+    held = model.stored.select(F.floor(F.col("segment") / SHELF).cast("int").alias("shelf"), F.lit(-1).cast("long").alias("group"),
+                               F.lit(None).cast("binary").alias("entries"), "segment", "bits")
+    found = (held.unionByName(asked).repartition("shelf").sortWithinPartitions("shelf", "group")
+             .mapInArrow(look, "shelf int, group long, levels binary"))
+    return grouped.cogroup(found.groupBy("group")).applyInArrow(weigh, f"_row long, _m {MEASURED}")
 
 
 def score(documents: DataFrame, training: DataFrame, most_bits: int = 1 << 30) -> DataFrame:
