@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from vellum.operators import models as operators
 from vellum.plans import models
 
 
@@ -48,3 +49,27 @@ def test_new_stop_words_give_new_vectors(spark, tiny, tmp_path):
     spark.catalog.refreshByPath(str(tmp_path))
     after = {r.id: r.vector for r in models.document_embeddings(spark, str(tmp_path)).collect()}
     assert any(after.get(i) != v for i, v in before.items())
+
+
+def test_word_pairs_and_vectors(spark):
+    texts = [["red", "fox", "once", "hen"], ["fox", "red"], [], ["hen"], ["a", "b", "c", "a", "b", "c"],
+             ["red", "fox", "hen"], ["fox", "red"], [], ["hen"], ["a", "b", "c", "a", "b", "c"]]
+    tokens = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "id string, clean_words array<string>")
+    vectors = operators.fit_word_vectors(tokens, size=4)
+    words = vectors.words.to_pylist()
+    assert words == ["a", "b", "c", "fox", "hen", "red"]  # "once" occurs once
+    pairs = {(words[r.word], words[r.context]): r.n for r in operators.word_pairs(tokens, vectors.words, window=2).collect()}
+    assert pairs["red", "fox"] == pairs["fox", "red"] == 4 and pairs["red", "hen"] == 2 and pairs["a", "b"] == 6 and ("a", "red") not in pairs
+    found = {r.id: r.vector for r in operators.document_vectors(tokens, vectors).collect()}
+    assert found["2"] == [0.0] * 4 and np.allclose(found["1"], (vectors.matrix[3] + vectors.matrix[5]) / 2)
+    assert np.allclose(found["4"], vectors.matrix[:3].mean(axis=0)) and found["4"] == found["9"]
+
+
+def test_words_in_like_places_have_like_vectors(spark):
+    rng = np.random.default_rng(5)
+    topics = [[f"t{t}w{i}" for i in range(12)] for t in range(4)]
+    rows = [(str(i), [str(w) for w in rng.choice(topics[i % 4], 20)] + ["common"]) for i in range(400)]
+    vectors = operators.fit_word_vectors(spark.createDataFrame(rows, "id string, clean_words array<string>"), size=10)
+    unit = vectors.matrix / np.linalg.norm(vectors.matrix, axis=1, keepdims=True)
+    of = {w: unit[i] for i, w in enumerate(vectors.words.to_pylist())}
+    assert np.mean([of["t0w0"] @ of[w] for w in topics[0][1:]]) > np.mean([of["t0w0"] @ of[w] for w in topics[1]]) + 0.3

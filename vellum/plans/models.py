@@ -39,18 +39,18 @@ def embedding_tokens(spark: SparkSession, root: str) -> DataFrame:
     return tokens.where(F.size("clean_words") > 0).select("id", "clean_words")
 
 
-def embeddings(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
+def embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Document vectors, trained once for each version of the catalogue and the stop words.
 
     They are kept in the shared folder under all that they depend on, so vectors, clusters and map
     agree, and no query overwrites what another still reads.
     """
     inputs = [version(spark, f"{root.rstrip('/')}/{table}.parquet") for table in ("works", "stop_words")]
-    folder = work_location(spark, "document_embeddings", root, *inputs, f"size={VECTOR_SIZE} seed={SEED} partitions={partitions}")
+    folder = work_location(spark, "document_embeddings", root, *inputs, f"word pairs size={VECTOR_SIZE} seed={SEED}")
     if not exists(spark, f"{folder}/_SUCCESS"):
         tokens = embedding_tokens(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-        model = MD.fit_word_vectors(tokens, size=VECTOR_SIZE, min_count=2, seed=SEED, partitions=partitions)
-        MD.document_vectors(tokens, model, VECTOR_SIZE).write.mode("overwrite").parquet(folder)
+        words = MD.fit_word_vectors(tokens, size=VECTOR_SIZE, min_count=2, seed=SEED)
+        MD.document_vectors(tokens, words).write.mode("overwrite").parquet(folder)
         tokens.unpersist()
     return spark.read.parquet(folder)
 
