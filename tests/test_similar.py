@@ -63,3 +63,13 @@ def test_few_documents(spark):
     rows = [("a", ["red", "fox"]), ("b", ["red", "hen"]), ("c", [])]
     assert sorted(map(tuple, similar.similar_documents(spark.createDataFrame(rows, schema)).collect())) == [("a", "b", 0.0, 1), ("b", "a", 0.0, 1)]
     assert similar.similar_documents(spark.createDataFrame([], schema)).count() == 0
+
+
+@pytest.mark.parametrize("most", [5_000, 300])
+def test_documents_go_to_few_blocks(spark, most):
+    rng = np.random.default_rng(4)
+    rows = [(f"d{i:04}", [f"w{w}" for w in rng.choice(60, 20, replace=False)]) for i in range(2_000)]
+    documents = similar.word_weights(spark.createDataFrame(rows, "id string, clean_words array<string>")).withColumnRenamed("id", "doc").persist()
+    placed = similar.blocks(documents, 5, 10, most).select("doc", "block").persist()
+    assert placed.distinct().count() == placed.count() and placed.select("doc").distinct().count() == 2_000
+    assert placed.count() <= (5 if most == 5_000 else 45) * 2_000
